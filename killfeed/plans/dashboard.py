@@ -352,3 +352,74 @@ def chart_series_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven dashboard chart datasets as aligned label and value arrays."""
     deaths, players = _deaths(spark, tables_dir), _players(spark, tables_dir)
     return reports.dashboard_chart_series(deaths, players)
+
+
+# --- refresh of every dashboard result table -----------------------------------
+
+# The result tables the dashboard serves, each recomputed by the job of that name.
+DASHBOARD_RESULTS = (
+    ("most_used_weapons", lambda d, p: weapons.weapon_usage_share(d)),
+    ("close_range_weapons", lambda d, p: weapons.close_range_weapon_share(d)),
+    ("long_range_weapons", lambda d, p: weapons.long_range_weapon_share(d)),
+    ("weapon_profile", lambda d, p: weapons.weapon_profile(d)),
+    ("solo_winner_kill_histogram", lambda d, p: outcomes.winner_kill_histogram(p)),
+    ("win_rate_by_kills", lambda d, p: outcomes.win_rate_by_kills(p)),
+    ("kd_leaderboard", lambda d, p: leaderboards.kd_leaderboard(d)),
+    ("assist_leaderboard", lambda d, p: leaderboards.assist_leaderboard(p)),
+    ("long_range_suspects", lambda d, p: leaderboards.long_range_suspects(d)),
+    ("early_fight_hotspots", lambda d, p: hotspots.early_fight_hotspots(d)),
+    ("red_zone_hotspots", lambda d, p: hotspots.red_zone_hotspots(d)),
+    ("final_zone_last_kill", lambda d, p: hotspots.final_zone_by_last_kill(p, d)),
+)
+
+
+def refresh_dashboard_results(spark: SparkSession, tables_dir: str,
+                              store: ResultStore | None = None, parallel: int = 4) -> DataFrame:
+    """Recompute and replace every dashboard result table; one row per table with its size.
+
+    Each table is replaced by committing a new version, so a failed refresh
+    leaves the previous tables readable and a rerun gives the same tables.
+    The twelve jobs are submitted from a few threads so the cluster runs them
+    side by side; each is small next to the scans it shares the cluster with.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = _store(spark, tables_dir, store)
+    deaths, players = _deaths(spark, tables_dir), _players(spark, tables_dir)
+
+    def refresh(item):
+        name, build = item
+        return store.replace(build(deaths, players), name).select(
+            F.lit(name).alias("result_table"), F.lit(1).alias("_one"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(refresh, DASHBOARD_RESULTS))
+    from functools import reduce as _reduce
+    counts = _reduce(DataFrame.unionByName, written)
+    return (counts.groupBy("result_table").agg(F.count(F.lit(1)).alias("rows"))
+            .join(spark.createDataFrame([(n,) for n, _ in DASHBOARD_RESULTS], "result_table string"),
+                  "result_table", "right")
+            .select("result_table", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+            .orderBy("result_table"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+_RESULT_SQL = {
+    "most_used_weapons": weapons.MOST_USED_WEAPONS_SQL,
+    "close_range_weapons": weapons.CLOSE_RANGE_WEAPONS_SQL,
+    "long_range_weapons": weapons.LONG_RANGE_WEAPONS_SQL,
+    "weapon_profile": weapons.WEAPON_PROFILE_SQL,
+    "solo_winner_kill_histogram": outcomes.SOLO_WINNER_KILL_HISTOGRAM_SQL,
+    "win_rate_by_kills": outcomes.WIN_RATE_BY_KILLS_SQL,
+    "kd_leaderboard": leaderboards.KD_LEADERBOARD_SQL,
+    "assist_leaderboard": leaderboards.ASSIST_LEADERBOARD_SQL,
+    "long_range_suspects": leaderboards.LONG_RANGE_SUSPECTS_SQL,
+    "early_fight_hotspots": hotspots.EARLY_FIGHT_HOTSPOTS_SQL,
+    "red_zone_hotspots": hotspots.RED_ZONE_HOTSPOTS_SQL,
+    "final_zone_last_kill": hotspots.FINAL_ZONE_LAST_KILL_SQL,
+}
+
+REFRESH_DASHBOARD_RESULTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result_table, (SELECT count(*) FROM ({sql}))::BIGINT AS rows"
+    for name, sql in _RESULT_SQL.items())

@@ -92,18 +92,32 @@ def read_result(spark: SparkSession, path: str, schema=None) -> DataFrame | None
     return reader.parquet(*paths)
 
 
+def _newest_version(spark: SparkSession, path: str) -> str | None:
+    versions = [rid for kind, rid in _committed_runs(spark, path) if kind == "version"]
+    return f"{path.rstrip('/')}/version={versions[-1]}" if versions else None
+
+
 def export_result(df: DataFrame, path: str, fmt: str = "json") -> DataFrame:
-    """Write ``df`` to ``path`` as JSON records or CSV text, replacing the folder."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as JSON records or CSV text as the new version of the export at ``path``.
+
+    Earlier versions are left in place; :func:`latest_export` names the newest.
+    """
+    spark = df.sparkSession
+    version_path = f"{path.rstrip('/')}/version={new_run_id()}"
     if fmt == "json":
-        writer.json(path)
-        return df.sparkSession.read.schema(df.schema).json(path)
+        df.write.mode("errorifexists").json(version_path)
+        return spark.read.schema(df.schema).json(version_path)
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
-        return df.sparkSession.read.schema(df.schema).option("header", "true").csv(path)
+        df.write.mode("errorifexists").option("header", "true").csv(version_path)
+        return spark.read.schema(df.schema).option("header", "true").csv(version_path)
     raise ValueError(f"unknown export format {fmt!r}")
 
 
+def latest_export(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of an export or text extract."""
+    return _newest_version(spark, path)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
                properties: dict[str, str] | None = None) -> None:
     """Append to or replace a database table over JDBC (executors write in parallel)."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from killfeed.schemas import PLACEMENTS
 from killfeed.sources.landing import classify_lines, good_rows
+from killfeed.sources.results import new_run_id
 
 # Field separator and null marker of Hive-style text tables.
 HIVE_SEPARATOR = "\u0001"
@@ -46,22 +47,32 @@ def read_placements(spark: SparkSession, path: str) -> DataFrame:
                     .alias("team_placement")))
 
 
-def write_placements(placements: DataFrame, path: str) -> None:
-    """Write the extract as Ctrl-A text, one line per row, null as ``\\N``; replaces ``path``."""
+def write_placements(placements: DataFrame, path: str) -> str:
+    """Write the extract as Ctrl-A text, one line per row, null as ``\\N``.
+
+    Each call writes a new version folder under ``path`` and returns it; the
+    newest committed version is the current extract, so readers never see a
+    half-written one and earlier extracts are not deleted.
+    """
     name = F.coalesce(F.col("player_name"), F.lit(HIVE_NULL))
     place = F.coalesce(F.col("team_placement").cast("string"), F.lit(HIVE_NULL))
+    version_path = f"{path.rstrip('/')}/version={new_run_id()}"
     (placements.select(F.concat(name, F.lit(HIVE_SEPARATOR), place).alias("value"))
-     .write.mode("overwrite").text(path))
+     .write.mode("errorifexists").text(version_path))
+    return version_path
 
 
 def write_comma_text(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write rows as unquoted comma text in column order, null as a blank field."""
+    """Write rows as unquoted comma text in column order, null as a blank field.
+
+    ``path`` must not exist yet.
+    """
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
     out = df.select(F.concat_ws(",", *fields).alias("value"))
     if header:
         head = df.sparkSession.createDataFrame([(",".join(df.columns),)], "value string")
         out = head.unionByName(out)
-    out.write.mode("overwrite").text(path)
+    out.write.mode("errorifexists").text(path)
 
 
 __all__ = ["read_players", "read_deaths", "read_placements", "write_placements",
