@@ -40,7 +40,7 @@ def _rotate(new: DataFrame, old: DataFrame | None, iteration: int) -> DataFrame:
     return new
 
 
-def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-6,
               max_iter: int = 200) -> DataFrame:
     """PageRank over the kill graph: each victim passes its score to its killers.
 

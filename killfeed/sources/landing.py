@@ -41,63 +41,77 @@ def strip_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def _typed_field(raw: Column, dtype) -> tuple[Column, Column]:
-    """(typed value, is-valid) of one split field; blank is a valid null."""
-    blank = raw == ""
-    numeric = raw.rlike(NUMBER_PATTERN)
-    as_double = F.when(numeric, raw.cast("double"))
-    if isinstance(dtype, IntegerType):
-        integral = (as_double.isNotNull() & (as_double == F.floor(as_double))
-                    & (F.abs(as_double) <= 2147483647))
-        value = F.when(~blank & integral, as_double.try_cast("int"))
-        valid = blank | integral
-    elif isinstance(dtype, DoubleType):
-        finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) < float("inf"))
-        value = F.when(~blank & finite, as_double)
-        valid = blank | finite
-    else:
-        value = F.when(~blank, raw)
-        valid = F.lit(True)
-    return value, valid
+def _field_value(raw: Column, dtype) -> Column:
+    """Typed value of one raw field (null when blank or invalid)."""
+    if isinstance(dtype, (IntegerType, DoubleType)):
+        ok = _field_ok(raw, dtype)
+        n = raw.try_cast("double")
+        return F.when((raw != "") & ok, n.try_cast("int") if isinstance(dtype, IntegerType) else n)
+    return F.when(raw != "", raw)
+
+
+def _field_ok(raw: Column, dtype) -> Column:
+    """Whether a non-blank raw field is valid for its type."""
+    if isinstance(dtype, (IntegerType, DoubleType)):
+        n = raw.try_cast("double")
+        number = raw.rlike(NUMBER_PATTERN)
+        if isinstance(dtype, IntegerType):
+            return number & (n == F.floor(n)) & (F.abs(n) <= 2147483647)
+        return number & (F.abs(n) < float("inf"))
+    return F.lit(True)
+
+
+def _first_bad_field(fields: Column, schema: StructType) -> Column:
+    """1-based position of the first field that is neither blank nor valid; 0 if none.
+
+    One higher-order expression over the split line, so a status filter that
+    the optimizer pushes into the scan splits each line only once or twice.
+    """
+    kinds = F.array(*[F.lit("i" if isinstance(f.dataType, IntegerType) else
+                            "d" if isinstance(f.dataType, DoubleType) else "s")
+                      for f in schema.fields])
+
+    def check(x, i):
+        kind = F.element_at(kinds, i + 1)
+        return ((x == "") | (kind == "s")
+                | ((kind == "i") & _field_ok(x, IntegerType()))
+                | ((kind == "d") & _field_ok(x, DoubleType())))
+
+    return F.array_position(F.transform(fields, check), False)
 
 
 def classify_lines(lines: DataFrame, kind: str, keep: tuple[str, ...] = ("file_name", "line_no"),
                    line_col: str = "line") -> DataFrame:
-    """Parse every line; adds ``status``, ``reason`` and the typed columns.
+    """Parse every line; adds ``text``, ``status``, ``reason`` and the typed columns.
 
     ``status`` is one of good, bad, header or empty; ``reason`` says why a bad
     line is bad. Columns named in ``keep`` are carried through.
     """
     schema: StructType = LINE_KINDS[kind]
     names = [f.name for f in schema.fields]
-    text = F.col("_text")
-    base = lines.select(*keep, strip_carriage_return(F.col(line_col)).alias("_text"))
-    fields = F.split(text, ",", -1)
-    base = base.withColumn("_fields", fields)
-    typed, checks = [], []
-    for i, field in enumerate(schema.fields):
-        value, valid = _typed_field(F.try_element_at(F.col("_fields"), F.lit(i + 1)),
-                                    field.dataType)
-        typed.append(value.alias(field.name))
-        checks.append((field.name, valid))
-    n_fields = F.size(F.col("_fields"))
-    first_bad = F.lit(None).cast("string")
-    for name, valid in reversed(checks):
-        first_bad = F.when(~valid, F.lit(f"not a number: {name}")).otherwise(first_bad)
-    is_empty = text == ""
-    is_header = F.substring_index(text, ",", 1) == names[0]
-    wrong_count = n_fields != len(names)
-    reason = (F.when(is_empty | is_header, F.lit(None).cast("string"))
-              .when(wrong_count, F.concat(F.lit(f"expected {len(names)} fields, found "),
-                                          n_fields.cast("string")))
-              .otherwise(first_bad))
+    keep = list(keep)
+    staged = lines.select(*keep, strip_carriage_return(F.col(line_col)).alias("text"))
+    staged = staged.select(*keep, "text", F.split("text", ",", -1).alias("_fields"))
+    is_empty = F.col("text") == ""
+    is_header = F.substring_index("text", ",", 1) == names[0]
+    count = F.size("_fields")
+    bad_at = _first_bad_field(F.col("_fields"), schema)
     status = (F.when(is_empty, F.lit(STATUS_EMPTY))
               .when(is_header, F.lit(STATUS_HEADER))
-              .when(reason.isNotNull(), F.lit(STATUS_BAD))
+              .when(count != len(names), F.lit(STATUS_BAD))
+              .when(bad_at > 0, F.lit(STATUS_BAD))
               .otherwise(F.lit(STATUS_GOOD)))
-    parsed_ok = ~is_empty & ~is_header & ~wrong_count
-    return base.select(*keep, text.alias("text"), status.alias("status"), reason.alias("reason"),
-                       *[F.when(parsed_ok, c).alias(n) for c, n in zip(typed, names)])
+    names_array = F.array(*[F.lit(n) for n in names])
+    reason = (F.when(F.col("status") != STATUS_BAD, F.lit(None).cast("string"))
+              .when(count != len(names), F.concat(F.lit(f"expected {len(names)} fields, found "),
+                                                  count.cast("string")))
+              .otherwise(F.concat(F.lit("not a number: "),
+                                  F.try_element_at(names_array, bad_at.cast("int")))))
+    staged = staged.select(*keep, "text", "_fields", status.alias("status"))
+    parsed = F.col("status").isin(STATUS_GOOD, STATUS_BAD) & (count == len(names))
+    typed = [F.when(parsed, _field_value(F.element_at(F.col("_fields"), i + 1), f.dataType))
+             .alias(f.name) for i, f in enumerate(schema.fields)]
+    return staged.select(*keep, "text", "status", reason.alias("reason"), *typed)
 
 
 def good_rows(classified: DataFrame, kind: str, keep: tuple[str, ...] = ("file_name", "line_no")
