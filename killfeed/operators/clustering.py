@@ -1,10 +1,11 @@
 """Landing-fight centres: k-means over early death positions, per map.
 
 MLlib's k-means (k-means|| initialisation) gives starting centres for each
-map; Lloyd iterations then run as DataFrame joins over all maps at once until
-no point changes cluster, so every point ends with its nearest centre and
-every centre is the mean of its points. Each point meets only the k centres of
-its own map, a fixed fan-out rather than a pairing of points.
+map; Lloyd iterations then run over all maps at once until no point changes
+cluster, so every point ends with its nearest centre and every centre is the
+mean of its points. The k centres of each map travel as one small broadcast
+array, so choosing a point's centre is a projection, and recomputing the
+centres is a partial aggregation that shuffles k rows per map and task.
 """
 
 from __future__ import annotations
@@ -28,13 +29,32 @@ def early_death_points(deaths: DataFrame, before: int = FIRST_SHRINK_S) -> DataF
             .agg(F.count(F.lit(1)).alias("w")))
 
 
+def _centre_arrays(centres: DataFrame) -> DataFrame:
+    """One row per map holding its k centres as an array (k per map, so a few KB)."""
+    return (centres.groupBy("map_name")
+            .agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("_centres")))
+
+
+def _nearest(centres_col: str = "_centres") -> F.Column:
+    """Cluster of the nearest centre in the row's centre array (ties to the lower number)."""
+    def closer(acc, c):
+        d2 = (F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2
+        better = (d2 < acc["d2"]) | ((d2 == acc["d2"]) & (c["cluster"] < acc["cluster"]))
+        return F.when(better, F.struct(d2.alias("d2"), c["cluster"].alias("cluster"))
+                      ).otherwise(acc)
+
+    start = F.struct(F.lit(float("inf")).alias("d2"), F.lit(2 ** 31 - 1).alias("cluster"))
+    return F.aggregate(F.col(centres_col), start, closer)["cluster"]
+
+
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each point's nearest centre of its map (ties to the lower cluster number)."""
-    d2 = (F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2
-    pairs = points.join(centres, "map_name")
-    return (pairs.groupBy("map_name", "x", "y", "w")
-            .agg(F.min(F.struct(d2.alias("d2"), F.col("cluster"))).alias("_best"))
-            .select("map_name", "x", "y", "w", F.col("_best.cluster").alias("cluster")))
+    """Each point's nearest centre of its map, chosen in a projection.
+
+    The centre arrays have a fixed size (k per map), so they are broadcast and
+    the assignment needs no shuffle of the points.
+    """
+    joined = points.join(F.broadcast(_centre_arrays(centres)), "map_name")
+    return joined.select("map_name", "x", "y", "w", _nearest().alias("cluster"))
 
 
 def _means(assigned: DataFrame) -> DataFrame:
@@ -67,13 +87,13 @@ def drop_zone_clusters(deaths: DataFrame, k: int = 8, seed: int = 7, max_iter: i
     assigned = _assign(points, centres).persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(max_iter):
         centres = _means(assigned).select("map_name", "cluster", "cx", "cy")
-        centres = centres.persist(StorageLevel.MEMORY_AND_DISK)
-        moved = _assign(points, centres).persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (moved.join(assigned.withColumnRenamed("cluster", "_was"),
-                              ["map_name", "x", "y", "w"])
-                   .where(F.col("cluster") != F.col("_was")).limit(1).count())
+        arrays = F.broadcast(_centre_arrays(centres))
+        moved = (assigned.withColumnRenamed("cluster", "_was").join(arrays, "map_name")
+                 .select("map_name", "x", "y", "w", "_was", _nearest().alias("cluster"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        changed = moved.where(F.col("cluster") != F.col("_was")).limit(1).count()
         assigned.unpersist()
-        assigned = moved
+        assigned = moved.drop("_was")
         if changed == 0:
             break
     result = _means(assigned)

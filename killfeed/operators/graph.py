@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from killfeed.schemas import UNKNOWN_PLAYER
 from killfeed.session import checkpoint_dir
 
-CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY = 3
 
 
 def _named_kills(deaths: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _rotate(new: DataFrame, old: DataFrame | None, iteration: int) -> DataFrame:
     return new
 
 
-def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-5,
               max_iter: int = 200) -> DataFrame:
     """PageRank over the kill graph: each victim passes its score to its killers.
 
@@ -72,14 +72,21 @@ def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     ranks = _rotate(ranks, None, 1)
     dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     for it in range(1, max_iter + 1):
-        contrib = (edges.join(ranks.select(F.col("player_name").alias("src"), "score"), "src")
-                   .groupBy(F.col("dst").alias("player_name"))
-                   .agg(F.sum(F.col("score") * F.col("p")).alias("c")))
+        # Each node's own row (flag, previous score) and the shares its victims pass
+        # it are summed in one aggregation, so an iteration shuffles twice: once
+        # to meet the edges and once to add up the shares.
+        passed = (edges.join(ranks.select(F.col("player_name").alias("src"), "score"), "src")
+                  .select(F.col("dst").alias("player_name"), (F.col("score") * F.col("p")).alias("c"),
+                          F.lit(None).cast("boolean").alias("dangling"),
+                          F.lit(None).cast("double").alias("_old")))
+        own = ranks.select("player_name", F.lit(0.0).alias("c"), "dangling",
+                           F.col("score").alias("_old"))
         base = (1 - damping) / n + damping * dangling_mass / n
-        new = (ranks.join(contrib, "player_name", "left")
-               .select("player_name", "dangling",
-                       (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("score"),
-                       F.col("score").alias("_old")))
+        new = (own.unionByName(passed).groupBy("player_name")
+               .agg(F.sum("c").alias("c"), F.max("dangling").alias("dangling"),
+                    F.max("_old").alias("_old"))
+               .select("player_name", "dangling", (F.lit(base) + damping * F.col("c")).alias("score"),
+                       "_old"))
         new = _rotate(new, ranks, it + 1)
         stats = new.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("d"),
                         F.sum(F.when(F.col("dangling"), F.col("score"))).alias("m")).first()
@@ -111,12 +118,12 @@ def rival_components(deaths: DataFrame, min_links: int = 2, max_iter: int = 100)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = _rotate(labels, None, 1)
     for it in range(1, max_iter + 1):
-        neighbour_min = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
-                         .groupBy(F.col("a").alias("node"))
-                         .agg(F.min("label").alias("nl")))
-        step = (labels.join(neighbour_min, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                        F.col("label").alias("_old")))
+        # Smallest label among a node and its neighbours, in one aggregation.
+        offered = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
+                   .select(F.col("a").alias("node"), "label", F.lit(None).cast("string").alias("_old")))
+        step = (labels.select("node", "label", F.col("label").alias("_old")).unionByName(offered)
+                .groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+        # Pointer jump: adopt the label of the node named by the label.
         jumped = (step.join(step.select(F.col("node").alias("label"),
                                         F.col("label").alias("ll")), "label", "left")
                   .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"),

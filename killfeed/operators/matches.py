@@ -128,11 +128,13 @@ def kill_streaks(deaths: DataFrame, gap_s: int = 10, min_streak: int = 3) -> Dat
     previous kill exceeds ``gap_s``. The window is partitioned by (match,
     killer), a key far finer than a match.
     """
+    key = ["match_id", "killer_name"]
+    # One shuffle on (match, killer) serves both the de-duplication and the window.
     kills = (deaths.where(F.col("match_id").isNotNull() & F.col("killer_name").isNotNull()
                           & F.col("time").isNotNull()
                           & (F.col("killer_name") != UNKNOWN_PLAYER))
+             .repartition(*key)
              .dropDuplicates())
-    key = ["match_id", "killer_name"]
     w = Window.partitionBy(*key).orderBy("time")
     gap = F.col("time") - F.lag("time").over(w)
     starts = F.when(gap.isNull() | (gap > gap_s), 1).otherwise(0)
