@@ -247,3 +247,11 @@ FROM deaths
 WHERE map_name IS NOT NULL AND time IS NOT NULL AND victim_position_x IS NOT NULL
   AND victim_position_x <> 0 AND victim_position_y IS NOT NULL AND victim_position_y <> 0
 GROUP BY 1, 2, 3, 4"""
+
+RED_ZONE_HOTSPOTS_ALL_MAPS_SQL = """
+SELECT map_name, trunc(victim_position_x / 800)::INT AS cell_x,
+       trunc(victim_position_y / 800)::INT AS cell_y, count(*)::BIGINT AS n
+FROM deaths
+WHERE killed_by = 'RedZone' AND map_name IS NOT NULL AND victim_position_x IS NOT NULL
+  AND victim_position_x <> 0 AND victim_position_y IS NOT NULL AND victim_position_y <> 0
+GROUP BY 1, 2, 3 HAVING count(*) >= 2"""

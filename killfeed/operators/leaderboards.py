@@ -140,6 +140,21 @@ def long_range_suspects(deaths: DataFrame, min_m: float = 500, min_kills: int =
             .orderBy(F.desc("long_kills"), "match_id", "killer_name"))
 
 
+def suspect_weapons(deaths: DataFrame, min_m: float = 500, min_kills: int = 30) -> DataFrame:
+    """Causes of the long-range kills of each flagged (match, killer) pair, per killer.
+
+    The long kills are semi-joined to the flagged pairs, so only suspects'
+    kills reach the final aggregation.
+    """
+    long_kills = long_range_kills(deaths, min_m)
+    flagged = (long_kills.groupBy("match_id", "killer_name").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") >= min_kills).select("match_id", "killer_name"))
+    return (long_kills.join(flagged, ["match_id", "killer_name"], "left_semi")
+            .groupBy("killer_name", F.col("killed_by").alias("weapon"))
+            .agg(F.count(F.lit(1)).alias("long_kills"))
+            .orderBy("killer_name", F.desc("long_kills"), "weapon"))
+
+
 def suspect_profiles(suspects: DataFrame, deaths: DataFrame, players: DataFrame) -> DataFrame:
     """For each flagged name: times flagged, matches, wins and all kills in the log.
 
@@ -168,7 +183,11 @@ def suspect_profiles(suspects: DataFrame, deaths: DataFrame, players: DataFrame)
 
 
 def player_career_stats(players: DataFrame) -> DataFrame:
-    """Career totals per named player, counting exact repeated rows once."""
+    """Career totals per named player, counting exact repeated rows once.
+
+    Kill and assist totals are 0 when a player has no values; damage and
+    walking distance are plain sums, null when every value is null.
+    """
     rows = players.where(F.col("player_name").isNotNull()).dropDuplicates()
     return (rows.groupBy("player_name")
             .agg(F.count(F.lit(1)).alias("matches"),
@@ -176,8 +195,8 @@ def player_career_stats(players: DataFrame) -> DataFrame:
                  F.count_if(F.col("team_placement") <= 10).alias("top10"),
                  F.coalesce(F.sum("player_kills"), F.lit(0)).cast("bigint").alias("kills"),
                  F.coalesce(F.sum("player_assists"), F.lit(0)).cast("bigint").alias("assists"),
-                 F.coalesce(F.sum("player_dmg"), F.lit(0.0)).alias("damage"),
-                 (F.coalesce(F.sum("player_dist_walk"), F.lit(0.0)) / 1000).alias("walk_km"),
+                 F.sum("player_dmg").alias("damage"),
+                 (F.sum("player_dist_walk") / 1000).alias("walk_km"),
                  F.avg("team_placement").alias("avg_placement"))
             .orderBy("player_name"))
 
@@ -299,8 +318,8 @@ SELECT player_name, count(*)::BIGINT AS matches,
        count(*) FILTER (WHERE team_placement <= 10)::BIGINT AS top10,
        coalesce(sum(player_kills), 0)::BIGINT AS kills,
        coalesce(sum(player_assists), 0)::BIGINT AS assists,
-       coalesce(sum(player_dmg), 0)::DOUBLE AS damage,
-       coalesce(sum(player_dist_walk), 0)::DOUBLE / 1000 AS walk_km,
+       sum(player_dmg)::DOUBLE AS damage,
+       sum(player_dist_walk)::DOUBLE / 1000 AS walk_km,
        avg(team_placement)::DOUBLE AS avg_placement
 FROM r GROUP BY 1"""
 
@@ -314,3 +333,17 @@ SELECT r.match_id, r.player_name, r.reported_kills,
        coalesce(l.logged_kills, 0)::BIGINT AS logged_kills
 FROM r LEFT JOIN l ON r.match_id = l.match_id AND r.player_name = l.killer_name
 WHERE r.reported_kills <> coalesce(l.logged_kills, 0)"""
+
+SUSPECT_WEAPONS_SQL = f"""
+WITH k AS (SELECT match_id, killer_name, killed_by FROM deaths
+           WHERE killer_position_x IS NOT NULL AND killer_position_x <> 0
+             AND killer_position_y IS NOT NULL AND killer_position_y <> 0
+             AND victim_position_x IS NOT NULL AND victim_position_x <> 0
+             AND victim_position_y IS NOT NULL AND victim_position_y <> 0
+             AND killer_name IS NOT NULL AND match_id IS NOT NULL
+             AND sqrt((killer_position_x - victim_position_x) * (killer_position_x - victim_position_x)
+                    + (killer_position_y - victim_position_y) * (killer_position_y - victim_position_y))
+                 / 100 > 500),
+f AS (SELECT match_id, killer_name FROM k GROUP BY 1, 2 HAVING count(*) >= 30)
+SELECT k.killer_name, k.killed_by AS weapon, count(*)::BIGINT AS long_kills
+FROM k JOIN f ON k.match_id = f.match_id AND k.killer_name = f.killer_name GROUP BY 1, 2"""

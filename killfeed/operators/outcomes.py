@@ -82,6 +82,20 @@ def win_rate_slices(rates: DataFrame, top: int = 10) -> DataFrame:
             .orderBy("party_size", F.desc("win_rate"), "kills"))
 
 
+def team_size_kill_share(players: DataFrame) -> DataFrame:
+    """Per match mode: kills reported by solo, duo and squad players and their share.
+
+    Kills are the players' own reported counts (null counts as none); the share
+    is of all kills reported in that mode.
+    """
+    kept = players.where(F.col("match_mode").isNotNull() & F.col("party_size").isNotNull())
+    counts = (kept.groupBy("match_mode", "party_size")
+              .agg(F.coalesce(F.sum("player_kills"), F.lit(0)).cast("bigint").alias("kills")))
+    total = F.sum("kills").over(Window.partitionBy("match_mode"))
+    share = F.when(total != 0, F.col("kills") / total).cast("double")
+    return counts.withColumn("share", share).orderBy("match_mode", "party_size")
+
+
 def distinct_death_times(deaths: DataFrame) -> DataFrame:
     """Sorted distinct game-clock values of deaths."""
     return (deaths.where(F.col("time").isNotNull()).select("time").distinct()
@@ -137,3 +151,11 @@ FROM k WHERE rn <= 10"""
 
 DISTINCT_DEATH_TIMES_SQL = """
 SELECT DISTINCT time FROM deaths WHERE time IS NOT NULL ORDER BY time"""
+
+TEAM_SIZE_KILL_SHARE_SQL = """
+WITH c AS (SELECT match_mode, party_size, coalesce(sum(player_kills), 0)::BIGINT AS kills
+           FROM players WHERE match_mode IS NOT NULL AND party_size IS NOT NULL GROUP BY 1, 2)
+SELECT match_mode, party_size, kills,
+       CASE WHEN sum(kills) OVER (PARTITION BY match_mode) <> 0
+            THEN kills::DOUBLE / sum(kills) OVER (PARTITION BY match_mode) END AS share
+FROM c"""

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from killfeed.functions.expressions import (game_phase, kill_distance_m, positions_present,
-                                            rounded_ratio, top_k)
+from killfeed.functions.expressions import (game_phase, kill_distance_m, positions_nonzero,
+                                            positions_present, rounded_ratio, top_k)
 from killfeed.schemas import BASIC_EXCLUSIONS, NON_FIREARMS
 
 
@@ -63,20 +63,26 @@ def long_range_weapon_share(deaths: DataFrame, min_m: float = 100, k: int = 10)
     return weapon_usage_share(deaths, k=k, min_m=min_m)
 
 
-def _firearm_kills(deaths: DataFrame, exclude=NON_FIREARMS) -> DataFrame:
+def _firearm_kills(deaths: DataFrame, exclude=NON_FIREARMS, known_positions: bool = False
+                   ) -> DataFrame:
+    positions = positions_nonzero() if known_positions else positions_present()
     return (deaths
             .where(F.col("killed_by").isNotNull() & ~F.col("killed_by").isin(*exclude)
-                   & positions_present())
+                   & positions)
             .withColumn("distance_m", kill_distance_m()))
 
 
-def weapon_profile(deaths: DataFrame, by_map: bool = False, exclude=NON_FIREARMS) -> DataFrame:
+def weapon_profile(deaths: DataFrame, by_map: bool = False, exclude=NON_FIREARMS,
+                   known_positions: bool = False) -> DataFrame:
     """Per firearm: kills, usage share (6 decimals) and mean distance in whole metres.
 
     Each kill distance is rounded half up to a metre, summed, and the sum is
     integer-divided by the kill count. ``by_map`` computes all of it per map.
+    Zero positions are kept by default, as the dashboard always did;
+    ``known_positions=True`` leaves out kills with a zero (unknown) coordinate,
+    which otherwise inflate distances.
     """
-    kept = _firearm_kills(deaths, exclude)
+    kept = _firearm_kills(deaths, exclude, known_positions)
     keys = []
     if by_map:
         kept = kept.where(F.col("map_name").isNotNull())
@@ -233,6 +239,12 @@ SELECT weapon, kills, ((2 * kills * 1000000 + total) // (2 * total)) / 1000000.0
        (m // kills)::BIGINT AS avg_distance_m
 FROM c, t ORDER BY usage_rate DESC, weapon"""
 
+_KNOWN_POS_SQL = ("killer_position_x <> 0 AND killer_position_y <> 0"
+                  " AND victim_position_x <> 0 AND victim_position_y <> 0")
+
+WEAPON_PROFILE_KNOWN_POSITIONS_SQL = WEAPON_PROFILE_SQL.replace(
+    f"AND {_POS_SQL})", f"AND {_POS_SQL} AND {_KNOWN_POS_SQL})")
+
 WEAPON_PROFILE_BY_MAP_SQL = f"""
 WITH kept AS (SELECT map_name, killed_by, {_DIST_SQL} AS d FROM deaths
               WHERE killed_by IS NOT NULL AND killed_by NOT IN {_NON_FIREARMS_SQL} AND {_POS_SQL}

@@ -68,6 +68,11 @@ def weapon_profile_by_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weapons.weapon_profile(_deaths(spark, tables_dir), by_map=True)
 
 
+def weapon_profile_known_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weapon profile over kills whose four positions are known (non-zero)."""
+    return weapons.weapon_profile(_deaths(spark, tables_dir), known_positions=True)
+
+
 def kill_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Firearm kills per weapon in 25 m distance bands."""
     return weapons.kill_distance_histogram(_deaths(spark, tables_dir))
@@ -143,6 +148,11 @@ def win_rate_pie_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.win_rate_slices(outcomes.win_rate_by_kills(_players(spark, tables_dir)))
 
 
+def team_size_kill_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kills reported by each team size and their share within each match mode."""
+    return outcomes.team_size_kill_share(_players(spark, tables_dir))
+
+
 def distinct_death_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct game-clock values of deaths."""
     return outcomes.distinct_death_times(_deaths(spark, tables_dir))
@@ -209,6 +219,11 @@ def long_range_suspects(spark: SparkSession, tables_dir: str, store: ResultStore
     return out.orderBy(F.desc("long_kills"), "match_id", "killer_name")
 
 
+def suspect_weapons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which causes each flagged long-range suspect used for their long kills."""
+    return leaderboards.suspect_weapons(_deaths(spark, tables_dir))
+
+
 def suspect_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag counts and overall record of each long-range suspect."""
     deaths = _deaths(spark, tables_dir)
@@ -245,6 +260,11 @@ def red_zone_hotspots(spark: SparkSession, tables_dir: str, store: ResultStore |
     return out.orderBy(F.desc("n"), "map_name", "cell_x", "cell_y")
 
 
+def red_zone_hotspots_all_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells with two or more red-zone deaths on every map, in one result."""
+    return hotspots.red_zone_hotspots(_deaths(spark, tables_dir), map_name=None)
+
+
 def final_zone_last_kill(spark: SparkSession, tables_dir: str, store: ResultStore | None = None
                          ) -> DataFrame:
     """ERANGEL cells of winners' last kills, top 1000; appended to the final-zone table."""
