@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from killfeed.functions.expressions import kill_distance_m, positions_nonzero
 from killfeed.schemas import UNKNOWN_PLAYER
+from killfeed.session import checkpoint_dir
 
 # Statistic and direction of suspicion: +1 when high is unusual, -1 when low is.
 SCORED = (("kills", 1), ("long_kills", 1), ("max_kill_distance_m", 1),
@@ -45,7 +46,9 @@ def player_match_stats(deaths: DataFrame, players: DataFrame, long_m: float = 50
 def anomaly_scores(deaths: DataFrame, players: DataFrame, long_m: float = 500,
                    flag_kills: int = 30) -> DataFrame:
     """Per player-match statistics, a robust anomaly score and the fixed-rule flag."""
-    stats = player_match_stats(deaths, players, long_m)
+    checkpoint_dir(deaths.sparkSession)
+    # Materialised once: the quartile pass and the scoring pass both read it.
+    stats = player_match_stats(deaths, players, long_m).checkpoint(eager=True)
     aggs = []
     for name, _ in SCORED:
         aggs.append(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_q"))

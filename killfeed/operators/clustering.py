@@ -96,7 +96,8 @@ def drop_zone_clusters(deaths: DataFrame, k: int = 8, seed: int = 7, max_iter: i
         assigned = moved.drop("_was")
         if changed == 0:
             break
-    result = _means(assigned)
+    result = _means(assigned).checkpoint(eager=True)
+    assigned.unpersist()
     return (result.select("map_name", F.col("cluster").cast("int").alias("cluster"),
                           F.col("cx").alias("center_x"), F.col("cy").alias("center_y"),
                           F.col("deaths").cast("bigint").alias("deaths"))

@@ -40,6 +40,13 @@ def _rotate(new: DataFrame, old: DataFrame | None, iteration: int) -> DataFrame:
     return new
 
 
+def _release(result: DataFrame, cached: DataFrame) -> DataFrame:
+    """Checkpoint the final node values and drop the last cached iteration."""
+    result = result.checkpoint(eager=True)
+    cached.unpersist()
+    return result
+
+
 def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-5,
               max_iter: int = 200) -> DataFrame:
     """PageRank over the kill graph: each victim passes its score to its killers.
@@ -94,7 +101,8 @@ def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-5,
         dangling_mass = stats["m"] or 0.0
         if stats["d"] is not None and stats["d"] < tol:
             break
-    return ranks.select("player_name", "score").orderBy(F.desc("score"), "player_name")
+    return _release(ranks.select("player_name", "score"), ranks).orderBy(F.desc("score"),
+                                                                         "player_name")
 
 
 def rival_components(deaths: DataFrame, min_links: int = 2, max_iter: int = 100) -> DataFrame:
@@ -133,8 +141,8 @@ def rival_components(deaths: DataFrame, min_links: int = 2, max_iter: int = 100)
         labels = jumped.drop("_old")
         if changed == 0:
             break
-    return (labels.select(F.col("node").alias("player_name"), F.col("label").alias("component"))
-            .orderBy("component", "player_name"))
+    result = labels.select(F.col("node").alias("player_name"), F.col("label").alias("component"))
+    return _release(result, labels).orderBy("component", "player_name")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------
