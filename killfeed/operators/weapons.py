@@ -161,6 +161,49 @@ def weapon_share_by_mode(deaths: DataFrame, players: DataFrame,
             .orderBy("match_mode", F.desc("kills"), "weapon"))
 
 
+def weapon_summary(deaths: DataFrame, close_m: float = 5, long_m: float = 100) -> DataFrame:
+    """Per cause, in one scan: the counts behind every weapon-share table and the profile.
+
+    Columns: weapon, most (kills outside the basic exclusions), close and long
+    (those with positions, closer than ``close_m`` or beyond ``long_m``
+    metres), firearm (firearm kills with positions) and the firearm kills'
+    rounded metres. Its size is the number of causes.
+    """
+    d = kill_distance_m()
+    has_pos = positions_present()
+    basic = ~F.col("killed_by").isin(*BASIC_EXCLUSIONS)
+    firearm = ~F.col("killed_by").isin(*NON_FIREARMS) & has_pos
+    return (deaths.where(F.col("killed_by").isNotNull() & (basic | firearm))
+            .groupBy(F.col("killed_by").alias("weapon"))
+            .agg(F.count_if(basic).alias("most"),
+                 F.count_if(basic & has_pos & (d < close_m)).alias("close"),
+                 F.count_if(basic & has_pos & (d > long_m)).alias("long"),
+                 F.count_if(firearm).alias("firearm"),
+                 F.sum(F.when(firearm, F.floor(d + 0.5))).alias("_metres")))
+
+
+def weapon_tables(summary: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The overall, close-range and long-range shares and the firearm profile.
+
+    Computed from :func:`weapon_summary`, so persisting the summary lets all
+    four tables come from one scan of the death log. The rows equal those of
+    :func:`weapon_usage_share`, :func:`close_range_weapon_share`,
+    :func:`long_range_weapon_share` and :func:`weapon_profile`.
+    """
+    def share_table(col: str) -> DataFrame:
+        counts = summary.where(F.col(col) > 0).select("weapon", F.col(col).alias("kills"))
+        return top_k(_with_share(counts, 3), k, F.desc("kills"), F.asc("weapon"))
+
+    profile = (summary.where(F.col("firearm") > 0)
+               .select("weapon", F.col("firearm").alias("kills"), "_metres"))
+    profile = (_with_share(profile, 6, "usage_rate")
+               .withColumn("avg_distance_m", F.expr("`_metres` div kills").cast("bigint"))
+               .select("weapon", "kills", "usage_rate", "avg_distance_m")
+               .orderBy(F.desc("usage_rate"), "weapon"))
+    return {"most_used_weapons": share_table("most"), "close_range_weapons": share_table("close"),
+            "long_range_weapons": share_table("long"), "weapon_profile": profile}
+
+
 # --- weapon dimension -------------------------------------------------------
 
 def weapon_catalog(weapon_info: DataFrame, profile: DataFrame) -> DataFrame:

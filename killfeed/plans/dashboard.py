@@ -376,12 +376,9 @@ def chart_series_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- refresh of every dashboard result table -----------------------------------
 
-# The result tables the dashboard serves, each recomputed by the job of that name.
+# The result tables the dashboard serves besides the four weapon tables, each recomputed
+# as the job of that name computes it.
 DASHBOARD_RESULTS = (
-    ("most_used_weapons", lambda d, p: weapons.weapon_usage_share(d)),
-    ("close_range_weapons", lambda d, p: weapons.close_range_weapon_share(d)),
-    ("long_range_weapons", lambda d, p: weapons.long_range_weapon_share(d)),
-    ("weapon_profile", lambda d, p: weapons.weapon_profile(d)),
     ("solo_winner_kill_histogram", lambda d, p: outcomes.winner_kill_histogram(p)),
     ("win_rate_by_kills", lambda d, p: outcomes.win_rate_by_kills(p)),
     ("kd_leaderboard", lambda d, p: leaderboards.kd_leaderboard(d)),
@@ -391,6 +388,8 @@ DASHBOARD_RESULTS = (
     ("red_zone_hotspots", lambda d, p: hotspots.red_zone_hotspots(d)),
     ("final_zone_last_kill", lambda d, p: hotspots.final_zone_by_last_kill(p, d)),
 )
+WEAPON_RESULTS = ("most_used_weapons", "close_range_weapons", "long_range_weapons",
+                  "weapon_profile")
 
 
 def refresh_dashboard_results(spark: SparkSession, tables_dir: str,
@@ -399,26 +398,38 @@ def refresh_dashboard_results(spark: SparkSession, tables_dir: str,
 
     Each table is replaced by committing a new version, so a failed refresh
     leaves the previous tables readable and a rerun gives the same tables.
-    The twelve jobs are submitted from a few threads so the cluster runs them
-    side by side; each is small next to the scans it shares the cluster with.
+    The four weapon tables share one scan of the death log; the other jobs are
+    submitted from a few threads so the cluster runs them side by side.
     """
     from concurrent.futures import ThreadPoolExecutor
+    from functools import reduce as _reduce
+
+    from pyspark import StorageLevel
 
     store = _store(spark, tables_dir, store)
     deaths, players = _deaths(spark, tables_dir), _players(spark, tables_dir)
+    # The per-cause summary behind the four weapon tables is a few dozen rows; it is
+    # materialised once, so the death log is read once for all four.
+    summary = weapons.weapon_summary(deaths).persist(StorageLevel.MEMORY_AND_DISK)
+    summary.count()
+    tables = weapons.weapon_tables(summary)
+    builds = [(name, (lambda df: lambda d, p: df)(tables[name])) for name in WEAPON_RESULTS]
+    builds += list(DASHBOARD_RESULTS)
 
     def refresh(item):
         name, build = item
         return store.replace(build(deaths, players), name).select(
             F.lit(name).alias("result_table"), F.lit(1).alias("_one"))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        written = list(pool.map(refresh, DASHBOARD_RESULTS))
-    from functools import reduce as _reduce
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            written = list(pool.map(refresh, builds))
+    finally:
+        summary.unpersist()
+    names = spark.createDataFrame([(n,) for n, _ in builds], "result_table string")
     counts = _reduce(DataFrame.unionByName, written)
     return (counts.groupBy("result_table").agg(F.count(F.lit(1)).alias("rows"))
-            .join(spark.createDataFrame([(n,) for n, _ in DASHBOARD_RESULTS], "result_table string"),
-                  "result_table", "right")
+            .join(names, "result_table", "right")
             .select("result_table", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
             .orderBy("result_table"))
 

@@ -237,3 +237,11 @@ def test_kill_streaks_chain_equal_times(spark):
     out = rows(matches.kill_streaks(spark.createDataFrame(kills, DEATHS)))
     # Streaks: 100, 100, 110 (three) and 121, 130, 135, 140 (four); 300 stands alone.
     assert out == [("m9", "s", 4, 121)]
+
+
+def test_weapon_tables_from_one_scan_equal_the_single_jobs(deaths):
+    tables = weapons.weapon_tables(weapons.weapon_summary(deaths))
+    assert rows(tables["most_used_weapons"]) == rows(weapons.weapon_usage_share(deaths))
+    assert rows(tables["close_range_weapons"]) == rows(weapons.close_range_weapon_share(deaths))
+    assert rows(tables["long_range_weapons"]) == rows(weapons.long_range_weapon_share(deaths))
+    assert rows(tables["weapon_profile"]) == rows(weapons.weapon_profile(deaths))

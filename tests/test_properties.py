@@ -75,3 +75,12 @@ def test_solo_board_equals_extract_board_on_solo_rows(tables):
     extract = solo.select("player_name", "team_placement").where(F.col("player_name") != "")
     assert (_rows(leaderboards.solo_win_leaderboard(solo, k=10_000))
             == _rows(leaderboards.win_leaderboard(extract, k=10_000)))
+
+
+def test_weapon_tables_equal_single_jobs_on_dirty_rows(tables):
+    _, deaths = tables
+    shared = weapons.weapon_tables(weapons.weapon_summary(deaths))
+    assert _rows(shared["most_used_weapons"]) == _rows(weapons.weapon_usage_share(deaths))
+    assert _rows(shared["close_range_weapons"]) == _rows(weapons.close_range_weapon_share(deaths))
+    assert _rows(shared["long_range_weapons"]) == _rows(weapons.long_range_weapon_share(deaths))
+    assert _rows(shared["weapon_profile"]) == _rows(weapons.weapon_profile(deaths))
