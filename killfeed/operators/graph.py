@@ -10,6 +10,9 @@ a job survive lost executors without recomputing from the start.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,36 @@ from killfeed.session import checkpoint_dir
 CHECKPOINT_EVERY = 3
 
 
+@contextmanager
+def stationary_edges(edges: DataFrame, key: str):
+    """The edge list bucketed by ``key``, so iterations never shuffle it again.
+
+    Edges outnumber nodes by far. Written once as a bucketed table (under the
+    checkpoint folder), they are read by every iteration already hash
+    partitioned on ``key``; each join then shuffles only the node values to
+    meet them. The table and its folder, both made here, are dropped on exit.
+    If the catalog cannot take a table, the edges are checkpointed instead and
+    the joins shuffle them as usual.
+    """
+    spark = edges.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/edges-{uuid.uuid4().hex}"
+    name = f"killfeed_edges_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        (edges.write.bucketBy(buckets, key).sortBy(key).mode("errorifexists")
+         .option("path", folder).saveAsTable(name))
+    except Exception:
+        yield edges.checkpoint(eager=True)
+        return
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _named_kills(deaths: DataFrame) -> DataFrame:
     """Death rows between two different named players (no '#unknown')."""
     return deaths.where(F.col("killer_name").isNotNull() & F.col("victim_name").isNotNull()
@@ -64,7 +97,13 @@ def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     edges = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
     checkpoint_dir(spark)
-    edges = edges.repartition("src").checkpoint(eager=True)
+    with stationary_edges(edges, "src") as stationary:
+        return _iterate_rank(stationary, out_weight, damping, tol, max_iter)
+
+
+def _iterate_rank(edges: DataFrame, out_weight: DataFrame, damping: float, tol: float,
+                  max_iter: int) -> DataFrame:
+    spark = edges.sparkSession
     nodes = (edges.select(F.col("src").alias("player_name"))
              .union(edges.select(F.col("dst").alias("player_name"))).distinct())
     killed = out_weight.select(F.col("src").alias("player_name"), F.lit(False).alias("dangling"))
@@ -122,7 +161,11 @@ def rival_components(deaths: DataFrame, min_links: int = 2, max_iter: int = 100)
     checkpoint_dir(spark)
     links = links.checkpoint(eager=True)
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.repartition("a").checkpoint(eager=True)
+    with stationary_edges(both, "b") as stationary:
+        return _iterate_components(stationary, max_iter)
+
+
+def _iterate_components(both: DataFrame, max_iter: int) -> DataFrame:
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = _rotate(labels, None, 1)
     for it in range(1, max_iter + 1):
