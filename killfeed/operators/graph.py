@@ -188,7 +188,7 @@ def _iterate_components(both: DataFrame, max_iter: int) -> DataFrame:
     return _release(result, labels).orderBy("component", "player_name")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 RIVALRY_COMPONENTS_SQL = """
 WITH RECURSIVE

@@ -24,8 +24,8 @@ def early_fight_hotspots(deaths: DataFrame, map_name: str | None = None,
                          drop_zero_y: bool = True) -> DataFrame:
     """Victim cells with at least ``min_count`` deaths before the first zone shrink.
 
-    ``drop_zero_y=False`` keeps deaths whose victim y is zero, as the historical
-    job that tested x twice did.
+    ``drop_zero_y=False`` keeps deaths whose victim y is zero; only x then has
+    to be non-zero.
     """
     pos = ("victim_position_x", "victim_position_y") if drop_zero_y else ("victim_position_x",)
     kept = deaths.where((F.col("time") < before) & F.col("map_name").isNotNull()
@@ -159,7 +159,7 @@ def heat_intensity(points: DataFrame, lo: float = 0, hi: float = 100) -> DataFra
             .orderBy("px", "py"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 EARLY_FIGHT_HOTSPOTS_SQL = """
 SELECT map_name, trunc(victim_position_x / 800)::INT AS cell_x,

@@ -218,7 +218,7 @@ def kill_count_reconciliation(players: DataFrame, deaths: DataFrame) -> DataFram
             .orderBy("match_id", "player_name"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 SOLO_WIN_LEADERBOARD_SQL = """
 SELECT player_name, count(*)::BIGINT AS wins FROM players

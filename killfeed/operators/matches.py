@@ -165,7 +165,7 @@ def repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
             .orderBy("table_name"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 MATCH_SUMMARY_SQL = """
 WITH p AS (

@@ -31,8 +31,9 @@ def win_rate_by_kills(players: DataFrame, match_mode: str | None = "tpp",
                       party_size: int | None = None, win_placement: int = 1) -> DataFrame:
     """Per team size and individual kill count: rows, wins and the win rate.
 
-    ``win_placement=4`` reproduces the historical job that counted fourth place
-    as the win. The rate is always ``wins / players``.
+    ``win_placement`` picks the placement that counts as a win (first by
+    default). The rate is always ``wins / players``, including kill counts
+    whose rows all won or all lost.
     """
     kept = players.where(F.col("party_size").isNotNull() & F.col("player_kills").isNotNull()
                          & F.col("team_placement").isNotNull())
@@ -102,7 +103,7 @@ def distinct_death_times(deaths: DataFrame) -> DataFrame:
             .orderBy("time"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 SOLO_WINNER_KILL_HISTOGRAM_SQL = """
 SELECT player_kills AS kills, count(*)::BIGINT AS wins FROM players

@@ -106,7 +106,7 @@ def win_rate_curve(rates: DataFrame, party_size: int, top: int | None = None) ->
     return rows.orderBy(F.desc("win_rate"), "kills").limit(top)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 CHART_SERIES_DATASETS_SQL = """
 WITH kept AS (

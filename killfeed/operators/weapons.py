@@ -246,7 +246,7 @@ def death_causes(deaths: DataFrame) -> DataFrame:
             .select(F.col("killed_by").alias("weapon_name")).distinct())
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 _BASIC = "('Down and Out', 'Bluezone', 'Punch')"
 _NON_FIREARMS_SQL = "(" + ", ".join("'" + c + "'" for c in NON_FIREARMS) + ")"

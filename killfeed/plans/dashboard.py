@@ -434,7 +434,7 @@ def refresh_dashboard_results(spark: SparkSession, tables_dir: str,
             .orderBy("result_table"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 _RESULT_SQL = {
     "most_used_weapons": weapons.MOST_USED_WEAPONS_SQL,

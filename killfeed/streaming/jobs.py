@@ -227,7 +227,7 @@ def stream_hourly_landing_activity(spark: SparkSession, tables_dir: str,
             .orderBy("window_start"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ---
 
 STREAM_WEAPON_KILL_COUNTS_SQL = """
 SELECT killed_by AS weapon, count(*)::BIGINT AS kills FROM deaths

@@ -19,7 +19,7 @@ PIECES = ["", "0", "3", "3.0", "3.5", "-0", "+7", "3.", ".5", "1e3", "1e999", "2
           "M416", "#unknown", "ERANGEL", "x;y", "1.5e-2", "00012", "-.0"]
 
 
-def reference(line: str):
+def expected_parse(line: str):
     """(status, typed values) following the documented rules."""
     text = line[:-1] if line.endswith("\r") else line
     if text == "":
@@ -76,7 +76,7 @@ def random_line(rng: random.Random) -> str:
     return line
 
 
-def test_parser_matches_reference_rules(spark):
+def test_parser_matches_the_rules(spark):
     rng = random.Random(20180101)
     lines = [random_line(rng) for _ in range(3000)]
     df = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(lines)],
@@ -85,7 +85,7 @@ def test_parser_matches_reference_rules(spark):
     got = {r["line_no"]: r for r in classify_lines(df, "deaths").collect()}
     statuses = set()
     for i, line in enumerate(lines):
-        status, values = reference(line)
+        status, values = expected_parse(line)
         row = got[i + 1]
         statuses.add(status)
         assert row["status"] == status, (line, row["status"], status)
