@@ -90,7 +90,7 @@ def fit_placement_model(train: DataFrame, seed: int = 13) -> PipelineModel:
     linear model (about 0.08 mean absolute error against 0.12).
     """
     rows = feature_frame(_placement_rows(train)).withColumn("label", placement_target())
-    gbt = GBTRegressor(labelCol="label", maxIter=15, maxDepth=5, seed=seed)
+    gbt = GBTRegressor(labelCol="label", maxIter=8, maxDepth=5, seed=seed)
     return _pipeline(gbt).fit(rows)
 
 
