@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from killfeed.schemas import PLACEMENTS
 from killfeed.sources.landing import classify_lines, good_rows
 from killfeed.sources.results import new_run_id
 
@@ -76,4 +75,4 @@ def write_comma_text(df: DataFrame, path: str, header: bool = False) -> None:
 
 
 __all__ = ["read_players", "read_deaths", "read_placements", "write_placements",
-           "write_comma_text", "PLACEMENTS"]
+           "write_comma_text"]
