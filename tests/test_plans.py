@@ -69,3 +69,19 @@ def test_top_k_is_bounded(spark, tables):
     df = weapons.weapon_usage_share(tables["deaths"])
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     assert "GlobalLimit 10" in logical
+
+
+def test_map_partitioned_deaths_are_pruned(spark, tables):
+    import tempfile
+
+    from killfeed.sources.tables import write_table
+    folder = tempfile.mkdtemp(prefix="partitioned-")
+    write_table(tables["deaths"], folder, "deaths", partition_by=("map_name",))
+    deaths = read_table(spark, folder, "deaths")
+    assert deaths.columns == tables["deaths"].columns
+    job = hotspots.red_zone_hotspots(deaths)
+    text = plan_text(job)
+    partition_filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert partition_filters and "MIRAMAR" in partition_filters[0]
+    assert sorted(tuple(r) for r in job.collect()) == sorted(
+        tuple(r) for r in hotspots.red_zone_hotspots(tables["deaths"]).collect())
