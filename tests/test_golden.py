@@ -245,3 +245,38 @@ def test_weapon_tables_from_one_scan_equal_the_single_jobs(deaths):
     assert rows(tables["close_range_weapons"]) == rows(weapons.close_range_weapon_share(deaths))
     assert rows(tables["long_range_weapons"]) == rows(weapons.long_range_weapon_share(deaths))
     assert rows(tables["weapon_profile"]) == rows(weapons.weapon_profile(deaths))
+
+
+def test_catalog_and_lookup_with_duplicated_and_missing_weapons(spark):
+    # Made-up dimension: SKS listed twice, Scar-L differs from SCAR-L only in case,
+    # Groza has no kills, and AWM (killed with) is missing from the dimension.
+    info = spark.createDataFrame(
+        [("SKS", "marksman", 53, 10, "7.62mm"), ("SKS", "sniper", 53, 10, "7.62mm"),
+         ("Scar-L", "rifle", 43, 30, "5.56mm"), ("Groza", "rifle", 49, 30, "7.62mm"),
+         ("M416", "rifle", 43, 30, "5.56mm")],
+        "weapon_name string, weapon_type string, base_damage int, magazine int, ammo string")
+    kills = spark.createDataFrame(
+        [death(killed_by=w, kx=0.0, vx=1000.0) for w in ("SKS", "SCAR-L", "AWM", "M416", "M416")],
+        DEATHS)
+    catalog = sorted(rows(weapons.weapon_catalog(info, weapons.weapon_profile(kills))))
+    assert catalog == [("M416", "rifle", 43, 30, "5.56mm", 2, 0.4, 10),
+                       ("SKS", "marksman", 53, 10, "7.62mm", 1, 0.2, 10),
+                       ("SKS", "sniper", 53, 10, "7.62mm", 1, 0.2, 10)]
+    lookup = {r[0]: r for r in rows(weapons.weapon_lookup(info, weapons.death_causes(kills)))}
+    assert lookup["M416"] == ("M416", True, "rifle", 43, 30, "5.56mm")
+    assert lookup["SKS"] == ("SKS", False, None, None, None, None)
+    assert lookup["SCAR-L"][1] is False and lookup["AWM"][1] is False
+    assert set(lookup) == {"M416", "SKS", "SCAR-L", "AWM"}
+
+
+def test_early_fight_threshold(spark):
+    cell_a = [death(time=10, vx=8000.0, vy=8000.0)] * 150
+    cell_b = [death(time=10, vx=16000.0, vy=8000.0)] * 149
+    out = rows(hotspots.early_fight_hotspots(spark.createDataFrame(cell_a + cell_b, DEATHS)))
+    assert out == [("ERANGEL", 10, 10, 150)]
+
+
+def test_win_rate_curve(spark, players):
+    rates = outcomes.win_rate_by_kills(players)
+    assert rows(reports.win_rate_curve(rates, 2)) == [(0, 0.0), (1, 0.5), (2, 1.0)]
+    assert rows(reports.win_rate_curve(rates, 2, top=2)) == [(2, 1.0), (1, 0.5)]
