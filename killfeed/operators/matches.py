@@ -129,11 +129,12 @@ def kill_streaks(deaths: DataFrame, gap_s: int = 10, min_streak: int = 3) -> Dat
     killer), a key far finer than a match.
     """
     key = ["match_id", "killer_name"]
-    # One shuffle on (match, killer) serves both the de-duplication and the window.
+    # De-duplicating before anything else lets partial aggregation collapse
+    # repeated rows in each task, so a heavily repeated row never crowds one
+    # task; the window then shuffles only distinct kills by (match, killer).
     kills = (deaths.where(F.col("match_id").isNotNull() & F.col("killer_name").isNotNull()
                           & F.col("time").isNotNull()
                           & (F.col("killer_name") != UNKNOWN_PLAYER))
-             .repartition(*key)
              .dropDuplicates())
     w = Window.partitionBy(*key).orderBy("time")
     gap = F.col("time") - F.lag("time").over(w)
