@@ -9,16 +9,22 @@ is an exponentially weighted average of performances in date order:
 so recent matches weigh most. Written out, rating_n is a weighted sum over the
 player's matches, which windows compute without any per-player Python state.
 To keep the weights ``(1 - a)^-i`` finite, each player's history is cut into
-chunks of ``chunk`` matches; a chunk starts from the previous chunk's final
+chunks (394 matches at a = 0.1); a chunk starts from the previous chunk's final
 rating, and influence older than one chunk (a factor ``(1 - a)^chunk``, below
-1e-20 at the defaults) is dropped.
+1e-18) is dropped. Matches are numbered per player without a
+per-player window (see :func:`history_index`), and every window covers one
+chunk, so no task holds more than one chunk of one player's rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from killfeed.session import checkpoint_dir
+
 
 def match_performance(players: DataFrame, deaths: DataFrame, kill_weight: float = 0.25,
                       kill_cap: int = 10) -> DataFrame:
@@ -44,13 +50,54 @@ def match_performance(players: DataFrame, deaths: DataFrame, kill_weight: float
                          kills.cast("bigint").alias("kills"), perf.alias("perf"))
 
 
+def history_index(perf: DataFrame, order: tuple[str, ...] = ("date", "match_id")) -> DataFrame:
+    """Number each player's rows 1, 2, ... in ``order`` without one task per player.
+
+    Rows are range-partitioned on (player, order), so a long history spans
+    several tasks in sequence. Each task numbers its rows; a small table of
+    row counts per (player, task) gives every piece the count of the player's
+    rows in earlier tasks. No task ever holds more than its range of rows.
+    ``(player_name, *order)`` must be unique.
+    """
+    spark = perf.sparkSession
+    keys = ["player_name", *order]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = perf.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    tagged = (ordered.withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    checkpoint_dir(spark)
+    # Pin the task numbering: a recomputed task must not renumber its rows.
+    tagged = tagged.checkpoint(eager=True)
+    pieces = (tagged.groupBy("player_name", "_part")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")))
+    earlier = F.sum("_rows").over(Window.partitionBy("player_name").orderBy("_part")
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select("player_name", "_part", "_first",
+                           F.coalesce(earlier, F.lit(0)).alias("_before"))
+    return (tagged.join(pieces, ["player_name", "_part"])
+            .withColumn("idx", F.col("_before") + F.col("_pos") - F.col("_first") + 1)
+            .drop("_part", "_pos", "_first", "_before"))
+
+
+def chunk_length(alpha: float, dropped: float = 1e-18) -> int:
+    """Matches per chunk: enough that ``(1 - alpha)^chunk`` falls below ``dropped``.
+
+    Within a chunk the weights ``(1 - alpha)^-j`` then stay below 1/dropped, far
+    from overflow, and carrying only the previous chunk's end is exact to
+    double precision.
+    """
+    return max(1, math.ceil(math.log(dropped) / math.log(1.0 - alpha)))
+
+
 def skill_ratings(players: DataFrame, deaths: DataFrame, alpha: float = 0.1,
-                  prior: float = 0.5, scale: float = 1000.0, chunk: int = 500) -> DataFrame:
+                  prior: float = 0.5, scale: float = 1000.0) -> DataFrame:
     """Per player: matches rated, final rating, peak rating and last match date."""
+    if not 0 < alpha < 1:
+        raise ValueError("alpha must lie strictly between 0 and 1")
     q = 1.0 - alpha
+    chunk = chunk_length(alpha)
     perf = match_performance(players, deaths)
-    order = Window.partitionBy("player_name").orderBy("date", "match_id")
-    indexed = (perf.withColumn("idx", F.row_number().over(order))
+    indexed = (history_index(perf)
                .withColumn("chunk", F.floor((F.col("idx") - 1) / chunk))
                .withColumn("j", F.col("idx") - F.col("chunk") * chunk))
     running = (Window.partitionBy("player_name", "chunk").orderBy("j")

@@ -256,3 +256,31 @@ def test_skill_rating_follows_the_recurrence(spark):
         assert got[name]["matches"] == len(history[name])
     counts = Counter(len(v) for v in history.values())
     assert counts
+
+
+def test_skill_rating_for_one_very_long_history(spark):
+    from killfeed.operators.ratings import history_index, skill_ratings
+    from killfeed.schemas import DEATHS, PLAYERS
+    # Made-up histories: "busy" plays 1200 matches (three chunks), "rare" plays 3.
+    rows = []
+    for i in range(1200):
+        day = f"2017-{11 + i // 600:02d}-{1 + (i // 20) % 28:02d}T{i % 20:02d}:00:00+0000"
+        rows.append((day, 10, f"m{i:05d}", "tpp", 1, 0, 0, 0.0, 0.0, 0.0, i % 4, "busy", 1.0,
+                     "1", 1 + (i * 7) % 10))
+    rows += [("2017-12-01T00:00:00+0000", 10, f"r{i}", "tpp", 1, 0, 0, 0.0, 0.0, 0.0, 1, "rare",
+              1.0, "1", 1 + i) for i in range(3)]
+    players = spark.createDataFrame(rows, PLAYERS)
+    deaths = spark.createDataFrame([], DEATHS)
+    got = {r["player_name"]: r for r in skill_ratings(players, deaths).collect()}
+    from killfeed.operators.ratings import match_performance
+    perf = match_performance(players, deaths)
+    numbered = {(r["player_name"], r["match_id"]): r["idx"] for r in history_index(perf).collect()}
+    ordered = sorted(((r["player_name"], r["date"], r["match_id"], r["perf"]) for r in perf.collect()))
+    expected, counters = {}, {}
+    for name, _, match, p in ordered:
+        counters[name] = counters.get(name, 0) + 1
+        assert numbered[(name, match)] == counters[name]
+        expected[name] = 0.9 * expected.get(name, 0.5) + 0.1 * p
+    for name, value in expected.items():
+        assert got[name]["matches"] == counters[name]
+        assert abs(got[name]["rating"] - 1000 * value) <= 1e-6 * 1000
