@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from killfeed.schemas import UNKNOWN_PLAYER
-from killfeed.session import checkpoint_dir
+from killfeed.session import checkpoint_dir, shuffle_partitions
 
 CHECKPOINT_EVERY = 3
 
@@ -37,7 +37,7 @@ def stationary_edges(edges: DataFrame, key: str):
     spark = edges.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/edges-{uuid.uuid4().hex}"
     name = f"killfeed_edges_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(spark)
     try:
         (edges.write.bucketBy(buckets, key).sortBy(key).mode("errorifexists")
          .option("path", folder).saveAsTable(name))

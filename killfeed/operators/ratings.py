@@ -23,7 +23,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from killfeed.session import checkpoint_dir
+from killfeed.session import checkpoint_dir, shuffle_partitions
 
 
 def match_performance(players: DataFrame, deaths: DataFrame, kill_weight: float = 0.25,
@@ -61,7 +61,7 @@ def history_index(perf: DataFrame, order: tuple[str, ...] = ("date", "match_id")
     """
     spark = perf.sparkSession
     keys = ["player_name", *order]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(spark)
     ordered = perf.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))

@@ -61,3 +61,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     chosen = spark.conf.get(CHECKPOINT_CONF, None) or f"{_warehouse(spark)}/killfeed_checkpoints"
     sc.setCheckpointDir(chosen)
     return sc.getCheckpointDir() or chosen
+
+
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count as a number (``default`` if it is not one)."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return default
