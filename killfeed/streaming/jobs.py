@@ -7,8 +7,8 @@ the query checkpoint (offsets and aggregation state) lives in the result store
 and a restarted query resumes from it.
 
 The jobs run with ``availableNow`` by default: they process everything that has
-landed and stop, which suits scheduled runs; pass ``trigger=None`` and keep the
-returned query handle to run continuously instead.
+landed and stop, which suits scheduled runs; the ``stream_*`` builders take
+``trigger=None`` and return the running query to run continuously instead.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from killfeed.schemas import DEATHS, TABLE_SCHEMAS
 from killfeed.sources.landing import STATUS_GOOD, classify_lines
 from killfeed.sources.results import (ResultStore, _committed_runs, new_run_id, read_result,
                                       replace_result)
-from killfeed.sources.tables import table_path
+from killfeed.sources.tables import read_table, table_path
 
 
 def _store(spark: SparkSession, tables_dir: str, store: ResultStore | None) -> ResultStore:
@@ -184,11 +184,12 @@ HOURLY_SCHEMA = ("window_start timestamp, file_name string, lines bigint, good_l
 
 def stream_landing_activity(spark: SparkSession, tables_dir: str, store: ResultStore,
                             lateness: str = "1 hour", trigger: str | None = "available_now"):
-    """Per hour of arrival and file: lines and good lines, as running counts.
+    """Per hour of arrival and file: lines and good lines, each hour emitted once complete.
 
-    The watermark (``lateness`` behind the newest arrival) closes hour windows
-    and evicts their state, so state stays bounded; a window's row is final
-    once the watermark has passed its end.
+    The watermark trails the newest arrival by ``lateness``; in append mode an
+    hour's rows are emitted once the watermark passes its end, and its state is
+    then dropped, so state stays bounded. Lines arriving after their hour was
+    emitted are too late and are not counted.
     """
     lines = table_stream(spark, tables_dir, "death_lines")
     classified = classify_lines(lines, "deaths", keep=("file_name", "received_at"))
@@ -205,26 +206,44 @@ def stream_landing_activity(spark: SparkSession, tables_dir: str, store: ResultS
                    "good_lines", F.lit(epoch).cast("long").alias("epoch"))
          .write.mode("errorifexists").parquet(_epoch_run(table, epoch)))
 
-    return _run(per_file.writeStream.outputMode("update").foreachBatch(each_batch),
+    return _run(per_file.writeStream.outputMode("append").foreachBatch(each_batch),
                 store.path("hourly_landing_checkpoint"), trigger)
 
 
+def hourly_counts(classified: DataFrame) -> DataFrame:
+    """Lines, good lines and distinct files per hour of arrival, from classified lines."""
+    return (classified.groupBy(F.window("received_at", "1 hour").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("status") == STATUS_GOOD).alias("good_lines"),
+                 F.countDistinct("file_name").alias("files")))
+
+
 def stream_hourly_landing_activity(spark: SparkSession, tables_dir: str,
                                    store: ResultStore | None = None) -> DataFrame:
-    """Death-log lines, good lines and files landed per hour of arrival."""
+    """Death-log lines, good lines and files landed per hour of arrival.
+
+    Hours the stream has emitted come from its result table; the hours still
+    open when the run stops (the newest ones, which the watermark has not
+    passed) are counted from the lines that arrived after the last emitted hour,
+    so the answer covers every hour that has lines.
+    """
     store = _store(spark, tables_dir, store)
     stream_landing_activity(spark, tables_dir, store)
-    rows = read_result(spark, store.path("hourly_landing_by_file"), HOURLY_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], "window_start timestamp, lines bigint, "
-                                         "good_lines bigint, files bigint")
-    latest = (rows.groupBy("window_start", "file_name")
-              .agg(F.max(F.struct("epoch", "lines", "good_lines")).alias("last")))
-    return (latest.groupBy("window_start")
-            .agg(F.sum("last.lines").cast("bigint").alias("lines"),
-                 F.sum("last.good_lines").cast("bigint").alias("good_lines"),
-                 F.count(F.lit(1)).alias("files"))
-            .orderBy("window_start"))
+    emitted = read_result(spark, store.path("hourly_landing_by_file"), HOURLY_SCHEMA)
+    lines = read_table(spark, tables_dir, "death_lines")
+    if emitted is None:
+        closed, tail = None, lines
+    else:
+        closed = (emitted.groupBy("window_start")
+                  .agg(F.sum("lines").cast("bigint").alias("lines"),
+                       F.sum("good_lines").cast("bigint").alias("good_lines"),
+                       F.count(F.lit(1)).alias("files")))
+        last = emitted.agg(F.max("window_start")).first()[0]
+        tail = lines if last is None else lines.where(
+            F.col("received_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    still_open = hourly_counts(classify_lines(tail, "deaths", keep=("file_name", "received_at")))
+    result = still_open if closed is None else closed.unionByName(still_open)
+    return result.orderBy("window_start")
 
 
 # --- the same results stated in DuckDB SQL, for the tests ---

@@ -82,3 +82,8 @@ def test_hourly_landing_activity_over_stages(spark):
     got = sorted((r["window_start"].replace(tzinfo=None), r["lines"], r["good_lines"], r["files"])
                  for r in out.withColumn("window_start", F.col("window_start")).collect())
     assert got == [(dt.datetime(2018, 1, 1, 10), 4, 3, 2), (dt.datetime(2018, 1, 1, 13), 1, 1, 1)]
+    # The closed hour was emitted once per file; the newest hour is still open.
+    emitted = read_result(spark, store.path("hourly_landing_by_file"), streaming.HOURLY_SCHEMA)
+    rows = sorted((r["window_start"].replace(tzinfo=None), r["file_name"], r["lines"])
+                  for r in emitted.collect())
+    assert rows == [(dt.datetime(2018, 1, 1, 10), "a.csv", 3), (dt.datetime(2018, 1, 1, 10), "b.csv", 1)]
