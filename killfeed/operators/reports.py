@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from killfeed.functions.expressions import kill_distance_m, positions_present, rounded_ratio
-from killfeed.operators import outcomes
 from killfeed.schemas import BASIC_EXCLUSIONS
 
 # The dashboard's chart datasets, in display order.
@@ -75,18 +74,31 @@ def dashboard_chart_series(deaths: DataFrame, players: DataFrame) -> DataFrame:
     """
     spark = deaths.sparkSession
     weapons_rows = _weapon_share_rows(deaths)
-    rates = outcomes.win_rate_by_kills(players).where(F.col("party_size").isin(1, 2, 4))
-    rate_rows = rates.select(F.concat(F.lit("win_rate_"), F.col("party_size").cast("string"))
-                             .alias("dataset"),
-                             F.col("kills").cast("bigint").alias("k1"), F.lit("").alias("k2"),
-                             F.col("kills").cast("string").alias("label"),
-                             F.col("win_rate").alias("value"))
-    curve = outcomes.winner_kill_curve(outcomes.winner_kill_histogram(players))
-    curve_rows = curve.select(F.lit("winner_kills").alias("dataset"),
-                              F.col("kills").cast("bigint").alias("k1"), F.lit("").alias("k2"),
-                              F.col("kills").cast("string").alias("label"),
-                              F.col("wins").cast("double").alias("value"))
-    rows = reduce(DataFrame.unionByName, [weapons_rows, rate_rows, curve_rows])
+    # One pass over the player records serves both the win-rate and the winner charts.
+    tpp = (F.col("match_mode") == "tpp") & F.col("team_placement").isNotNull()
+    solo_win = (F.col("party_size") == 1) & (F.col("team_placement") == 1)
+    per_kills = (players.where(F.col("player_kills").isNotNull() & F.col("party_size").isNotNull()
+                               & ((tpp & F.col("party_size").isin(1, 2, 4)) | solo_win))
+                 .groupBy("party_size", F.col("player_kills").alias("kills"))
+                 .agg(F.count_if(tpp).alias("players"),
+                      F.count_if(tpp & (F.col("team_placement") == 1)).alias("wins"),
+                      F.count_if(solo_win).alias("solo_wins")))
+    # Each aggregated row yields its win-rate point and its winner-curve point in one
+    # projection, so the aggregation above is computed once.
+    rate = F.struct(F.when(F.col("players") > 0, F.concat(F.lit("win_rate_"),
+                                                          F.col("party_size").cast("string")))
+                    .alias("dataset"),
+                    F.when(F.col("players") > 0, F.col("wins") / F.col("players"))
+                    .cast("double").alias("value"))
+    curve = F.struct(F.when((F.col("solo_wins") > 0) & (F.col("kills") <= 30),
+                            F.lit("winner_kills")).alias("dataset"),
+                     F.col("solo_wins").cast("double").alias("value"))
+    player_rows = (per_kills.select("kills", F.inline(F.array(rate, curve)))
+                   .where(F.col("dataset").isNotNull())
+                   .select("dataset", F.col("kills").cast("bigint").alias("k1"),
+                           F.lit("").alias("k2"), F.col("kills").cast("string").alias("label"),
+                           "value"))
+    rows = reduce(DataFrame.unionByName, [weapons_rows, player_rows])
     series = chart_series(rows, "label", "value", ["k1", "k2"], by=("dataset",))
     names = spark.createDataFrame([(i, n) for i, n in enumerate(CHART_DATASETS)],
                                   "_pos int, dataset string")
