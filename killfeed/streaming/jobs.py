@@ -93,6 +93,14 @@ def stream_death_ingest(spark: SparkSession, tables_dir: str,
     return ingested_rows(spark, store, "deaths", "deaths_stream").orderBy("file_name", "line_no")
 
 
+def stream_player_ingest(spark: SparkSession, tables_dir: str,
+                         store: ResultStore | None = None) -> DataFrame:
+    """Stream the per-player match lines into typed rows; returns every row committed so far."""
+    store = _store(spark, tables_dir, store)
+    stream_ingest(spark, tables_dir, "players", store)
+    return ingested_rows(spark, store, "players", "players_stream").orderBy("file_name", "line_no")
+
+
 # --- running counts ---------------------------------------------------------------
 
 def stream_weapon_counts(spark: SparkSession, tables_dir: str, store: ResultStore,
