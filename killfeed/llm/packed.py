@@ -2,7 +2,8 @@
 
 A text yields one key per word. As Spark rows they would cost some forty bytes each; packed
 per target part they cost about nine. Spark still partitions and shuffles the
-work: one row holds the items that one slice of input sends to one part.
+work: one row holds the items that one slice of input sends to one part. Of each 64-bit key
+the low 56 bits travel; the part says most of the rest.
 """
 
 from __future__ import annotations
@@ -17,6 +18,14 @@ ARROW_SCHEMA = pa.schema([("part", pa.int64()), ("owners", pa.binary()), ("count
                           ("sizes", pa.binary()), ("keys", pa.binary()), ("notes", pa.binary())])
 
 
+KEY_BITS = np.uint64((1 << 56) - 1)
+
+
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part where all items of a key meet."""
+    return (keys >> np.uint64(40)).astype(np.int64) % parts
+
+
 def deal(parts: np.ndarray, item_owner: np.ndarray, keys: np.ndarray, notes: np.ndarray,
          owners: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
     """Pack items by part. ``item_owner`` indexes ``owners`` and ``sizes``."""
@@ -32,7 +41,8 @@ def deal(parts: np.ndarray, item_owner: np.ndarray, keys: np.ndarray, notes: np.
         rows.append((int(parts[begin]), owners[own[runs]].tobytes(),
                      np.diff(runs, append=end - begin).astype(np.int32).tobytes(),
                      sizes[own[runs]].astype(np.int32).tobytes(),
-                     keys[begin:end].tobytes(), notes[begin:end].tobytes()))
+                     np.ascontiguousarray(keys[begin:end]).view(np.uint8).reshape(-1, 8)[:, :7].tobytes(),
+                     notes[begin:end].tobytes()))
     columns = list(zip(*rows, strict=True)) or [[]] * len(ARROW_SCHEMA)
     return pa.RecordBatch.from_arrays(
         [pa.array(list(c), f.type) for c, f in zip(columns, ARROW_SCHEMA, strict=True)],
@@ -46,8 +56,10 @@ def gather(rows: pa.Table, note_type: type) -> tuple[np.ndarray, ...]:
 
     owners, counts = joined("owners", np.int64), joined("counts", np.int32)
     owner, size = np.repeat(owners, counts), np.repeat(joined("sizes", np.int32), counts)
+    keys = np.zeros((len(owner), 8), np.uint8)
+    keys[:, :7] = joined("keys", np.uint8).reshape(-1, 7)
     order = np.argsort(owner, kind="stable")
-    return (owner[order], size[order], joined("keys", np.uint64)[order],
+    return (owner[order], size[order], keys.view(np.uint64).ravel()[order],
             joined("notes", note_type)[order])
 
 

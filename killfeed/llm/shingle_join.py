@@ -89,7 +89,7 @@ def _send_shingles(length: int, parts: int, often: int) -> Callable:
                 _, first, which, count = np.unique(keys, return_index=True, return_inverse=True,
                                                    return_counts=True)
                 marked = count[which] >= often
-                part = (keys >> np.uint64(40)).astype(np.int64) % parts
+                part = packed.part_of(keys, parts)
                 told = first[count >= often]
                 spread = parts + (owners[owner[marked]] % parts)
                 yield packed.deal(
