@@ -29,7 +29,7 @@ def word_bytes(separators: bytes) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, text: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+           max_bytes: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of whole rows of about ``max_bytes`` of text.
 
     Yields the rows, their text bytes and the offsets of each text in them. A null
