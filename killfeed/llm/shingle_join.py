@@ -237,8 +237,8 @@ def _link_block(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = 5, percent: int = 75, part_bytes: int = 16 << 20,
-                   often: int = 64, block_items: int = 2_000_000) -> DataFrame:
+                   length: int = 5, percent: int = 75, part_bytes: int = 8 << 20,
+                   often: int = 64, block_items: int = 1_000_000) -> DataFrame:
     """Group documents whose shingle sets link, directly or through others.
 
     Words are runs of bytes other than ASCII white space, with A-Z in lower case; a set holds
