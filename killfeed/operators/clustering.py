@@ -1,16 +1,17 @@
 """Landing-fight centres: k-means over early death positions, per map.
 
 MLlib's k-means (k-means|| initialisation) gives starting centres for each
-map; Lloyd iterations then run over all maps at once until no point changes
-cluster, so every point ends with its nearest centre and every centre is the
-mean of its points. The k centres of each map travel as one small broadcast
-array, so choosing a point's centre is a projection, and recomputing the
-centres is a partial aggregation that shuffles k rows per map and task.
+map; Lloyd iterations then run over all maps at once until the centres rest, so every
+point ends with its nearest centre and every centre is the mean of its points, to within a
+unit. The k centres of each map travel as one small broadcast array, so
+choosing a point's centre is a projection, and recomputing the centres is a
+partial aggregation that shuffles k rows per map and task.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -29,76 +30,59 @@ def early_death_points(deaths: DataFrame, before: int = FIRST_SHRINK_S) -> DataF
             .agg(F.count(F.lit(1)).alias("w")))
 
 
-def _centre_arrays(centres: DataFrame) -> DataFrame:
-    """One row per map holding its k centres as an array (k per map, so a few KB)."""
-    return (centres.groupBy("map_name")
-            .agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("_centres")))
-
-
-def _nearest(centres_col: str = "_centres") -> F.Column:
-    """Cluster of the nearest centre in the row's centre array (ties to the lower number)."""
-    def closer(acc, c):
-        d2 = (F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2
-        better = (d2 < acc["d2"]) | ((d2 == acc["d2"]) & (c["cluster"] < acc["cluster"]))
-        return F.when(better, F.struct(d2.alias("d2"), c["cluster"].alias("cluster"))
-                      ).otherwise(acc)
-
-    start = F.struct(F.lit(float("inf")).alias("d2"), F.lit(2 ** 31 - 1).alias("cluster"))
-    return F.aggregate(F.col(centres_col), start, closer)["cluster"]
-
-
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each point's nearest centre of its map, chosen in a projection.
+def _measured(points: DataFrame, centres: dict[str, list[tuple[float, float]]]) -> DataFrame:
+    """Each point with its nearest centre's number and squared distance (ties to the lower number).
 
     The centre arrays have a fixed size (k per map), so they are broadcast and
     the assignment needs no shuffle of the points.
     """
-    joined = points.join(F.broadcast(_centre_arrays(centres)), "map_name")
-    return joined.select("map_name", "x", "y", "w", _nearest().alias("cluster"))
-
-
-def _means(assigned: DataFrame) -> DataFrame:
-    return (assigned.groupBy("map_name", "cluster")
-            .agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
-                 (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"),
-                 F.sum("w").alias("deaths")))
-
-
-def drop_zone_clusters(deaths: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 50
-                       ) -> DataFrame:
-    """``k`` landing-fight centres per map with at least ``k`` distinct early death points."""
+    table = points.sparkSession.createDataFrame(
+        [(name, [(float(i), x, y) for i, (x, y) in enumerate(own)]) for name, own in centres.items()],
+        "map_name string, centres array<struct<cluster: double, cx: double, cy: double>>")
+    nearest = F.array_min(F.transform("centres", lambda c: F.struct(
+        ((F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2).alias("d2"), c["cluster"].alias("cluster"))))
+    return (points.join(F.broadcast(table), "map_name").withColumn("nearest", nearest)
+            .select("map_name", "x", "y", "w", "nearest.d2", F.col("nearest.cluster").cast("int").alias("cluster")))
+
+
+def drop_zone_clusters(deaths: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 500,
+                       still: float = 1.0) -> DataFrame:
+    """``k`` landing-fight centres per map with at least ``k`` distinct early death points.
+
+    Stops once no centre is ``still`` units or more from the mean of its points. A cluster left
+    without points starts again at the point farthest from its centre, so a map always
+    ends with ``k``. Raises ``RuntimeError`` when the centres still move after ``max_iter`` rounds.
+    """
     spark = deaths.sparkSession
     checkpoint_dir(spark)
-    points = early_death_points(deaths).checkpoint(eager=True)
+    points = early_death_points(deaths).checkpoint()
     sizes = points.groupBy("map_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    maps = [r["map_name"] for r in sizes.select("map_name").collect()]
-    if not maps:
+    assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
+    centres = {}
+    for row in sizes.collect():
+        own = assembler.transform(points.where(F.col("map_name") == row["map_name"]))
+        model = KMeans(k=k, seed=seed, maxIter=20, weightCol="w").fit(own)
+        centres[row["map_name"]] = list(dict.fromkeys((float(x), float(y)) for x, y in model.clusterCenters()))
+    if not centres:
         return spark.createDataFrame([], "map_name string, cluster int, center_x double, "
                                          "center_y double, deaths bigint")
-    assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
-    seeds = []
-    for name in maps:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="w").fit(
-            assembler.transform(points.where(F.col("map_name") == name)))
-        seeds += [(name, i, float(c[0]), float(c[1]))
-                  for i, c in enumerate(model.clusterCenters())]
-    centres = spark.createDataFrame(seeds, "map_name string, cluster int, cx double, cy double")
-    points = points.join(sizes.select("map_name"), "map_name", "left_semi")
-    assigned = _assign(points, centres).persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(max_iter):
-        centres = _means(assigned).select("map_name", "cluster", "cx", "cy")
-        arrays = F.broadcast(_centre_arrays(centres))
-        moved = (assigned.withColumnRenamed("cluster", "_was").join(arrays, "map_name")
-                 .select("map_name", "x", "y", "w", "_was", _nearest().alias("cluster"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        changed = moved.where(F.col("cluster") != F.col("_was")).limit(1).count()
-        assigned.unpersist()
-        assigned = moved.drop("_was")
-        if changed == 0:
-            break
-    result = _means(assigned).checkpoint(eager=True)
-    assigned.unpersist()
-    return (result.select("map_name", F.col("cluster").cast("int").alias("cluster"),
-                          F.col("cx").alias("center_x"), F.col("cy").alias("center_y"),
-                          F.col("deaths").cast("bigint").alias("deaths"))
-            .orderBy("map_name", "cluster"))
+        found = (_measured(points, centres).groupBy("map_name", "cluster")
+                 .agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
+                      (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"), F.sum("w").alias("deaths"),
+                      F.max(F.struct("d2", "x", "y")).alias("farthest")).collect())
+        moved = {}
+        for name in centres:
+            own = [r for r in found if r["map_name"] == name]
+            moved[name] = [(r["cx"], r["cy"]) for r in sorted(own, key=lambda r: r["cluster"])]
+            if len(own) < k:
+                far = max(r["farthest"] for r in own)
+                moved[name].append((far["x"], far["y"]))
+        rows = [(r["map_name"], r["cluster"], *centres[r["map_name"]][r["cluster"]], r["deaths"]) for r in found]
+        if (len(rows) == k * len(centres)
+                and all(math.hypot(r["cx"] - x, r["cy"] - y) < still
+                        for r, (_, _, x, y, _) in zip(found, rows, strict=True))):
+            return spark.createDataFrame(rows, "map_name string, cluster int, center_x double, "
+                                               "center_y double, deaths bigint").orderBy("map_name", "cluster")
+        centres = moved
+    raise RuntimeError(f"landing-fight centres still move after {max_iter} rounds")

@@ -10,10 +10,12 @@ a job survive lost executors without recomputing from the start.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +33,19 @@ def stationary_edges(edges: DataFrame, key: str):
     checkpoint folder), they are read by every iteration already hash
     partitioned on ``key``; each join then shuffles only the node values to
     meet them. The table and its folder, both made here, are dropped on exit.
-    If the catalog cannot take a table, the edges are checkpointed instead and
-    the joins shuffle them as usual.
+    They are dealt out by ``key`` first, so each bucket is one file. If the
+    catalog refuses the table, the edges are checkpointed instead and the joins
+    shuffle them as usual.
     """
     spark = edges.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/edges-{uuid.uuid4().hex}"
     name = f"killfeed_edges_{uuid.uuid4().hex}"
     buckets = shuffle_partitions(spark)
     try:
-        (edges.write.bucketBy(buckets, key).sortBy(key).mode("errorifexists")
+        (edges.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("errorifexists")
          .option("path", folder).saveAsTable(name))
-    except Exception:
+    except AnalysisException as refused:
+        logging.getLogger(__name__).warning("no bucketed edge table: %s", refused)
         yield edges.checkpoint(eager=True)
         return
     try:
@@ -62,7 +66,11 @@ def _named_kills(deaths: DataFrame) -> DataFrame:
 
 
 def _rotate(new: DataFrame, old: DataFrame | None, iteration: int) -> DataFrame:
-    """Persist the new node values, checkpointing every few iterations; drop the old ones."""
+    """Persist the new node values, checkpointing every few iterations; drop the old ones.
+
+    ``old`` must be the very frame that an earlier call returned: a projection of it has
+    no cache to drop.
+    """
     if iteration % CHECKPOINT_EVERY == 0:
         checkpoint_dir(new.sparkSession)
         new = new.checkpoint(eager=True)
@@ -115,7 +123,7 @@ def _iterate_rank(edges: DataFrame, out_weight: DataFrame, damping: float, tol:
         return spark.createDataFrame([], "player_name string, score double")
 
     ranks = nodes.withColumn("score", F.lit(1.0 / n))
-    ranks = _rotate(ranks, None, 1)
+    ranks = cached = _rotate(ranks, None, 1)
     dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     for it in range(1, max_iter + 1):
         # Each node's own row (flag, previous score) and the shares its victims pass
@@ -133,14 +141,16 @@ def _iterate_rank(edges: DataFrame, out_weight: DataFrame, damping: float, tol:
                     F.max("_old").alias("_old"))
                .select("player_name", "dangling", (F.lit(base) + damping * F.col("c")).alias("score"),
                        "_old"))
-        new = _rotate(new, ranks, it + 1)
+        new = cached = _rotate(new, cached, it + 1)
         stats = new.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("d"),
                         F.sum(F.when(F.col("dangling"), F.col("score"))).alias("m")).first()
         ranks = new.drop("_old")
         dangling_mass = stats["m"] or 0.0
         if stats["d"] is not None and stats["d"] < tol:
             break
-    return _release(ranks.select("player_name", "score"), ranks).orderBy(F.desc("score"),
+    else:
+        raise RuntimeError(f"player ranks still change after {max_iter} iterations")
+    return _release(ranks.select("player_name", "score"), cached).orderBy(F.desc("score"),
                                                                          "player_name")
 
 
@@ -167,7 +177,7 @@ def rival_components(deaths: DataFrame, min_links: int = 2, max_iter: int = 100)
 
 def _iterate_components(both: DataFrame, max_iter: int) -> DataFrame:
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _rotate(labels, None, 1)
+    labels = cached = _rotate(labels, None, 1)
     for it in range(1, max_iter + 1):
         # Smallest label among a node and its neighbours, in one aggregation.
         offered = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
@@ -179,13 +189,15 @@ def _iterate_components(both: DataFrame, max_iter: int) -> DataFrame:
                                         F.col("label").alias("ll")), "label", "left")
                   .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"),
                           "_old"))
-        jumped = _rotate(jumped, labels, it + 1)
+        jumped = cached = _rotate(jumped, cached, it + 1)
         changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped.drop("_old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"rival groups still change after {max_iter} iterations")
     result = labels.select(F.col("node").alias("player_name"), F.col("label").alias("component"))
-    return _release(result, labels).orderBy("component", "player_name")
+    return _release(result, cached).orderBy("component", "player_name")
 
 
 # --- the same results stated in DuckDB SQL, for the tests ---

@@ -171,7 +171,8 @@ def suspect_profiles(suspects: DataFrame, deaths: DataFrame, players: DataFrame)
            .agg(F.countDistinct("match_id").alias("matches"),
                 F.countDistinct(F.when(F.col("team_placement") == 1, F.col("match_id")))
                 .alias("wins")))
-    kills = (deaths.select(F.col("killer_name").alias("player_name"))
+    kills = (deaths.where(F.col("killer_name") != UNKNOWN_PLAYER)
+             .select(F.col("killer_name").alias("player_name"))
              .join(names, "player_name", "left_semi")
              .groupBy("player_name").agg(F.count(F.lit(1)).alias("total_kills")))
     out = flagged.join(own, "player_name", "left").join(kills, "player_name", "left")

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from killfeed.operators.weapons import _firearm_kills
-from killfeed.session import checkpoint_dir
 
 # Probabilities of the kill-distance quantiles.
 QUANTILES = (0.5, 0.9, 0.99)
@@ -29,52 +25,19 @@ def kill_distance_quantiles(deaths: DataFrame, accuracy: int = 10000) -> DataFra
             .orderBy("weapon"))
 
 
-SUMMARY_SCHEMA = "killer_name string, n bigint, rows bigint"
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with at most ``counters`` names.
-
-    Each kept count underestimates the true count in the partition by at most
-    ``rows / (counters + 1)``. The partition's row total travels on a row with
-    a null name.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            names = batch["killer_name"].dropna()
-            rows += len(names)
-            summary = summary.add(names.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"killer_name": summary.index.astype(object),
-                            "n": summary.values.astype("int64"), "rows": 0})
-        total = pd.DataFrame({"killer_name": [None], "n": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
-
-
-def heavy_killers(deaths: DataFrame, share: float = 0.001, error: float = 0.00005
-                  ) -> DataFrame:
+def heavy_killers(deaths: DataFrame, share: float = 0.001, error: float = 0.00005,
+                  counters: int = 65536) -> DataFrame:
     """Every killer name with at least ``share`` of all kills, in one pass with bounded memory.
 
-    Each task reduces its rows to a Misra-Gries summary of ``1 / error``
-    counters; the summaries are merged by summing per name. Estimates
-    undercount by at most ``error`` times the number of kills ``K``, so
-    reporting names whose estimate reaches ``(share - error) K`` finds every
-    name at ``share`` and none below ``share - 2 error``.
+    ``approx_top_k`` keeps a frequent-items sketch of ``counters`` names per task and merges them.
+    Its counts are off by a few ``1 / counters`` of the kills ``K`` at most, well within ``error``, so
+    reporting names whose estimate reaches ``(share - error) K`` finds every name at
+    ``share`` and none below ``share - 2 error``.
     """
-    counters = int(1 / error)
-    names = deaths.select("killer_name")
-    summary = (names.mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-               .groupBy("killer_name").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")))
-    checkpoint_dir(deaths.sparkSession)
-    summary = summary.checkpoint(eager=True)
-    total = summary.where(F.col("killer_name").isNull()).agg(F.sum("rows")).first()[0] or 0
-    threshold = (share - error) * total
-    return (summary.where(F.col("killer_name").isNotNull() & (F.col("n") >= F.lit(threshold))
-                          & (F.col("n") > 0))
-            .select("killer_name", F.col("n").cast("bigint").alias("kills_estimate"))
+    most = int(1 / (share - 2 * error)) + 1  # no more names than this can reach the lower bound
+    found = deaths.where(F.col("killer_name").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(killer_name, {most}, {counters})").alias("top"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= (share - error) * F.col("total"))
+            .select(F.col("t.item").alias("killer_name"), F.col("t.count").cast("bigint").alias("kills_estimate"))
             .orderBy(F.desc("kills_estimate"), "killer_name"))

@@ -20,13 +20,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 from killfeed.schemas import DEATHS, PLAYERS
 
 # A plain decimal number: optional sign, digits with an optional fraction, and
 # an optional exponent. Words such as NaN or Infinity do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# Plain fields that need no closer look, by type: short whole numbers, short decimals, any text.
+PLAIN_FIELDS = {IntegerType: r"(?:[+-]?[0-9]{1,9}(?:\.0*)?)?", DoubleType: r"(?:[+-]?[0-9]{1,30}(?:\.[0-9]*)?)?",
+                StringType: r"[^,]*"}
 
 LINE_KINDS = {"players": PLAYERS, "deaths": DEATHS}
 
@@ -80,12 +84,26 @@ def _first_bad_field(fields: Column, schema: StructType) -> Column:
     return F.array_position(F.transform(fields, check), False)
 
 
+def _plain_line(schema: StructType) -> str:
+    """Pattern of a whole line whose fields are all blank or plainly written."""
+    return r"\A(?s:" + ",".join(PLAIN_FIELDS[type(f.dataType)] for f in schema.fields) + r")\z"
+
+
+def _plain_value(raw: Column, dtype) -> Column:
+    """Typed value of a field already known to be valid or blank."""
+    if isinstance(dtype, IntegerType):
+        return raw.try_cast("double").cast("int")
+    return raw.try_cast("double") if isinstance(dtype, DoubleType) else F.nullif(raw, F.lit(""))
+
+
 def classify_lines(lines: DataFrame, kind: str, keep: tuple[str, ...] = ("file_name", "line_no"),
                    line_col: str = "line") -> DataFrame:
     """Parse every line; adds ``text``, ``status``, ``reason`` and the typed columns.
 
     ``status`` is one of good, bad, header or empty; ``reason`` says why a bad
-    line is bad. Columns named in ``keep`` are carried through.
+    line is bad. A bad line keeps its valid fields; the others are null. One pattern
+    settles most lines, and only the rest have their fields looked at one by
+    one. Columns named in ``keep`` are carried through.
     """
     schema: StructType = LINE_KINDS[kind]
     names = [f.name for f in schema.fields]
@@ -98,6 +116,7 @@ def classify_lines(lines: DataFrame, kind: str, keep: tuple[str, ...] = ("file_n
     bad_at = _first_bad_field(F.col("_fields"), schema)
     status = (F.when(is_empty, F.lit(STATUS_EMPTY))
               .when(is_header, F.lit(STATUS_HEADER))
+              .when(F.col("text").rlike(_plain_line(schema)), F.lit(STATUS_GOOD))
               .when(count != len(names), F.lit(STATUS_BAD))
               .when(bad_at > 0, F.lit(STATUS_BAD))
               .otherwise(F.lit(STATUS_GOOD)))
@@ -108,9 +127,11 @@ def classify_lines(lines: DataFrame, kind: str, keep: tuple[str, ...] = ("file_n
               .otherwise(F.concat(F.lit("not a number: "),
                                   F.try_element_at(names_array, bad_at.cast("int")))))
     staged = staged.select(*keep, "text", "_fields", status.alias("status"))
-    parsed = F.col("status").isin(STATUS_GOOD, STATUS_BAD) & (count == len(names))
-    typed = [F.when(parsed, _field_value(F.element_at(F.col("_fields"), i + 1), f.dataType))
-             .alias(f.name) for i, f in enumerate(schema.fields)]
+    typed = []
+    for i, f in enumerate(schema.fields):
+        raw = F.try_element_at(F.col("_fields"), F.lit(i + 1))
+        typed.append(F.when(F.col("status") == STATUS_GOOD, _plain_value(raw, f.dataType))
+                     .when(F.col("status") == STATUS_BAD, _field_value(raw, f.dataType)).alias(f.name))
     return staged.select(*keep, "text", "status", reason.alias("reason"), *typed)
 
 

@@ -2,8 +2,8 @@
 
 The comma-text readers accept a file, a folder or a glob on any Hadoop file
 system, drop header lines wherever they appear (not only at the top of a
-file), and apply the landing-line rules of :mod:`killfeed.sources.landing`;
-lines that do not parse are left out.
+file), and apply the landing-line rules of :mod:`killfeed.sources.landing`. No other line
+is left out: a field that does not parse, or that a short line lacks, is null.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from killfeed.sources.landing import classify_lines, good_rows
+from killfeed.sources.landing import LINE_KINDS, STATUS_BAD, STATUS_GOOD, classify_lines
 from killfeed.sources.results import new_run_id
 
 # Field separator and null marker of Hive-style text tables.
@@ -22,7 +22,8 @@ HIVE_NULL = "\\N"
 def _read_comma_text(spark: SparkSession, path: str, kind: str) -> DataFrame:
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     classified = classify_lines(lines, kind, keep=())
-    return good_rows(classified, kind, keep=())
+    return (classified.where(F.col("status").isin(STATUS_GOOD, STATUS_BAD))
+            .select(*LINE_KINDS[kind].fieldNames()))
 
 
 def read_players(spark: SparkSession, path: str) -> DataFrame:
@@ -36,11 +37,13 @@ def read_deaths(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_placements(spark: SparkSession, path: str) -> DataFrame:
-    """The name-and-placement extract from Ctrl-A text, ``\\N`` read as null."""
+    """The name-and-placement extract from Ctrl-A text, ``\\N`` read as null.
+
+    A line without a second field has no placement; further fields are ignored.
+    """
     fields = F.split(F.col("value"), HIVE_SEPARATOR, -1)
-    raw_name, raw_place = fields[0], fields[1]
+    raw_name, raw_place = fields[0], F.try_element_at(fields, F.lit(2))
     return (spark.read.text(path)
-            .where(F.size(fields) == 2)
             .select(F.when(raw_name != HIVE_NULL, raw_name).alias("player_name"),
                     F.when(raw_place != HIVE_NULL, raw_place.try_cast("int"))
                     .alias("team_placement")))

@@ -24,6 +24,14 @@ DEATH_HEADER = ("killed_by,killer_name,killer_placement,killer_position_x,killer
                 "victim_position_y")
 
 
+def test_two_trailing_carriage_returns_make_a_line_bad(spark):
+    good = "M416,k,1,1.0,1.0,ERANGEL,m1,5,v,2,3.0,4.0"
+    lines = spark.createDataFrame([("f", 1, good + "\r"), ("f", 2, good + "\r\r"), ("f", 3, good + "\n")],
+                                  "file_name string, line_no int, line string")
+    assert {r["line_no"]: r["status"] for r in classify_lines(lines, "deaths").collect()} == {
+        1: "good", 2: "bad", 3: "bad"}
+
+
 def test_read_deaths_from_mixed_shards(spark):
     # Made-up landing text: a headed shard with a header repeated mid-file, a
     # carriage return, a short row, bad numbers and a quote in a name; and a
@@ -41,9 +49,13 @@ def test_read_deaths_from_mixed_shards(spark):
         "",
     ]) + "\n")
     _write(folder, "part-1.csv", "S1897,gus,2,1e3,0,MIRAMAR,m3,7,hal,1,2.5,-3\n")
-    rows = sorted(tuple(r) for r in read_deaths(spark, folder).collect())
+    rows = sorted((tuple(r) for r in read_deaths(spark, folder).collect()), key=str)
     assert rows == [
+        ("AKM", "eve", 1, None, 1.0, "ERANGEL", "m1", 40, "fay", 2, 3.0, 4.0),
+        ("AKM", "eve", None, 1.0, 1.0, "ERANGEL", "m1", 40, "fay", 2, 3.0, 4.0),
+        ("AKM", "eve", None, 1.0, 1.0, "ERANGEL", "m1", 40, "fay", 2, 3.0, 4.0),
         ("Bluezone", None, None, None, None, "MIRAMAR", "m2", 600, "cy", 3, 1.0, 2.0),
+        ("Kar98k", "dee", 1, 5.0, None, None, None, None, None, None, None, None),
         ("M416", '"ann', 1, 10.0, 20.0, "ERANGEL", "m1", 30, "bob", 2, 11.0, 21.0),
         ("S1897", "gus", 2, 1000.0, 0.0, "MIRAMAR", "m3", 7, "hal", 1, 2.5, -3.0),
     ]
