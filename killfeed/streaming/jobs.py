@@ -1,7 +1,7 @@
 """Structured Streaming jobs over landing lines and the death log.
 
 Every job writes through ``foreachBatch`` into result tables whose runs carry
-the micro-batch epoch. A micro-batch replayed after a restart finds its epoch
+the query's id and the micro-batch epoch. A micro-batch replayed after a restart finds its epoch
 already committed and writes nothing, so sinks see each batch exactly once;
 the query checkpoint (offsets and aggregation state) lives in the result store
 and a restarted query resumes from it.
@@ -13,6 +13,8 @@ landed and stop, which suits scheduled runs; the ``stream_*`` builders take
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from killfeed.operators.leaderboards import long_range_kills
 from killfeed.plans.landing import _classified_sql, ingest_increment, ingested_rows
 from killfeed.schemas import DEATHS, TABLE_SCHEMAS
 from killfeed.sources.landing import STATUS_GOOD, classify_lines
-from killfeed.sources.results import (ResultStore, _committed_runs, new_run_id, read_result,
+from killfeed.sources.results import (ResultStore, _fs, append_result, new_run_id, read_result,
                                       replace_result)
-from killfeed.sources.tables import read_table, table_path
+from killfeed.sources.tables import table_path
 
 
 def _store(spark: SparkSession, tables_dir: str, store: ResultStore | None) -> ResultStore:
@@ -30,18 +32,17 @@ def _store(spark: SparkSession, tables_dir: str, store: ResultStore | None) -> R
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """A streaming read of a stored table: a folder of Parquet files, or a single file.
 
-    New files landing in a table folder are picked up by later micro-batches.
+    New files landing in a table folder are picked up by later micro-batches, at most
+    ``max_files_per_trigger`` by each.
     """
     path = table_path(tables_dir, name)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
     # A single file: stream it through a glob that matches only that file.
@@ -59,30 +60,39 @@ def _run(stream_writer, checkpoint: str, trigger: str | None):
     return query
 
 
-def _epoch_committed(spark: SparkSession, path: str, epoch: int) -> bool:
-    prefix = f"{epoch:012d}-"
-    return any(rid.startswith(prefix) for _, rid in _committed_runs(spark, path))
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """Id of the streaming query that owns a checkpoint; a new checkpoint has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _epoch_committed(spark: SparkSession, path: str, epoch: int, query: str) -> bool:
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}/run={epoch:012d}-{query}-*/_SUCCESS")
+    return bool(fs.globStatus(pattern))
 
 
-def _epoch_run(path: str, epoch: int) -> str:
-    return f"{path.rstrip('/')}/run={epoch:012d}-{new_run_id()}"
+def _epoch_run(path: str, epoch: int, query: str) -> str:
+    return f"{path.rstrip('/')}/run={epoch:012d}-{query}-{new_run_id()}"
 
 
 # --- continuous ingest -----------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, tables_dir: str, kind: str,
-                  store: ResultStore | None = None, trigger: str | None = "available_now"):
+                  store: ResultStore | None = None, trigger: str | None = "available_now",
+                  max_files_per_trigger: int = 1000):
     """Parse landing lines as they arrive; append typed rows, quarantine bad lines."""
     store = _store(spark, tables_dir, store)
     prefix = f"{kind}_stream"
     line_table = {"deaths": "death_lines", "players": "player_lines"}[kind]
 
+    checkpoint = store.path(f"{prefix}_checkpoint")
+
     def each_batch(lines: DataFrame, epoch: int) -> None:
-        ingest_increment(lines.sparkSession, lines, kind, store, prefix=prefix, epoch=epoch)
+        session = lines.sparkSession
+        ingest_increment(session, lines, kind, store, prefix=prefix, epoch=epoch,
+                         query=query_id(session, checkpoint))
 
-    query = _run(table_stream(spark, tables_dir, line_table).writeStream.foreachBatch(each_batch),
-                 store.path(f"{prefix}_checkpoint"), trigger)
-    return query
+    stream = table_stream(spark, tables_dir, line_table, max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def stream_death_ingest(spark: SparkSession, tables_dir: str,
@@ -90,7 +100,7 @@ def stream_death_ingest(spark: SparkSession, tables_dir: str,
     """Stream the death-log lines into typed rows; returns every row committed so far."""
     store = _store(spark, tables_dir, store)
     stream_ingest(spark, tables_dir, "deaths", store)
-    return ingested_rows(spark, store, "deaths", "deaths_stream").orderBy("file_name", "line_no")
+    return ingested_rows(spark, store, "deaths", "deaths_stream")
 
 
 def stream_player_ingest(spark: SparkSession, tables_dir: str,
@@ -98,7 +108,7 @@ def stream_player_ingest(spark: SparkSession, tables_dir: str,
     """Stream the per-player match lines into typed rows; returns every row committed so far."""
     store = _store(spark, tables_dir, store)
     stream_ingest(spark, tables_dir, "players", store)
-    return ingested_rows(spark, store, "players", "players_stream").orderBy("file_name", "line_no")
+    return ingested_rows(spark, store, "players", "players_stream")
 
 
 # --- running counts ---------------------------------------------------------------
@@ -150,11 +160,12 @@ def stream_suspects(spark: SparkSession, tables_dir: str, store: ResultStore,
     deaths = table_stream(spark, tables_dir, "deaths")
     counts = (long_range_kills(deaths, min_m).groupBy("match_id", "killer_name")
               .agg(F.count(F.lit(1)).alias("long_kills")))
-    table = store.path("suspect_alerts")
+    table, checkpoint = store.path("suspect_alerts"), store.path("suspect_alerts_checkpoint")
 
     def each_batch(df: DataFrame, epoch: int) -> None:
         session = df.sparkSession
-        if _epoch_committed(session, table, epoch):
+        query = query_id(session, checkpoint)
+        if _epoch_committed(session, table, epoch, query):
             return
         hits = df.where(F.col("long_kills") >= min_kills)
         earlier = read_result(session, table, ALERT_SCHEMA)
@@ -166,10 +177,9 @@ def stream_suspects(spark: SparkSession, tables_dir: str, store: ResultStore,
             marked = (hits.join(seen, ["match_id", "killer_name"], "left")
                       .withColumn("first_alert", F.col("_seen").isNull()).drop("_seen"))
         marked.select("match_id", "killer_name", "long_kills", "epoch", "first_alert") \
-            .write.mode("errorifexists").parquet(_epoch_run(table, epoch))
+            .write.mode("errorifexists").parquet(_epoch_run(table, epoch, query))
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(each_batch),
-                store.path("suspect_alerts_checkpoint"), trigger)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)
 
 
 def stream_suspect_alerts(spark: SparkSession, tables_dir: str,
@@ -186,72 +196,76 @@ def stream_suspect_alerts(spark: SparkSession, tables_dir: str,
 
 # --- hourly landing activity --------------------------------------------------------
 
-HOURLY_SCHEMA = ("window_start timestamp, file_name string, lines bigint, good_lines bigint, "
-                 "epoch long")
+HOURLY_SCHEMA = "window_start timestamp, file_name string, lines bigint, good_lines bigint"
+PARTS_SCHEMA = HOURLY_SCHEMA + ", newest timestamp"
 
 
-def stream_landing_activity(spark: SparkSession, tables_dir: str, store: ResultStore,
-                            lateness: str = "1 hour", trigger: str | None = "available_now"):
-    """Per hour of arrival and file: lines and good lines, each hour emitted once complete.
+def _hourly_parts(spark: SparkSession, store: ResultStore) -> DataFrame:
+    """Lines per hour of arrival and file, over all micro-batches of the current query."""
+    query = query_id(spark, store.path("hourly_landing_checkpoint"))
+    parts = read_result(spark, store.path(f"hourly_landing_parts/{query}"), PARTS_SCHEMA)
+    return spark.createDataFrame([], PARTS_SCHEMA) if parts is None else (
+        parts.groupBy("window_start", "file_name")
+        .agg(F.sum("lines").alias("lines"), F.sum("good_lines").alias("good_lines"),
+             F.max("newest").alias("newest")))
 
-    The watermark trails the newest arrival by ``lateness``; in append mode an
-    hour's rows are emitted once the watermark passes its end, and its state is
-    then dropped, so state stays bounded. Lines arriving after their hour was
-    emitted are too late and are not counted.
-    """
-    lines = table_stream(spark, tables_dir, "death_lines")
-    classified = classify_lines(lines, "deaths", keep=("file_name", "received_at"))
-    per_file = (classified.withWatermark("received_at", lateness)
-                .groupBy(F.window("received_at", "1 hour"), "file_name")
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.count_if(F.col("status") == STATUS_GOOD).alias("good_lines")))
+
+def _emit_complete_hours(spark: SparkSession, store: ResultStore, lateness: str) -> None:
+    """Append what complete hours hold beyond what was already emitted for them."""
     table = store.path("hourly_landing_by_file")
+    parts = _hourly_parts(spark, store)
+    newest = parts.agg(F.max("newest")).first()[0]
+    if newest is None:
+        return
+    complete = parts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+                           <= F.lit(newest) - F.expr(f"INTERVAL {lateness}"))
+    emitted = read_result(spark, table, HOURLY_SCHEMA)
+    if emitted is not None:
+        before = emitted.groupBy("window_start", "file_name").agg(F.sum("lines").alias("_lines"),
+                                                                  F.sum("good_lines").alias("_good"))
+        complete = (complete.join(before, ["window_start", "file_name"], "left")
+                    .withColumn("lines", F.col("lines") - F.coalesce("_lines", F.lit(0)))
+                    .withColumn("good_lines", F.col("good_lines") - F.coalesce("_good", F.lit(0))))
+    fresh = complete.where(F.col("lines") > 0).select("window_start", "file_name", "lines", "good_lines")
+    if not fresh.isEmpty():
+        append_result(fresh, table)
 
-    def each_batch(df: DataFrame, epoch: int) -> None:
-        if _epoch_committed(df.sparkSession, table, epoch):
-            return
-        (df.select(F.col("window.start").alias("window_start"), "file_name", "lines",
-                   "good_lines", F.lit(epoch).cast("long").alias("epoch"))
-         .write.mode("errorifexists").parquet(_epoch_run(table, epoch)))
 
-    return _run(per_file.writeStream.outputMode("append").foreachBatch(each_batch),
-                store.path("hourly_landing_checkpoint"), trigger)
+def stream_landing_activity(spark: SparkSession, tables_dir: str, store: ResultStore,
+                            lateness: str = "1 hour", trigger: str | None = "available_now",
+                            max_files_per_trigger: int = 1000):
+    """Per hour of arrival and file: lines and good lines, each hour emitted once complete.
 
+    Every micro-batch stores its own counts, so no line is ever too late. An hour is emitted
+    when the newest arrival is ``lateness`` past its end; lines that still come later are
+    emitted as a further row, and the rows of an hour and file add up to its lines.
+    """
+    checkpoint = store.path("hourly_landing_checkpoint")
 
-def hourly_counts(classified: DataFrame) -> DataFrame:
-    """Lines, good lines and distinct files per hour of arrival, from classified lines."""
-    return (classified.groupBy(F.window("received_at", "1 hour").start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("status") == STATUS_GOOD).alias("good_lines"),
-                 F.countDistinct("file_name").alias("files")))
+    def each_batch(lines: DataFrame, epoch: int) -> None:
+        session = lines.sparkSession
+        query = query_id(session, checkpoint)
+        table = store.path(f"hourly_landing_parts/{query}")
+        if not _epoch_committed(session, table, epoch, query):
+            classified = classify_lines(lines, "deaths", keep=("file_name", "received_at"))
+            (classified.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "file_name")
+             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == STATUS_GOOD).alias("good_lines"),
+                  F.max("received_at").alias("newest"))
+             .write.mode("errorifexists").parquet(_epoch_run(table, epoch, query)))
+        _emit_complete_hours(session, store, lateness)
+
+    stream = table_stream(spark, tables_dir, "death_lines", max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def stream_hourly_landing_activity(spark: SparkSession, tables_dir: str,
                                    store: ResultStore | None = None) -> DataFrame:
-    """Death-log lines, good lines and files landed per hour of arrival.
-
-    Hours the stream has emitted come from its result table; the hours still
-    open when the run stops (the newest ones, which the watermark has not
-    passed) are counted from the lines that arrived after the last emitted hour,
-    so the answer covers every hour that has lines.
-    """
+    """Death-log lines, good lines and files landed per hour of arrival, late ones included."""
     store = _store(spark, tables_dir, store)
     stream_landing_activity(spark, tables_dir, store)
-    emitted = read_result(spark, store.path("hourly_landing_by_file"), HOURLY_SCHEMA)
-    lines = read_table(spark, tables_dir, "death_lines")
-    if emitted is None:
-        closed, tail = None, lines
-    else:
-        closed = (emitted.groupBy("window_start")
-                  .agg(F.sum("lines").cast("bigint").alias("lines"),
-                       F.sum("good_lines").cast("bigint").alias("good_lines"),
-                       F.count(F.lit(1)).alias("files")))
-        last = emitted.agg(F.max("window_start")).first()[0]
-        tail = lines if last is None else lines.where(
-            F.col("received_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    still_open = hourly_counts(classify_lines(tail, "deaths", keep=("file_name", "received_at")))
-    result = still_open if closed is None else closed.unionByName(still_open)
-    return result.orderBy("window_start")
+    return (_hourly_parts(spark, store).groupBy("window_start")
+            .agg(F.sum("lines").alias("lines"), F.sum("good_lines").alias("good_lines"),
+                 F.count(F.lit(1)).alias("files")).orderBy("window_start"))
 
 
 # --- the same results stated in DuckDB SQL, for the tests ---

@@ -87,3 +87,41 @@ def test_hourly_landing_activity_over_stages(spark):
     rows = sorted((r["window_start"].replace(tzinfo=None), r["file_name"], r["lines"])
                   for r in emitted.collect())
     assert rows == [(dt.datetime(2018, 1, 1, 10), "a.csv", 3), (dt.datetime(2018, 1, 1, 10), "b.csv", 1)]
+
+
+def test_late_lines_are_counted(spark):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    folder = os.path.join(tables, "death_lines.parquet")
+    os.makedirs(folder)
+    store = ResultStore(spark, tempfile.mkdtemp(prefix="late-"))
+    good = "M416,k,1,1.0,1.0,ERANGEL,m1,5,v,2,3.0,4.0"
+    t0 = dt.datetime(2018, 1, 1, 10, 15)
+    for n, (name, hours) in enumerate([("a.csv", 0), ("b.csv", 5), ("late.csv", 0)]):
+        _land(spark, [(n, name, 1, good, t0 + dt.timedelta(hours=hours))], LANDING_LINES, folder, n)
+        out = streaming.stream_hourly_landing_activity(spark, tables, store)
+    assert [(r["window_start"].hour, r["lines"], r["files"]) for r in out.collect()] == [(10, 2, 2), (15, 1, 1)]
+    emitted = read_result(spark, store.path("hourly_landing_by_file"), streaming.HOURLY_SCHEMA)
+    assert sorted((r["file_name"], r["lines"]) for r in emitted.collect()) == [("a.csv", 1), ("late.csv", 1)]
+
+
+def test_new_checkpoint_neither_loses_nor_repeats(spark, monkeypatch):
+    """A query that lost its checkpoint reads everything again, over results that are still there."""
+    tables = tempfile.mkdtemp(prefix="tables-")
+    folder, kills = os.path.join(tables, "death_lines.parquet"), os.path.join(tables, "deaths.parquet")
+    os.makedirs(folder)
+    os.makedirs(kills)
+    store = ResultStore(spark, tempfile.mkdtemp(prefix="again-"))
+    good = "M416,k,1,1.0,1.0,ERANGEL,m1,5,v,2,3.0,4.0"
+    t0 = dt.datetime(2018, 1, 1, 10, 15)
+    real = store.path
+    for n in range(3):
+        _land(spark, [(n, f"{n}.csv", k, good if k else "bad", t0) for k in range(3)], LANDING_LINES, folder, n)
+        _land(spark, [_far_kill("ace", f"m{n}")] * 30, DEATHS, kills, n)
+        if n == 1:
+            monkeypatch.setattr(store, "path", lambda t: real(t + "_new" if t.endswith("_checkpoint") else t))
+        rows = streaming.stream_death_ingest(spark, tables, store).collect()
+        assert sorted((r["file_name"], r["line_no"]) for r in rows) == [
+            (f"{f}.csv", k) for f in range(n + 1) for k in (1, 2)]
+        assert streaming.stream_suspect_alerts(spark, tables, store).count() == n + 1
+        hours = streaming.stream_hourly_landing_activity(spark, tables, store).collect()
+        assert [r["lines"] for r in hours] == [3 * n + 3]
