@@ -39,6 +39,39 @@ def match_summary(players: DataFrame, deaths: DataFrame) -> DataFrame:
             .orderBy("match_id"))
 
 
+def match_durations(deaths: DataFrame, landing_s: int = 250, late_s: int = 1200) -> DataFrame:
+    """Per match: first and last death time, and deaths while landing, midway and late."""
+    time = F.col("time")
+    return (deaths.where(F.col("match_id").isNotNull() & time.isNotNull()).groupBy("match_id")
+            .agg(F.min(time).alias("first_death_time"), F.max(time).alias("last_death_time"),
+                 F.count_if(time < landing_s).alias("landing_deaths"),
+                 F.count_if((time >= landing_s) & (time < late_s)).alias("mid_deaths"),
+                 F.count_if(time >= late_s).alias("late_deaths")))
+
+
+def missing_players(players: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Player records that the death log proves but the player table lacks.
+
+    A pair of match and name is missing when the match has player rows, but none of that name.
+    Match details are taken from its player rows where they agree; kills, survival time
+    and placement come from the death log, whose exact repeats count once.
+    """
+    roles = deaths.distinct().select("match_id", F.inline(F.array(
+        F.struct(F.col("killer_name").alias("player_name"), F.col("killer_placement").alias("place"),
+                 F.lit(1).alias("kill"), F.lit(None).cast("int").alias("died")),
+        F.struct(F.col("victim_name").alias("player_name"), F.col("victim_placement").alias("place"),
+                 F.lit(0).alias("kill"), F.col("time").alias("died")))))
+    seen = (roles.where(F.col("player_name") != UNKNOWN_PLAYER).groupBy("match_id", "player_name")
+            .agg(F.sum("kill").alias("player_kills"), F.max("died").cast("double").alias("player_survive_time"),
+                 F.min("place").alias("team_placement")))
+    details = ["date", "game_size", "match_mode", "party_size"]
+    agreed = [F.when(F.min(c) == F.max(c), F.min(c)).alias(c) for c in details]
+    known = players.where(F.col("match_id").isNotNull())
+    return (seen.join(known.select("match_id", "player_name"), ["match_id", "player_name"], "left_anti")
+            .join(known.groupBy("match_id").agg(*agreed), "match_id")
+            .select("match_id", "player_name", *details, "player_kills", "player_survive_time", "team_placement"))
+
+
 def first_blood(deaths: DataFrame) -> DataFrame:
     """The earliest kill of each match; ties give several rows, repeats appear once.
 

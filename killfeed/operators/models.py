@@ -73,6 +73,16 @@ def score_win_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("p_win"))
 
 
+def score_with_both(win: PipelineModel, placement: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``p_win`` and ``predicted`` to every row, whatever features are null."""
+    def bounded(column):
+        return F.least(F.greatest(column, F.lit(0.0)), F.lit(1.0))
+
+    won = win.transform(feature_frame(rows)).withColumn("p_win", bounded(vector_to_array("probability")[1]))
+    placed = placement.transform(feature_frame(won.select(*rows.columns, "p_win")))
+    return placed.select(*rows.columns, "p_win", bounded(F.col("prediction")).alias("predicted"))
+
+
 def placement_target() -> F.Column:
     """Final placement as a percentile: 1.0 for a win, 0.0 for last place."""
     return ((F.col("game_size") - F.col("team_placement"))

@@ -107,6 +107,18 @@ def kill_distance_histogram(deaths: DataFrame, band_m: int = 25,
             .orderBy("weapon", "band_start_m"))
 
 
+def range_bands_by_map(deaths: DataFrame, band_m: int = 25) -> DataFrame:
+    """Firearm kills per map and distance band, with the band's share of the map's kills.
+
+    Rows without a map are left out; a kill at exactly a band's start belongs to it.
+    """
+    kept = _firearm_kills(deaths).where(F.col("map_name").isNotNull())
+    bands = (kept.groupBy("map_name", (F.floor(F.col("distance_m") / band_m) * band_m).cast("int")
+                          .alias("band_start_m")).agg(F.count(F.lit(1)).alias("kills")))
+    total = F.sum("kills").over(Window.partitionBy("map_name"))
+    return bands.withColumn("share", F.col("kills") / total).orderBy("map_name", "band_start_m")
+
+
 def runner_up_weapons(deaths: DataFrame, placement: int = 2, aggregate: bool = True) -> DataFrame:
     """What killed the players whose team finished at ``placement``: kills per cause."""
     kept = deaths.where((F.col("victim_placement") == placement) & F.col("killed_by").isNotNull())

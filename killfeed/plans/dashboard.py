@@ -78,6 +78,11 @@ def kill_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weapons.kill_distance_histogram(_deaths(spark, tables_dir))
 
 
+def weapon_range_bands_by_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firearm kills per 25 m band and map, with each band's share of the map's kills."""
+    return weapons.range_bands_by_map(_deaths(spark, tables_dir))
+
+
 def runner_up_killer_weapons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kills per cause among players whose team finished second."""
     return weapons.runner_up_weapons(_deaths(spark, tables_dir))
@@ -325,6 +330,17 @@ def match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.match_summary(_players(spark, tables_dir), _deaths(spark, tables_dir))
 
 
+def match_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match: time of the first and last death, and deaths in each phase."""
+    return matches.match_durations(_deaths(spark, tables_dir))
+
+
+def recover_missing_players(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Player records lost at the source, rebuilt from the death log and stored apart from the others."""
+    out = matches.missing_players(_players(spark, tables_dir), _deaths(spark, tables_dir))
+    return _store(spark, tables_dir, store).replace(out, "recovered_players")
+
+
 def first_blood_per_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest kill of each match."""
     return matches.first_blood(_deaths(spark, tables_dir))
@@ -394,7 +410,13 @@ WEAPON_RESULTS = ("most_used_weapons", "close_range_weapons", "long_range_weapon
 
 def refresh_dashboard_results(spark: SparkSession, tables_dir: str,
                               store: ResultStore | None = None, parallel: int = 4) -> DataFrame:
-    """Recompute and replace every dashboard result table; one row per table with its size.
+    """Recompute and replace every dashboard result table; one row per table with its size."""
+    return refresh_results(_deaths(spark, tables_dir), _players(spark, tables_dir),
+                           _store(spark, tables_dir, store), parallel)
+
+
+def refresh_results(deaths: DataFrame, players: DataFrame, store: ResultStore, parallel: int = 4) -> DataFrame:
+    """Recompute every dashboard result from these tables and replace it in ``store``.
 
     Each table is replaced by committing a new version, so a failed refresh
     leaves the previous tables readable and a rerun gives the same tables.
@@ -406,8 +428,7 @@ def refresh_dashboard_results(spark: SparkSession, tables_dir: str,
 
     from pyspark import StorageLevel
 
-    store = _store(spark, tables_dir, store)
-    deaths, players = _deaths(spark, tables_dir), _players(spark, tables_dir)
+    spark = deaths.sparkSession
     # The per-cause summary behind the four weapon tables is a few dozen rows; it is
     # materialised once, so the death log is read once for all four.
     summary = weapons.weapon_summary(deaths).persist(StorageLevel.MEMORY_AND_DISK)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from killfeed.operators import anomalies, clustering, graph, models, ratings, sketches
+from killfeed.plans.landing import parse_landed
 from killfeed.sources.results import ResultStore, new_run_id
 from killfeed.sources.tables import read_table
 
@@ -38,12 +41,24 @@ def drop_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.drop_zone_clusters(read_table(spark, tables_dir, "deaths"))
 
 
+def _save_model(model: PipelineModel, store: ResultStore, name: str) -> None:
+    """Save a model in a folder of its own, then name that folder as the current one."""
+    path = store.path(f"models/{name}/{new_run_id()}")
+    model.save(path)
+    store.replace(store.spark.createDataFrame([(path,)], "path string"), f"models/{name}_current")
+
+
+def _saved_model(store: ResultStore, name: str) -> PipelineModel | None:
+    current = store.read(f"models/{name}_current", "path string")
+    return None if current is None else PipelineModel.load(current.first()["path"])
+
+
 def win_probability_model(spark: SparkSession, tables_dir: str,
                           store: ResultStore | None = None) -> DataFrame:
     """Train on matches before 2018, save the model, score later matches with P(win)."""
     train, test = models.split_by_date(read_table(spark, tables_dir, "players"))
     model = models.fit_win_model(train)
-    model.save(_store(spark, tables_dir, store).path(f"models/win_probability/{new_run_id()}"))
+    _save_model(model, _store(spark, tables_dir, store), "win_probability")
     return models.score_win_model(model, test)
 
 
@@ -52,10 +67,28 @@ def placement_percentile_model(spark: SparkSession, tables_dir: str,
     """Train on matches before 2018, save the model, predict later placement percentiles."""
     train, test = models.split_by_date(read_table(spark, tables_dir, "players"))
     model = models.fit_placement_model(train)
-    model.save(_store(spark, tables_dir, store).path(f"models/placement/{new_run_id()}"))
+    _save_model(model, _store(spark, tables_dir, store), "placement")
     return models.score_placement_model(model, test)
 
 
+def score_landed_players(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Score the players of newly landed matches with the two saved models.
+
+    A model is trained first only if none was saved yet.
+    """
+    store = _store(spark, tables_dir, store)
+    found = {}
+    for name, train in (("win_probability", win_probability_model), ("placement", placement_percentile_model)):
+        if _saved_model(store, name) is None:
+            train(spark, tables_dir, store)
+        found[name] = _saved_model(store, name)
+    known = read_table(spark, tables_dir, "players").select("match_id").distinct()
+    landed = parse_landed(read_table(spark, tables_dir, "player_lines"), "players")
+    rows = landed.where(F.col("match_id").isNotNull()).join(known, "match_id", "left_anti")
+    return models.score_with_both(found["win_probability"], found["placement"], rows).select(
+        "file_name", "line_no", "match_id", "team_id", "player_name", "p_win", "predicted")
+
+
 def cheater_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust anomaly score of every player-match's kill statistics."""
     return anomalies.anomaly_scores(read_table(spark, tables_dir, "deaths"),
