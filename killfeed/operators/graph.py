@@ -88,14 +88,15 @@ def _release(result: DataFrame, cached: DataFrame) -> DataFrame:
     return result
 
 
-def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-5,
+def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-4,
               max_iter: int = 200) -> DataFrame:
     """PageRank over the kill graph: each victim passes its score to its killers.
 
     Edge weight w(v, k) counts rows with victim v and killer k. A victim passes
     its score to killers in proportion to w(v, k) / W(v); players who were never
     killed (W = 0) spread their score evenly over all N players. Scores sum to
-    one. Iterates until no score changes by more than ``tol`` relative to itself.
+    one. Iterates until no score changes by more than ``tol`` relative to itself, which leaves it
+    within ``tol * damping / (1 - damping)`` of its final value.
     """
     spark = deaths.sparkSession
     edges = (_named_kills(deaths)

@@ -268,6 +268,65 @@ def stream_hourly_landing_activity(spark: SparkSession, tables_dir: str,
                  F.count(F.lit(1)).alias("files")).orderBy("window_start"))
 
 
+# --- matches that both feeds have delivered -------------------------------------------
+
+ARRIVAL_SCHEMA = "match_id string, at timestamp"
+COMPLETE_SCHEMA = "match_id string, players_at timestamp, deaths_at timestamp, complete_at timestamp"
+
+
+def _arrivals(spark: SparkSession, store: ResultStore, kind: str) -> DataFrame:
+    """First arrival of each match in one feed, over all micro-batches of its current query."""
+    checkpoint = store.path(f"{kind}_arrivals_checkpoint")
+    fs, folder = _fs(spark, f"{checkpoint}/metadata")
+    parts = (read_result(spark, store.path(f"{kind}_arrivals/{query_id(spark, checkpoint)}"), ARRIVAL_SCHEMA)
+             if fs.exists(folder) else None)
+    if parts is None:
+        return spark.createDataFrame([], ARRIVAL_SCHEMA)
+    return parts.groupBy("match_id").agg(F.min("at").alias("at"))
+
+
+def _complete_matches(spark: SparkSession, store: ResultStore) -> DataFrame:
+    players = _arrivals(spark, store, "players").withColumnRenamed("at", "players_at")
+    deaths = _arrivals(spark, store, "deaths").withColumnRenamed("at", "deaths_at")
+    return players.join(deaths, "match_id").withColumn("complete_at", F.greatest("players_at", "deaths_at"))
+
+
+def stream_arrivals(spark: SparkSession, tables_dir: str, kind: str, store: ResultStore,
+                    trigger: str | None = "available_now", max_files_per_trigger: int = 1000):
+    """Follow one feed; after each micro-batch, report the matches that both feeds now carry.
+
+    ``complete_matches`` gets each match once, as soon as it is complete.
+    """
+    checkpoint, reported = store.path(f"{kind}_arrivals_checkpoint"), store.path("complete_matches")
+
+    def each_batch(lines: DataFrame, epoch: int) -> None:
+        session = lines.sparkSession
+        query = query_id(session, checkpoint)
+        table = store.path(f"{kind}_arrivals/{query}")
+        if not _epoch_committed(session, table, epoch, query):
+            good = classify_lines(lines, kind, keep=("received_at",)).where(F.col("status") == STATUS_GOOD)
+            (good.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(F.min("received_at").alias("at"))
+             .write.mode("errorifexists").parquet(_epoch_run(table, epoch, query)))
+        fresh = _complete_matches(session, store)
+        before = read_result(session, reported, COMPLETE_SCHEMA)
+        if before is not None:
+            fresh = fresh.join(before, "match_id", "left_anti")
+        if not fresh.isEmpty():
+            append_result(fresh, reported)
+
+    stream = table_stream(spark, tables_dir, {"players": "player_lines", "deaths": "death_lines"}[kind],
+                          max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, trigger)
+
+
+def stream_complete_matches(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Matches that both the player and the death feed have delivered, with their first arrivals."""
+    store = _store(spark, tables_dir, store)
+    for kind in ("players", "deaths"):
+        stream_arrivals(spark, tables_dir, kind, store)
+    return _complete_matches(spark, store)
+
+
 # --- the same results stated in DuckDB SQL, for the tests ---
 
 STREAM_WEAPON_KILL_COUNTS_SQL = """

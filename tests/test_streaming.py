@@ -125,3 +125,26 @@ def test_new_checkpoint_neither_loses_nor_repeats(spark, monkeypatch):
         assert streaming.stream_suspect_alerts(spark, tables, store).count() == n + 1
         hours = streaming.stream_hourly_landing_activity(spark, tables, store).collect()
         assert [r["lines"] for r in hours] == [3 * n + 3]
+
+
+def test_matches_are_reported_once_both_feeds_carry_them(spark):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    folders = {kind: os.path.join(tables, f"{kind}_lines.parquet") for kind in ("player", "death")}
+    for folder in folders.values():
+        os.makedirs(folder)
+    store = ResultStore(spark, tempfile.mkdtemp(prefix="complete-"))
+    death = "M416,k,1,1.0,1.0,ERANGEL,{},5,v,2,3.0,4.0"
+    player = "2018-01-01,50,{},tpp,2,0,0,1.0,1.0,1.0,1,ann,100.0,7,3"
+    t0 = dt.datetime(2018, 1, 1, 10)
+    feeds = [("death", death, ["m1", "m2"]), ("player", player, ["m2"]), ("death", death, ["m2", "m3"]),
+             ("player", player, ["m1"])]
+    for kind in folders:
+        _land(spark, [(99, "empty.csv", 1, "", t0)], LANDING_LINES, folders[kind], 99)
+    for n, (kind, line, names) in enumerate(feeds):
+        at = t0 + dt.timedelta(hours=n)
+        _land(spark, [(n, f"{n}.csv", k, line.format(m), at) for k, m in enumerate(names)], LANDING_LINES, folders[kind], n)
+        out = streaming.stream_complete_matches(spark, tables, store)
+    hours = sorted((r["match_id"], r["players_at"].hour, r["deaths_at"].hour, r["complete_at"].hour) for r in out.collect())
+    assert hours == [("m1", 13, 10, 13), ("m2", 11, 10, 11)]
+    reported = read_result(spark, store.path("complete_matches"), streaming.COMPLETE_SCHEMA)
+    assert sorted(r["match_id"] for r in reported.collect()) == ["m1", "m2"]
