@@ -284,3 +284,32 @@ def test_skill_rating_for_one_very_long_history(spark):
     for name, value in expected.items():
         assert got[name]["matches"] == counters[name]
         assert abs(got[name]["rating"] - 1000 * value) <= 1e-6 * 1000
+
+
+def test_every_small_map_gets_all_its_centres(spark):
+    """Made-up maps of 8 to 20 points, some of them nearly equal, one below the minimum."""
+    import random
+
+    from killfeed.operators.clustering import drop_zone_clusters
+    from killfeed.schemas import DEATHS
+    rng = random.Random(4)
+    points = {}
+    for m in range(9):
+        spots = [(rng.uniform(1, 8e5), rng.uniform(1, 8e5)) for _ in range(rng.randint(3, 6))]
+        points[f"map{m}"] = [(x + rng.uniform(0, 2), y + rng.uniform(0, 2))
+                             for x, y in rng.choices(spots, k=rng.randint(8, 20))]
+    points["few"] = [(1.0 + k, 1.0) for k in range(7)] * 2
+    rows = [("AKM", "k", 1, 1.0, 1.0, name, "m", 10, "v", 2, x, y) for name, own in points.items() for x, y in own]
+    found = drop_zone_clusters(spark.createDataFrame(rows, DEATHS)).collect()
+    for name, own in points.items():
+        centres = {r["cluster"]: r for r in found if r["map_name"] == name}
+        assert sorted(centres) == ([] if name == "few" else list(range(8)))
+        if not centres:
+            continue
+        members = {c: [] for c in centres}
+        for x, y in own:
+            members[min(centres, key=lambda c: (x - centres[c]["center_x"]) ** 2 + (y - centres[c]["center_y"]) ** 2)].append((x, y))
+        for c, r in centres.items():
+            assert r["deaths"] == len(members[c]) > 0
+            assert abs(sum(x for x, _ in members[c]) / len(members[c]) - r["center_x"]) < 1
+            assert abs(sum(y for _, y in members[c]) / len(members[c]) - r["center_y"]) < 1
