@@ -11,6 +11,7 @@ executor or a failed step never costs the steps before it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,19 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
 
 
+def in_place(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """Apply a step that adds columns, and return the columns of the documents.
+
+    A column of the documents that is named like an added one steps aside meanwhile and keeps its values.
+    """
+    aside = {c: f"{c} of documents" for c in docs.columns if c.lower() in added}
+    return step(docs.withColumnsRenamed(aside)).select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line model, trained on labelled ones, finds more likely bad than good."""
     model = train(docs, read_table(spark, sf_dir, "labels"))
-    return score_documents(docs, model).where("score >= 0.5").select(*docs.columns)
+    return in_place(docs, lambda d: score_documents(d, model).where("score >= 0.5"), "score")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +73,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace private data by surrogates; character counts follow the new texts."""
-    hidden = pseudonymise(docs, surrogate_key(spark))
+    hidden = in_place(docs, lambda d: pseudonymise(d, surrogate_key(spark)), "n_private", "private_kinds")
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
-    return hidden.select(*docs.columns)
+    return hidden
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

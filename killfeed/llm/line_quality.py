@@ -179,6 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 2000) -> Line
 
     At most ``max_documents`` documents are used, those with the smallest hashes of their
     ids; executors turn their whole texts into line features, which alone reach the driver.
+    Without any such document the model favours no text: it scores each 0.5.
     """
     known = (labels.where(~held_out()).where("quality in (0, 1) and doc_id is not null")
              .groupBy("doc_id").agg(F.min("quality").cast("long").alias("quality"))
@@ -186,7 +187,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 2000) -> Line
     rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("quality", "text")
             .mapInArrow(_features, "quality long, features binary, length binary").collect())
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return LineModel(np.zeros(FEATURES), np.zeros((2, 2)), 0.0, 0.0)
     count = [len(r.length) // 8 for r in rows]
     return fit_lines(np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(-1, FEATURES),
                      np.frombuffer(b"".join(r.length for r in rows), np.int64),

@@ -41,3 +41,22 @@ def test_repeated_ids_and_empty_documents(spark, documents):
     kept = corpus_pipeline.keep_distinct(spark, documents(rows), "").collect()
     assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 2]
     assert corpus_pipeline.keep_distinct(spark, documents([]), "").count() == 0
+
+
+def test_odd_tables_pass_every_stage(spark, documents, tmp_path):
+    """Null and repeated rows, columns named like those that stages add, and a table without rows."""
+    folder = str(tmp_path)
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(1, "write to bo.li@mail.example.com"), (2, None), (2, None), (3, ""), (None, "x"), (4, "a b c d e f")]
+    extra = ["7 as score", "8 as N_private", "9 as component_id", "10 as words", "11 as similarity", "12 as piece"]
+    odd = documents(rows).selectExpr("*", *extra)
+    for docs, ids in ((odd, [None, 1, 2, 3, 4]), (odd.where("false"), [])):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, folder).checkpoint()
+            assert docs.columns == odd.columns
+        kept = docs.collect()
+        assert sorted((r.doc_id for r in kept), key=lambda i: i or 0) == ids
+        assert all(tuple(r)[5:] == (7, 8, 9, 10, 11, 12) for r in kept)
+        packed = corpus_pipeline.pack(spark, docs, folder).collect()
+        assert len(packed) == len(ids)

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -50,3 +51,16 @@ def test_held_out_accuracy_and_odd_rows(spark, documents):
     assert held and all((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in held)
     assert all(0 <= r.score <= 1 for r in scored.collect())
     assert line_quality.score_documents(documents([]), model).count() == 0
+
+
+def test_nothing_to_learn_from(spark, documents):
+    """Without labelled documents no text is favoured; labels that all agree still give a model."""
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    docs = documents([(3, "A quiet house."), (4, None), (5, "")])
+    for rows, labels in ((documents([]), none), (docs, none)):
+        model = line_quality.train(rows, labels)
+        assert {r.score for r in line_quality.score_documents(docs, model).collect()} == {0.5}
+    ids = [i for i in range(40) if zlib.crc32(str(i).encode()) % 3 != 1]
+    same = spark.createDataFrame([(i, 1, 0) for i in ids], "doc_id long, quality int, toxic int")
+    model = line_quality.train(documents([(i, f"The house {i} was quiet.") for i in ids] + [(99, "")]), same)
+    assert all(r.score > 0.5 for r in line_quality.score_documents(documents([(1, "The house was old.")]), model).collect())
