@@ -88,6 +88,13 @@ def cause_group(killed_by: str = "killed_by") -> Column:
             .otherwise(F.lit("weapon")))
 
 
+def utc_start(date: str | Column = "date") -> Column:
+    """A match start like ``2017-11-26T20:59:40+0000`` as a timestamp; null for any other text."""
+    text = F.col(date) if isinstance(date, str) else date
+    written = text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+0000\z")
+    return F.when(written, F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp"))
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a bounded TakeOrderedAndProject."""
     return df.orderBy(*order).limit(k)

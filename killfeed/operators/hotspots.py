@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from killfeed.functions.expressions import (FIRST_SHRINK_S, game_phase, grid_cell,
                                             positions_nonzero, positions_present, top_k)
+from killfeed.schemas import UNKNOWN_PLAYER
 
 
 def _victim_cells(kept: DataFrame, size: int = 800) -> DataFrame:
@@ -111,6 +112,51 @@ def hotspots_by_phase(deaths: DataFrame, cell_size: int = 8000) -> DataFrame:
             .orderBy("map_name", "phase", F.desc("n"), "cell_x", "cell_y"))
 
 
+def landing_spots(deaths: DataFrame, before: int = FIRST_SHRINK_S, block: int = 8000) -> DataFrame:
+    """Per 80 m block: players who died there early, early killers there, and killers who won.
+
+    Players count once per match and block. A row's victim and killer are judged
+    separately, each by its own position.
+    """
+    def side(name: str, died: bool, won: F.Column) -> F.Column:
+        x, y = f"{name}_position_x", f"{name}_position_y"
+        counts = F.col(f"{name}_name").isNotNull() & (F.col(f"{name}_name") != UNKNOWN_PLAYER) & positions_nonzero(x, y)
+        return F.when(counts, F.struct(F.lit(died).alias("died"), F.col(f"{name}_name").alias("name"),
+                                       grid_cell(x, block).alias("block_x"), grid_cell(y, block).alias("block_y"),
+                                       won.alias("won")))
+
+    kept = deaths.where((F.col("time") < before) & F.col("map_name").isNotNull() & F.col("match_id").isNotNull())
+    won = F.coalesce(F.col("killer_placement") == 1, F.lit(False))
+    sides = F.array_compact(F.array(side("victim", True, F.lit(False)), side("killer", False, won)))
+    people = (kept.select("map_name", "match_id", F.inline(sides))
+              .groupBy("map_name", "block_x", "block_y", "match_id", "name", "died").agg(F.max("won").alias("won")))
+    return (people.groupBy("map_name", "block_x", "block_y")
+            .agg(F.count_if("died").alias("victims"), F.count_if(~F.col("died")).alias("killers"),
+                 F.count_if("won").alias("winners"))
+            .withColumn("win_rate", F.when(F.col("killers") > 0, F.col("winners") / F.col("killers"))))
+
+
+def heat_tiles(deaths: DataFrame, zooms: int = 4, finest: int = 200, tile: int = 256) -> DataFrame:
+    """Deaths per pixel of every map tile, for zoom levels 1 to ``zooms``.
+
+    A pixel is ``finest`` position units wide at the last zoom level and twice as wide at each
+    level before it, so the coarser levels are summed from the finest pixels, not from the deaths.
+    """
+    kept = deaths.where(F.col("map_name").isNotNull() & positions_nonzero("victim_position_x", "victim_position_y"))
+    pixels = (kept.groupBy("map_name", F.floor(F.col("victim_position_x") / finest).alias("x"),
+                           F.floor(F.col("victim_position_y") / finest).alias("y"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    levels = pixels.withColumn("zoom", F.explode(F.sequence(F.lit(1), F.lit(zooms))))
+    wide = F.pow(F.lit(2), zooms - F.col("zoom"))
+    placed = levels.select("map_name", "zoom", F.floor(F.col("x") / wide).alias("x"),
+                           F.floor(F.col("y") / wide).alias("y"), "n")
+    return (placed.groupBy("map_name", "zoom", F.floor(F.col("x") / tile).cast("int").alias("tile_x"),
+                           F.floor(F.col("y") / tile).cast("int").alias("tile_y"),
+                           F.pmod("x", F.lit(tile)).cast("int").alias("pixel_x"),
+                           F.pmod("y", F.lit(tile)).cast("int").alias("pixel_y"))
+            .agg(F.sum("n").alias("deaths")))
+
+
 # --- display layers ---------------------------------------------------------
 
 # How each heat-map layer turns a cell count n into a display weight and radius:
@@ -255,3 +301,29 @@ FROM deaths
 WHERE killed_by = 'RedZone' AND map_name IS NOT NULL AND victim_position_x IS NOT NULL
   AND victim_position_x <> 0 AND victim_position_y IS NOT NULL AND victim_position_y <> 0
 GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+LANDING_SPOT_OUTCOMES_SQL = """
+WITH e AS (SELECT * FROM deaths WHERE time < 250 AND map_name IS NOT NULL AND match_id IS NOT NULL),
+v AS (SELECT map_name, trunc(victim_position_x / 8000)::INT AS block_x,
+             trunc(victim_position_y / 8000)::INT AS block_y, count(DISTINCT (match_id, victim_name)) AS victims
+      FROM e WHERE victim_name <> '#unknown' AND victim_position_x <> 0 AND victim_position_y <> 0
+      GROUP BY 1, 2, 3),
+k AS (SELECT map_name, trunc(killer_position_x / 8000)::INT AS block_x,
+             trunc(killer_position_y / 8000)::INT AS block_y, count(DISTINCT (match_id, killer_name)) AS killers,
+             count(DISTINCT (match_id, killer_name)) FILTER (killer_placement = 1) AS winners
+      FROM e WHERE killer_name <> '#unknown' AND killer_position_x <> 0 AND killer_position_y <> 0
+      GROUP BY 1, 2, 3)
+SELECT map_name, block_x, block_y, coalesce(victims, 0)::BIGINT AS victims,
+       coalesce(killers, 0)::BIGINT AS killers, coalesce(winners, 0)::BIGINT AS winners,
+       winners::DOUBLE / killers AS win_rate
+FROM v FULL JOIN k USING (map_name, block_x, block_y)"""
+
+HEAT_TILES_SQL = """
+WITH p AS (SELECT map_name, zoom::INT AS zoom, floor(victim_position_x / (3200 / 2 ** zoom))::BIGINT AS x,
+                  floor(victim_position_y / (3200 / 2 ** zoom))::BIGINT AS y
+           FROM deaths, range(1, 5) z(zoom)
+           WHERE map_name IS NOT NULL AND victim_position_x <> 0 AND victim_position_y <> 0)
+SELECT map_name, zoom, floor(x / 256)::INT AS tile_x, floor(y / 256)::INT AS tile_y,
+       (x - 256 * floor(x / 256))::INT AS pixel_x, (y - 256 * floor(y / 256))::INT AS pixel_y,
+       count(*)::BIGINT AS deaths
+FROM p GROUP BY ALL"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from killfeed.functions.expressions import cause_group
+from killfeed.functions.expressions import cause_group, utc_start
 from killfeed.schemas import UNKNOWN_PLAYER
 
 
@@ -72,6 +72,19 @@ def missing_players(players: DataFrame, deaths: DataFrame) -> DataFrame:
             .select("match_id", "player_name", *details, "player_kills", "player_survive_time", "team_placement"))
 
 
+def timed_deaths(players: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Every death with its match's mode, team size and start, and the death's own time.
+
+    A detail is null where the match's player rows disagree on it or have none.
+    """
+    details = (players.where(F.col("match_id").isNotNull()).groupBy("match_id")
+               .agg(_single_value("match_mode").alias("match_mode"), _single_value("party_size").alias("party_size"),
+                    utc_start(_single_value("date")).alias("match_start")))
+    return (deaths.join(details, "match_id", "left")
+            .select(*deaths.columns, "match_mode", "party_size", "match_start",
+                    F.expr("timestampadd(SECOND, time, match_start)").alias("event_time")))
+
+
 def first_blood(deaths: DataFrame) -> DataFrame:
     """The earliest kill of each match; ties give several rows, repeats appear once.
 
@@ -293,3 +306,13 @@ SELECT 'placements', count(*)::BIGINT,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM placements))::BIGINT,
        (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM placements)))::BIGINT
 FROM placements"""
+
+DEATH_EVENTS_SQL = r"""
+WITH m AS (SELECT match_id, CASE WHEN min(match_mode) = max(match_mode) THEN min(match_mode) END AS match_mode,
+                  CASE WHEN min(party_size) = max(party_size) THEN min(party_size) END AS party_size,
+                  CASE WHEN min(date) = max(date) THEN min(date) END AS date
+           FROM players WHERE match_id IS NOT NULL GROUP BY 1),
+s AS (SELECT * EXCLUDE date, CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+0000')
+             THEN try_strptime(left(date, 19), '%Y-%m-%dT%H:%M:%S') END AS match_start FROM m)
+SELECT d.*, match_mode, party_size, match_start, match_start + to_seconds(time) AS event_time
+FROM deaths d LEFT JOIN s ON d.match_id = s.match_id"""

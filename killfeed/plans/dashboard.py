@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from killfeed.operators import hotspots, leaderboards, matches, outcomes, reports, weapons
+from killfeed.operators import hotspots, leaderboards, matches, outcomes, players, reports, weapons
 from killfeed.sources.results import ResultStore
 from killfeed.sources.tables import read_table
 
@@ -341,6 +341,39 @@ def recover_missing_players(spark: SparkSession, tables_dir: str, store: ResultS
     return _store(spark, tables_dir, store).replace(out, "recovered_players")
 
 
+def build_death_events(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Every death with its real time, mode and team size; replaces the table kept by map and day.
+
+    Filters on ``map`` and ``day``, the stored table's folders, spare later jobs the rest.
+    """
+    events = matches.timed_deaths(_players(spark, tables_dir), _deaths(spark, tables_dir))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("match_start") / 86400).cast("int"))
+    stored = events.withColumns({"map": F.col("map_name"), "day": day})
+    return _store(spark, tables_dir, store).replace(stored, "death_events", ("map", "day")).drop("map", "day")
+
+
+def build_heat_tiles(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Deaths per pixel at every zoom level of the site's map; replaces the table, one folder a tile."""
+    tiles = hotspots.heat_tiles(_deaths(spark, tables_dir)).withColumn("map", F.col("map_name"))
+    stored = tiles.withColumn("tile", F.concat_ws("_", "tile_x", "tile_y"))
+    return _store(spark, tables_dir, store).replace(stored, "heat_tiles", ("map", "zoom", "tile")).drop("map", "tile")
+
+
+def landing_spot_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per block: who died early, who killed early, and how many of the killers won."""
+    return hotspots.landing_spots(_deaths(spark, tables_dir))
+
+
+def frequent_teammates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of players with at least two matches in one team, and their wins together."""
+    return players.frequent_teammates(_players(spark, tables_dir))
+
+
+def weekly_player_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many players of each starting week still play in the weeks after it."""
+    return players.weekly_retention(_players(spark, tables_dir))
+
+
 def first_blood_per_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest kill of each match."""
     return matches.first_blood(_deaths(spark, tables_dir))

@@ -21,6 +21,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from killfeed.session import store_root
 
@@ -62,15 +63,21 @@ def append_result(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(run_path)
 
 
-def replace_result(df: DataFrame, path: str) -> DataFrame:
+def replace_result(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Make ``df`` the new contents of the table at ``path``; return them.
 
-    The previous version stays readable until this write has committed.
+    The previous version stays readable until this write has committed. With ``partition_by``,
+    rows are dealt to folders by these columns; a folder's rows are gathered first, so it
+    holds few files, and a crowded folder is written by several tasks.
     """
     spark = df.sparkSession
     version_path = f"{path.rstrip('/')}/version={new_run_id()}"
-    df.write.mode("errorifexists").parquet(version_path)
-    return spark.read.schema(df.schema).parquet(version_path)
+    if partition_by:
+        gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        gathered.write.mode("errorifexists").partitionBy(*partition_by).parquet(version_path)
+    else:
+        df.write.mode("errorifexists").parquet(version_path)
+    return spark.read.schema(df.schema).parquet(version_path).select(*df.columns)
 
 
 def read_result(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -153,8 +160,8 @@ class ResultStore:
     def append(self, df: DataFrame, table: str) -> DataFrame:
         return append_result(df, self.path(table))
 
-    def replace(self, df: DataFrame, table: str) -> DataFrame:
-        return replace_result(df, self.path(table))
+    def replace(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        return replace_result(df, self.path(table), partition_by)
 
     def read(self, table: str, schema=None) -> DataFrame | None:
         return read_result(self.spark, self.path(table), schema)
