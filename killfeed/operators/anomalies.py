@@ -63,5 +63,4 @@ def anomaly_scores(deaths: DataFrame, players: DataFrame, long_m: float = 500,
         z = sign * (F.col(name) - F.lit(float(q[1] or 0.0))) / F.lit(float(spread))
         score = score + F.coalesce(F.greatest(z, F.lit(0.0)), F.lit(0.0))
     return (stats.withColumn("anomaly_score", score)
-            .withColumn("long_range_flag", F.col("long_kills") >= flag_kills)
-            .orderBy(F.desc("anomaly_score"), "match_id", "player_name"))
+            .withColumn("long_range_flag", F.col("long_kills") >= flag_kills))

@@ -151,8 +151,7 @@ def _iterate_rank(edges: DataFrame, out_weight: DataFrame, damping: float, tol:
             break
     else:
         raise RuntimeError(f"player ranks still change after {max_iter} iterations")
-    return _release(ranks.select("player_name", "score"), cached).orderBy(F.desc("score"),
-                                                                         "player_name")
+    return _release(ranks.select("player_name", "score"), cached)
 
 
 def rival_components(deaths: DataFrame, min_links: int = 2, max_iter: int = 100) -> DataFrame:
@@ -198,7 +197,7 @@ def _iterate_components(both: DataFrame, max_iter: int) -> DataFrame:
     else:
         raise RuntimeError(f"rival groups still change after {max_iter} iterations")
     result = labels.select(F.col("node").alias("player_name"), F.col("label").alias("component"))
-    return _release(result, cached).orderBy("component", "player_name")
+    return _release(result, cached)
 
 
 # --- the same results stated in DuckDB SQL, for the tests ---

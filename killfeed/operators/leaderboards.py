@@ -198,8 +198,7 @@ def player_career_stats(players: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("player_assists"), F.lit(0)).cast("bigint").alias("assists"),
                  F.sum("player_dmg").alias("damage"),
                  (F.sum("player_dist_walk") / 1000).alias("walk_km"),
-                 F.avg("team_placement").alias("avg_placement"))
-            .orderBy("player_name"))
+                 F.avg("team_placement").alias("avg_placement")))
 
 
 def kill_count_reconciliation(players: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -215,8 +214,7 @@ def kill_count_reconciliation(players: DataFrame, deaths: DataFrame) -> DataFram
     logged_or_zero = F.coalesce(F.col("logged_kills"), F.lit(0).cast("bigint"))
     return (joined.select("match_id", "player_name", "reported_kills",
                           logged_or_zero.alias("logged_kills"))
-            .where(F.col("reported_kills") != F.col("logged_kills"))
-            .orderBy("match_id", "player_name"))
+            .where(F.col("reported_kills") != F.col("logged_kills")))
 
 
 # --- the same results stated in DuckDB SQL, for the tests ---

@@ -18,12 +18,15 @@ def _single_value(col: str) -> F.Column:
 
 def match_summary(players: DataFrame, deaths: DataFrame) -> DataFrame:
     """One line per match: map, mode, team size, players, teams, deaths, last death, winners."""
+    def distinct(col: str) -> F.Column:
+        # A match has some hundred players, so their names fit one row; counting them there needs one shuffle.
+        return F.size(F.collect_set(col)).cast("bigint")
+
     per_players = (players.where(F.col("match_id").isNotNull())
                    .groupBy("match_id")
                    .agg(_single_value("match_mode").alias("match_mode"),
                         _single_value("party_size").alias("party_size"),
-                        F.countDistinct("player_name").alias("players"),
-                        F.countDistinct("team_id").alias("teams"),
+                        distinct("player_name").alias("players"), distinct("team_id").alias("teams"),
                         F.array_sort(F.collect_set(F.when(F.col("team_placement") == 1,
                                                           F.col("player_name"))))
                         .alias("winners")))
@@ -35,8 +38,7 @@ def match_summary(players: DataFrame, deaths: DataFrame) -> DataFrame:
     joined = per_players.join(per_deaths, "match_id", "left")
     return (joined.select("match_id", "map_name", "match_mode", "party_size", "players", "teams",
                           F.coalesce("deaths", F.lit(0)).cast("bigint").alias("deaths"),
-                          "last_death_time", "winners")
-            .orderBy("match_id"))
+                          "last_death_time", "winners"))
 
 
 def match_durations(deaths: DataFrame, landing_s: int = 250, late_s: int = 1200) -> DataFrame:
@@ -97,8 +99,7 @@ def first_blood(deaths: DataFrame) -> DataFrame:
     first = kills.groupBy("match_id").agg(F.min("time").alias("time"))
     return (kills.join(first, ["match_id", "time"], "left_semi")
             .select("match_id", "time", "killer_name", "victim_name", "killed_by")
-            .distinct()
-            .orderBy("match_id", "killer_name", "victim_name", "killed_by"))
+            .distinct())
 
 
 def friendly_fire(deaths: DataFrame) -> DataFrame:
@@ -112,8 +113,7 @@ def friendly_fire(deaths: DataFrame) -> DataFrame:
     team = ~same_name & (F.col("killer_placement") == F.col("victim_placement"))
     kept = kept.where(same_name | team)
     return (kept.groupBy("match_id")
-            .agg(F.count_if(team).alias("team_kills"), F.count_if(same_name).alias("self_kills"))
-            .orderBy("match_id"))
+            .agg(F.count_if(team).alias("team_kills"), F.count_if(same_name).alias("self_kills")))
 
 
 def movement_by_placement(players: DataFrame) -> DataFrame:

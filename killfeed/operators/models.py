@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -27,24 +27,19 @@ TRAIN_BEFORE = "2018-01-01"
 
 def feature_frame(players: DataFrame) -> DataFrame:
     """Allowed features with nulls filled, plus per-game ratios of them."""
-    filled = players.fillna(0, subset=list(NUMERIC_FEATURES)).fillna("unknown",
-                                                                       subset=["match_mode"])
+    filled = players.fillna(0, subset=list(NUMERIC_FEATURES))
     size = F.greatest(F.col("game_size"), F.lit(1))
     return (filled
+            .withColumn("tpp", F.coalesce((F.col("match_mode") == "tpp").cast("int"), F.lit(0)))
             .withColumn("kills_per_team", F.col("player_kills") / size)
             .withColumn("dmg_per_team", F.col("player_dmg") / size)
             .withColumn("travel", F.col("player_dist_walk") + F.col("player_dist_ride")))
 
 
 def _pipeline(estimator) -> Pipeline:
-    derived = ["kills_per_team", "dmg_per_team", "travel"]
-    return Pipeline(stages=[
-        StringIndexer(inputCol="match_mode", outputCol="mode_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["mode_idx"], outputCols=["mode_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, *derived, "mode_vec"],
-                        outputCol="features"),
-        estimator,
-    ])
+    derived = ["tpp", "kills_per_team", "dmg_per_team", "travel"]
+    return Pipeline(stages=[VectorAssembler(inputCols=[*NUMERIC_FEATURES, *derived], outputCol="features"),
+                            estimator])
 
 
 def split_by_date(players: DataFrame, before: str = TRAIN_BEFORE) -> tuple[DataFrame, DataFrame]:

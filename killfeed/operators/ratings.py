@@ -1,8 +1,9 @@
 """Player skill rating, updated match by match in date order.
 
 A match's performance is its placement percentile (1 for a win, 0 for last
-place) blended with the kills the death log credits (capped at 10). The rating
-is an exponentially weighted average of performances in date order:
+place) blended with the kills the death log credits (more kills always count
+more, but each less than the one before). The rating is an exponentially
+weighted average of performances in date order:
 
     rating_n = (1 - a) * rating_(n-1) + a * perf_n,    rating_0 = prior
 
@@ -27,8 +28,11 @@ from killfeed.session import checkpoint_dir, shuffle_partitions
 
 
 def match_performance(players: DataFrame, deaths: DataFrame, kill_weight: float = 0.25,
-                      kill_cap: int = 10) -> DataFrame:
-    """One row per (player, match): date, placement percentile, kills and performance."""
+                      half_kills: int = 5) -> DataFrame:
+    """One row per (player, match): date, placement percentile, kills and performance.
+
+    ``half_kills`` kills earn half of what kills can add.
+    """
     records = (players.where(F.col("player_name").isNotNull() & F.col("match_id").isNotNull()
                              & F.col("date").isNotNull() & F.col("team_placement").isNotNull()
                              & F.col("game_size").isNotNull())
@@ -45,7 +49,7 @@ def match_performance(players: DataFrame, deaths: DataFrame, kill_weight: float
         .otherwise(F.when(F.col("placement") == 1, 1.0).otherwise(0.0))
     pct = F.least(F.greatest(pct, F.lit(0.0)), F.lit(1.0))
     kills = F.coalesce("logged_kills", "reported_kills", F.lit(0))
-    perf = (1 - kill_weight) * pct + kill_weight * F.least(kills, F.lit(kill_cap)) / kill_cap
+    perf = (1 - kill_weight) * pct + kill_weight * kills / (kills + half_kills)
     return joined.select("player_name", "match_id", "date", pct.alias("placement_pct"),
                          kills.cast("bigint").alias("kills"), perf.alias("perf"))
 
@@ -116,5 +120,4 @@ def skill_ratings(players: DataFrame, deaths: DataFrame, alpha: float = 0.1,
             .agg(F.count(F.lit(1)).alias("matches"),
                  F.max_by("rating", "idx").alias("rating"),
                  F.max("rating").alias("peak_rating"),
-                 F.max("date").alias("last_match_date"))
-            .orderBy(F.desc("rating"), "player_name"))
+                 F.max("date").alias("last_match_date")))

@@ -52,7 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` (a shared file system on a cluster) wins; only when
     neither it nor the context's own checkpoint folder is set does the library
-    fall back to a folder under the warehouse, which is shared as well.
+    fall back to a folder under the warehouse. On a cluster that must be a shared
+    folder too; Spark's default warehouse is a local one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()

@@ -134,10 +134,19 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     writer.jdbc(url, table, properties=properties or {})
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str,
-              properties: dict[str, str] | None = None) -> DataFrame:
-    """Load a result or dimension table over JDBC; later filters push down."""
-    return spark.read.jdbc(url, table, properties=properties or {})
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              split_on: str | None = None, low: int | str | None = None, high: int | str | None = None,
+              parts: int = 16) -> DataFrame:
+    """Load a table over JDBC; later filters push down.
+
+    One task reads it all unless ``split_on`` names a numeric, date or timestamp column: then ``parts``
+    tasks each read a range of it. ``low`` and ``high``, about its smallest and largest value, only
+    set how evenly; rows outside them are read too.
+    """
+    if split_on is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, column=split_on, lowerBound=low, upperBound=high,
+                           numPartitions=parts, properties=properties or {})
 
 
 class ResultStore:

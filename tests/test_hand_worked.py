@@ -47,7 +47,7 @@ def test_player_tables(players, deaths):
     assert career["ann"] == (2, 1, 2, 4, 1, 400.0, 1.6, 1.5)
     assert rows(leaderboards.kill_count_reconciliation(players, deaths)) == []
     more = players.withColumn("player_kills", F.expr("player_kills + if(player_name = 'cy', 1, 0)"))
-    assert rows(leaderboards.kill_count_reconciliation(more, deaths)) == [("m1", "cy", 1, 0), ("m2", "cy", 2, 1)]
+    assert sorted(rows(leaderboards.kill_count_reconciliation(more, deaths))) == [("m1", "cy", 1, 0), ("m2", "cy", 2, 1)]
 
 
 def test_suspects(spark, players, deaths):
