@@ -58,6 +58,7 @@ DETECTORS = [
 PATTERNS = [(kind, hint, re.compile(pattern)) for kind, hint, pattern in DETECTORS]
 DIGIT = re.compile(r"\d")
 TITLE = re.compile(rf"(?<!\w)(?:{TITLES})\.? ")
+WORD = re.compile(r"\w+")
 
 
 def _said(step: int, half_value: int, key: str, half: int) -> int:
@@ -160,11 +161,42 @@ def find_private(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
+def name_surrogates(names: set[str], key: str) -> dict[str, str]:
+    """What replaces each name of a text, and each of its parts where it stands alone.
+
+    A part that is one person's surname and another's given name is taken for the surname.
+    """
+    full = {name: surrogate("name", name, key) for name in sorted(names)}
+    parts = [list(zip(name.split(" "), new.split(" "), strict=True)) for name, new in full.items()]
+    return dict(p for pairs in parts for p in pairs[:-1]) | dict(pairs[-1] for pairs in parts) | full
+
+
+def find_mentions(text: str, begin: int, end: int, known: dict[str, str]) -> Iterator[tuple[int, int, str]]:
+    """Begin, end and kind of the known names between two places of a text, full names first."""
+    words = [m.span() for m in WORD.finditer(text, begin, end)]
+    done = begin
+    for (start, stop), (_, after) in zip(words, words[1:] + words[-1:], strict=True):
+        if start >= done:
+            done = next((e for e in (after, stop) if text[start:e] in known), done)
+            if done > start:
+                yield start, done, "name"
+
+
 def replace_private(text: str, key: str) -> tuple[str, list[str]]:
-    """The text with surrogates, and the kinds of the values replaced, in order."""
+    """The text with surrogates, and the kinds of the values replaced, in order.
+
+    A name found once is replaced wherever the text repeats it, also without a title.
+    """
+    found = find_private(text)
+    known = name_surrogates({text[b:e] for b, e, kind in found if kind == "name"}, key)
+    if known:
+        edges = [0, *(edge for b, e, _ in found for edge in (b, e)), len(text)]
+        found = sorted(found + [mention for b, e in zip(edges[::2], edges[1::2], strict=True)
+                                for mention in find_mentions(text, b, e, known)])
     out, at, kinds = [], 0, []
-    for begin, end, kind in find_private(text):
-        out += [text[at:begin], surrogate(kind, text[begin:end], key)]
+    for begin, end, kind in found:
+        value = text[begin:end]
+        out += [text[at:begin], known[value] if kind == "name" else surrogate(kind, value, key)]
         at = end
         kinds.append(kind)
     return "".join([*out, text[at:]]), kinds
@@ -188,8 +220,8 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     """Replace private values in every whole text by surrogates made with ``key``.
 
     Finds mail addresses, phone, card and social security numbers, network addresses, access
-    keys, passwords and tokens that are named as such, and names after a title. All columns
-    stay, with ``n_private`` and ``private_kinds`` (sorted, joined by commas) added in place of any such
+    keys, passwords and tokens that are named as such, and names after a title, with every other
+    mention of these names in the same text. All columns stay, with ``n_private`` and ``private_kinds`` (sorted, joined by commas) added in place of any such
     columns. Null texts stay null and empty ones empty. Equal values get equal surrogates in all
     rows; mail addresses are compared in lower case.
     """
