@@ -1,7 +1,8 @@
 """License notices in documents, found by ordered signature rules.
 
 Each rule is a regular expression over lower-cased text with a keyword that every match holds;
-a rule runs only on texts where its keyword occurs. Where detections overlap, the rule with the
+a rule runs only on texts where its keyword occurs. Keywords hold no space, as the words of a match can
+stand on several lines. Where detections overlap, the rule with the
 higher priority wins: a detection inside another of equal or higher priority is dropped, so
 "licensed under the Apache License, version 2.0" is one notice, not three.
 """
@@ -60,23 +61,23 @@ LICENSES = [
     ("epl-1.0", "epl-1.0", "eclipse", r"eclipse public licen[sc]e v(?:ersion)? ?1(?:\.0)?"),
     ("epl-2.0", "epl-2.0", "eclipse", r"eclipse public licen[sc]e v(?:ersion)? ?2(?:\.0)?"),
     ("epl", "epl", "eclipse", r"eclipse public licen[sc]e"),
-    ("cddl", "cddl-1.0", "common dev", r"common development and distribution licen[sc]e"),
-    ("cpl", "cpl-1.0", "common pub", r"common public licen[sc]e"),
+    ("cddl", "cddl-1.0", "development", r"common development and distribution licen[sc]e"),
+    ("cpl", "cpl-1.0", "common", r"common public licen[sc]e"),
     ("eupl", "eupl-1.2", "european", r"european union public licen[sc]e"),
     ("artistic", "artistic-2.0", "artistic", r"(?:perl )?artistic licen[sc]e"),
     ("zlib", "zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("bsl-1.0", "bsl-1.0", "boost", r"boost software licen[sc]e"),
     ("busl", "busl-1.1", "business", r"business source licen[sc]e"),
-    ("sspl", "sspl-1.0", "server side", r"server side public licen[sc]e"),
+    ("sspl", "sspl-1.0", "server", r"server side public licen[sc]e"),
     ("elastic", "elastic-2.0", "elastic", r"elastic licen[sc]e"),
-    ("wtfpl", "wtfpl", "want to", r"do what the fuck you want to public licen[sc]e"),
+    ("wtfpl", "wtfpl", "fuck", r"do what the fuck you want to public licen[sc]e"),
     ("unlicense", "unlicense", "unlicense", r"the unlicense"),
     ("python", "psf-2.0", "python", r"python software foundation licen[sc]e"),
     ("postgresql", "postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("openssl", "openssl", "openssl", r"openssl licen[sc]e"),
     ("php", "php-3.01", "php", r"php licen[sc]e"),
-    ("ofl", "ofl-1.1", "open font", r"(?:sil )?open font licen[sc]e"),
-    ("odbl", "odbl-1.0", "open data", r"open database licen[sc]e|open data commons"),
+    ("ofl", "ofl-1.1", "font", r"(?:sil )?open font licen[sc]e"),
+    ("odbl", "odbl-1.0", "data", r"open database licen[sc]e|open data commons"),
     ("ms-pl", "ms-pl", "microsoft", r"microsoft public licen[sc]e"),
     ("cc0", "cc0-1.0", "cc0", r"cc0(?: 1\.0)?"),
     ("cc-by-nc-nd", "cc-by-nc-nd-4.0", "cc", r"cc by nc nd(?: \d\.\d)?"),
@@ -104,20 +105,20 @@ FORMS = [
 
 #: Sentences of license texts themselves: label, keyword, pattern.
 SENTENCES = [
-    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "permission to use", r"permission to use copy modify and or distribute this software"),
+    ("mit", "granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "modify", r"permission to use copy modify and or distribute this software"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
     ("apache-2.0", "apache.org", r"www\.apache\.org licenses license 2\.0"),
-    ("gpl", "free software", r"this program is free software you can redistribute it and or modify"),
+    ("gpl", "redistribute", r"this program is free software you can redistribute it and or modify"),
     ("gpl", "gnu.org", r"www\.gnu\.org licenses"),
     ("mpl-2.0", "mozilla.org", r"mozilla\.org mpl 2\.0"),
     ("cc-by", "creativecommons.org", r"creativecommons\.org licenses by \d\.\d"),
     ("cc-by-sa", "creativecommons.org", r"creativecommons\.org licenses by sa \d\.\d"),
     ("cc-by-nc", "creativecommons.org", r"creativecommons\.org licenses by nc \d\.\d"),
     ("cc0", "creativecommons.org", r"creativecommons\.org publicdomain zero"),
-    ("public-domain", "public domain", r"(?:placed|released|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", r"(?:placed|released|dedicated|is) (?:in|into|to) the public domain"),
     ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
-    ("proprietary", "all rights", r"all rights reserved"),
+    ("proprietary", "reserved", r"all rights reserved"),
     ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
 ]
 

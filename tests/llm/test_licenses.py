@@ -40,5 +40,24 @@ def test_every_rule_holds_its_keyword():
         assert rule.keyword.split()[0].split(b".")[0] in rule.pattern.pattern
 
 
+def spellings(pattern):
+    """Every text that a rule's pattern describes, with one digit and one letter for each class."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        for choice in group[1].split("|") + [""] * bool(group[2]):
+            yield from spellings(pattern[:group.start()] + choice + pattern[group.end():])
+    else:
+        yield from pattern.replace("[sc]", "c").replace("\\d", "4").replace("\\.", ".").replace(" ?", " ").split("|")
+
+
+def test_every_rule_runs_on_wrapped_text(documents):
+    rules = [(label, text) for label, _, _, name in licenses.LICENSES for text in spellings(f"(?:{name})")]
+    rules += [(label, text) for label, _, pattern in licenses.SENTENCES for text in spellings(pattern)]
+    for gap in ("\n", "-", "\n * "):
+        rows = [(k, text.replace(" ", gap).title()) for k, (_, text) in enumerate(rules)]
+        found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(documents(rows)).collect()}
+        assert [(rules[k], found[k]) for k in found if rules[k][0] not in found[k]] == []
+
+
 def test_empty_table(documents):
     assert licenses.scan_licenses(documents([])).count() == 0
