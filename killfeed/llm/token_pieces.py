@@ -30,21 +30,21 @@ def _byte_letters() -> dict[str, int]:
 def encoder(path: str) -> tiktoken.Encoding:
     """Load a byte-level BPE vocabulary file once per process.
 
-    In these vocabularies a token's id is also its merge rank. Special tokens are left out, so
-    their strings in a text are ordinary text.
+    In these vocabularies a token's id is also its merge rank. Added tokens are never merged from bytes;
+    where a text holds the string of one, it becomes that token.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in token): number
-             for token, number in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+             for token, number in content["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def document_ids(text: str | None, path: str, end_id: int) -> np.ndarray:
     """A document's token ids, then ``end_id``."""
-    return np.array([*encoder(path).encode_ordinary(text or ""), end_id], dtype="<u4")
+    return np.array([*encoder(path).encode(text or "", allowed_special="all"), end_id], dtype="<u4")
 
 
 def piece_bounds(length: int, room: int) -> list[tuple[int, int]]:

@@ -11,7 +11,6 @@ from killfeed.llm import sequence_packing, token_pieces
 
 def expected_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_pieces.VOCABULARY))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -24,6 +23,13 @@ def test_ids_equal_the_tokenizer_on_odd_texts():
         assert token_pieces.document_ids(text, path, 2).tolist() == expected_ids(text)
 
 
+def test_added_tokens_in_a_text_keep_their_id():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_pieces.VOCABULARY)
+    for text in ("a<|endoftext|>b", "<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext|"):
+        assert token_pieces.document_ids(text, path, 2).tolist() == expected_ids(text)
+    assert token_pieces.document_ids("a<|endoftext|>b", path, 2).tolist() == [64, 50256, 65, 2]
+
+
 def test_pieces_and_sequences(documents):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choice(["word", "a", "long-winded", "é"]) for _ in range(rng.randrange(1500))))
