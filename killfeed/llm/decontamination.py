@@ -4,7 +4,8 @@
    shingle aligns an item with a window of the item's own length.
 2. Each such window gets a 64-bit SimHash of its words. Fingerprints are cut into blocks, one
    more than the radius, so two fingerprints within the radius agree in a block; an index
-   on the blocks finds every item within the radius.
+   on the blocks finds every item within the radius. Similar texts can still differ in more bits,
+   so the items that a window was aligned with are candidates whatever their fingerprint.
 3. The exact similarity of window and item decides: their shingles as weighted sets, each
    weighing as often as it occurs.
 
@@ -62,20 +63,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 5, similarit
     """Find where documents (``doc_id``, ``text``) repeat benchmark items (``item_id``, ``text``).
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``first_word`` (from 0) and
-    ``n_words`` of the most similar window, and its ``similarity``, at least ``similarity``. Only windows
-    whose fingerprint is within ``radius`` bits of the item's are compared. Words are
-    compared in lower case and split at ASCII white space. Null texts, and items or documents of fewer than
+    ``n_words`` of the most similar window, and its ``similarity``, at least ``similarity``. A window is
+    compared with the items it shares an aligned shingle with, and with those whose fingerprint is within
+    ``radius`` bits. Words are compared in lower case and split at ASCII white space. Null texts, and items or documents of fewer than
     ``length`` words, match nothing; repeated rows are reported once. Null ids
     are reported as null. Other columns are ignored.
     """
     items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words"))
              .where(F.size("item_words") >= length).distinct()
              .withColumn("item_shingles", shingle_hashes("item_words", length))
-             .withColumn("n_words", F.size("item_words")))
-    places = (items.select("n_words", F.posexplode("item_shingles").alias("place", "shingle")).distinct())
+             .withColumn("n_words", F.size("item_words")).withColumn("item", F.xxhash64("item_words")))
+    places = (items.select("item", "n_words", F.posexplode("item_shingles").alias("place", "shingle")).distinct())
     small = places.count() <= BROADCAST_SHINGLES
-    prints = items.select("item_id", "n_words", "item_shingles", simhash("item_words").alias("item_print"))
-    index = prints.withColumn("block", F.explode(_blocks("item_print", radius)))
+    prints = items.select("item_id", "item", "n_words", "item_shingles", simhash("item_words").alias("item_print"))
+    index = prints.withColumn("block", F.explode(F.concat(_blocks("item_print", radius), F.array("item"))))
     if small:
         places, index = F.broadcast(places), F.broadcast(index)
 
@@ -86,16 +87,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 5, similarit
             .join(places, "shingle")
             .select("key", F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"),
                                                         F.col("total") - F.col("n_words"))).alias("first_word"),
-                    "n_words").distinct())
-    spans = hits.groupBy("key").agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans"))
+                    "n_words", "item")
+            .groupBy("key", "first_word", "n_words").agg(F.collect_set("item").alias("aligned")))
+    spans = hits.groupBy("key").agg(F.collect_list(F.struct("first_word", "n_words", "aligned")).alias("spans"))
     windows = (docs.join(spans, "key").select("doc_id", word_hashes(F.col("text")).alias("words"), "spans")
                .select("doc_id", "words", F.explode("spans").alias("span"))
                .select("doc_id", "span.*", F.expr("slice(words, span.first_word + 1, span.n_words)").alias("part"))
                .withColumn("print", simhash("part")).withColumn("shingles", shingle_hashes("part", length)))
-    near = (windows.withColumn("block", F.explode(_blocks("print", radius))).drop("part")
+    near = (windows.withColumn("block", F.explode(F.concat(_blocks("print", radius), "aligned"))).drop("part")
             .join(index, ["n_words", "block"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-            .drop("block", "print", "item_print").distinct())
+            .where((F.col("block") == F.col("item"))
+                   | (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius))
+            .drop("block", "print", "item_print", "item", "aligned").distinct())
     scored = near.withColumn("similarity", weighted_similarity("shingles", "item_shingles"))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("start"), "n_words")).alias("best")
     return (scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(best)

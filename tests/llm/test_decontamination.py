@@ -37,6 +37,30 @@ def test_finds_planted_items_and_leaves_clean_texts(spark, documents):
         assert abs(r.similarity - (a & b).total() / (a | b).total()) < 1e-9
 
 
+def test_finds_every_item_down_to_the_limit(spark, documents):
+    """Made-up items are cut at the ends, changed or spread inside documents, so that similarities lie around the limit."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    items = {k: [rng.choice(words) for _ in range(rng.randint(20, 60))] for k in range(60)}
+    texts, expected, near = {}, {}, 0
+    for i in range(1500):
+        item = rng.choice(list(items))
+        part = items[item][rng.randint(0, 4):len(items[item]) - rng.randint(0, 4)]
+        if i % 3 == 0:
+            at = rng.randrange(len(part))
+            part[at:at + rng.randint(0, 1)] = [rng.choice(words)] * rng.randint(0, 1)
+        texts[i] = [*rng.choices(words, k=rng.randint(0, 40)), *part, *rng.choices(words, k=rng.randint(0, 40))]
+        n, wanted = len(items[item]), shingles(items[item])
+        windows = [shingles(texts[i][at:at + n]) for at in range(max(1, len(texts[i]) - n + 1))]
+        best = max((w & wanted).total() / (w | wanted).total() for w in windows)
+        if best >= 0.75:
+            expected[i, item] = round(best, 9)
+            near += best < 0.9
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = decontamination.find_leaks(documents([(i, " ".join(t)) for i, t in texts.items()]), benchmark).collect()
+    assert near > 300 and {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+
+
 def test_empty_tables(documents, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_leaks(documents([]), none).count() == 0
