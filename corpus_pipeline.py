@@ -54,15 +54,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Of rows that share an id one stays; rows with a null id all stay.
+    Rows that share an id are told apart by their text, so different texts under one id all stay, and one
+    of equal rows does. Rows with a null id all stay.
     """
     checkpoint_dir(spark)
-    groups = jaccard_groups(docs).checkpoint()
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
-    kept = without(docs, groups.where("component_id <> doc_id"))
-    if repeated.isEmpty():
-        return kept
-    return without(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return without(docs, jaccard_groups(docs).where("component_id <> doc_id"))
+    number = "number of row"
+    rows = (docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).sort("doc_id", "text")
+            .withColumn(number, F.monotonically_increasing_id()).checkpoint()
+            .unionByName(docs.where("doc_id is null").withColumn(number, F.lit(None).cast("long"))))
+    copies = jaccard_groups(rows, number).where("component_id <> doc_id").select(F.col("doc_id").alias(number))
+    return rows.join(copies, number, "left_anti").drop(number)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,13 @@ def test_repeated_ids_and_empty_documents(spark, documents):
     assert corpus_pipeline.keep_distinct(spark, documents([]), "").count() == 0
 
 
+def test_one_id_with_different_texts_loses_none(spark, documents):
+    a, b, c = "a b c d e f", "some other words stand in here", "a third text that is like no other"
+    rows = [(3, a), (7, a), (7, b), (9, b), (7, b), (7, c), (None, a)]
+    kept = corpus_pipeline.keep_distinct(spark, documents(rows), "").collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, a), (3, a), (7, c), (7, b)]
+
+
 def test_odd_tables_pass_every_stage(spark, documents, tmp_path):
     """Null and repeated rows, columns named like those that stages add, and a table without rows."""
     folder = str(tmp_path)
