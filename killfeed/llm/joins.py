@@ -9,24 +9,18 @@ from pyspark.sql import functions as F
 
 from killfeed.session import checkpoint_dir
 
-SMALL = 32 << 20
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], members: str, total: int,
-                group_bytes: int, small: int = SMALL, share: int = 1000) -> DataFrame:
+                share: int = 1000) -> DataFrame:
     """Left join of ``groups`` (unique on ``keys``, which are never null) to ``rows``.
 
-    ``groups[members]`` counts a group's rows among the ``total`` rows. If all groups together
-    take at most ``small`` bytes, at ``group_bytes`` each, they are broadcast. Otherwise only groups
-    of at least one ``share``-th of all rows are, of which there can be no more than ``share``, so that
-    no group's rows have to meet in one task; the others are shuffled. The result is the same.
+    ``groups[members]`` counts a group's rows among the ``total`` rows. Groups that hold at least one
+    ``share``-th of all rows are broadcast, of which there can be no more than ``share``, so that no group's
+    rows have to meet in one task; the others are shuffled.
     """
-    if groups.count() * group_bytes <= small:
-        return rows.join(F.broadcast(groups), keys, "left")
     crowded = F.col(members) * share >= total
     large = F.broadcast(groups.where(crowded))
     return (rows.join(large, keys)
-            .unionByName(rows.join(large, keys, "left_anti").join(groups.where(~crowded), keys, "left")))
+            .unionByName(rows.join(large.select(*keys), keys, "left_anti").join(groups.where(~crowded), keys, "left")))
 
 
 def stored(rows: DataFrame) -> DataFrame:

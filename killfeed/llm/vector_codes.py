@@ -173,5 +173,5 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = coded.groupBy("name", "named").agg(F.sum("error").alias("label_error"), F.count("*").alias("members"))
     code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
     digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
-    return (join_groups(coded, totals, ["name", "named"], "members", coded.count(), 100)
+    return (join_groups(coded, totals, ["name", "named"], "members", coded.count())
             .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))

@@ -22,16 +22,16 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     return [(i * 7 % 1009, text) for i, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("small", [1 << 25, 0])
-def test_groups_equal_a_dictionary_of_texts(spark, small):
+@pytest.mark.parametrize("share", [1000, 5])
+def test_groups_equal_a_dictionary_of_texts(spark, share):
     rows = odd_texts()
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], SCHEMA)
     groups = defaultdict(list)
     for i, text in rows:
         groups[text or ""].append(i)
-    expected = {(i, text or "", max(groups[text or ""]), len(groups[text or ""]), i == max(groups[text or ""]))
+    expected = {(i, text, max(groups[text or ""]), len(groups[text or ""]), i == max(groups[text or ""]))
                 for i, text in rows}
-    found = equal_text_groups(docs, first=8, widest=512, small=small).collect()
+    found = equal_text_groups(docs, keep=("text",), first=8, widest=512, share=share).collect()
     assert len(found) == len(rows)
     assert {tuple(r) for r in found} == expected
 
@@ -39,7 +39,7 @@ def test_groups_equal_a_dictionary_of_texts(spark, small):
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "b", 0, ""), (1, "b", 0, ""), (None, "b", 0, ""), (None, "c", 0, ""),
                                   (None, "c", 0, ""), (None, "d", 0, "")], SCHEMA)
-    found = equal_text_groups(docs)
+    found = equal_text_groups(docs, keep=("text",))
     kept = {(r.text, r.doc_id, r.keep_id, r.group_size) for r in found.where("kept").collect()}
     assert kept == {("b", 1, 1, 3), ("c", None, None, 2), ("d", None, None, 1)}
     assert found.where("kept").count() == 3
