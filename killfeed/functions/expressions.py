@@ -95,6 +95,11 @@ def utc_start(date: str | Column = "date") -> Column:
     return F.when(written, F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp"))
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a bounded TakeOrderedAndProject."""
     return df.orderBy(*order).limit(k)

@@ -87,6 +87,24 @@ def timed_deaths(players: DataFrame, deaths: DataFrame) -> DataFrame:
                     F.expr("timestampadd(SECOND, time, match_start)").alias("event_time")))
 
 
+def resent_match_changes(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """How many stored rows of each match sent again have no equal landed row, and the other way round.
+
+    Both tables have the same columns. Equal rows are counted on each side before they meet, so a row
+    stored three times and landed once leaves two without a partner. Only matches on both sides are reported.
+    """
+    columns = stored.columns
+    again = stored.join(landed.select("match_id").distinct(), "match_id", "left_semi").select(*columns)
+    both = (again.withColumn("side", F.lit(0)).unionByName(landed.select(*columns).withColumn("side", F.lit(1)))
+            .where(F.col("match_id").isNotNull()))
+    rows = both.groupBy(*columns).agg(F.count_if(F.col("side") == 0).alias("old"), F.count_if(F.col("side") == 1).alias("new"))
+    return (rows.groupBy("match_id")
+            .agg(F.sum("old").alias("stored_rows"), F.sum("new").alias("landed_rows"),
+                 F.sum(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("removed_rows"),
+                 F.sum(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("added_rows"))
+            .where("stored_rows > 0"))
+
+
 def first_blood(deaths: DataFrame) -> DataFrame:
     """The earliest kill of each match; ties give several rows, repeats appear once.
 

@@ -17,9 +17,9 @@ def _is_job(fn, module) -> bool:
 
 
 def job_catalog() -> dict:
-    """Every job by name, from the dashboard, landing, exploration, site and streaming modules."""
-    from killfeed.plans import dashboard, exploration, landing, site
+    """Every job by name, from the dashboard, landing, exploration, insights, site and streaming modules."""
+    from killfeed.plans import dashboard, exploration, insights, landing, site
     from killfeed.streaming import jobs as streaming
-    return {name: fn for module in (dashboard, landing, exploration, site, streaming)
+    return {name: fn for module in (dashboard, landing, exploration, insights, site, streaming)
             for name, fn in vars(module).items()
             if not name.startswith("_") and _is_job(fn, module)}
