@@ -3,19 +3,23 @@
 A surrogate comes from a keyed permutation of all values of the same format: each digit becomes
 a digit, each letter a letter of the same script, case and sound, and an address octet
 an octet. A permutation never maps two values to one, so distinct people stay distinct, and the
-same value gets the same surrogate in every document, without a shared table. Given names
-change within lists of their gender and script; check digits, issuer digits, titles and
-top-level domains keep their meaning.
+same value gets the same surrogate in every document, without a shared table. Names change word by
+word: listed given names within lists of their gender and script, all other words among words that
+are not listed, so that two names never meet. Check digits, issuer digits, titles, particles such as "von"
+and top-level domains keep their meaning.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import secrets
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -39,7 +43,17 @@ GIVEN = [
     ["Иван", "Пётр", "Сергей", "Алексей", "Дмитрий", "Николай", "Андрей", "Михаил"],
     ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина", "Светлана"],
 ]
+LISTED = {name: names for names in GIVEN for name in names}
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа"
+#: Words inside names that say nothing about the person.
+PARTICLES = "de|del|della|der|den|di|da|do|dos|du|la|le|las|los|van|von|zu|bin|bint|ibn|al|el|y|e"
+
+# A name has capitalised words or initials, with particles between them. Scripts without capitals have no such
+# sign of where a name ends: there it is two words, or up to four characters of Han.
+CAPITALISED = r"\p{Lu}[\p{L}\p{M}]*(?:['’\-]\p{Lu}[\p{L}\p{M}]*)*"
+NAME_PART = rf"(?:\p{{Lu}}\.|{CAPITALISED})"
+FULL_NAME = (rf"{NAME_PART}(?: (?:(?:{PARTICLES}) ){{0,3}}{NAME_PART}){{0,4}}(?<!\.)|(?:(?:{PARTICLES}) ){{1,3}}{CAPITALISED}"
+             r"|\p{Han}{2,4}|(?!\p{Han})\p{Lo}[\p{Lo}\p{M}]*(?: \p{Lo}[\p{Lo}\p{M}]*)?")
 
 #: Kind, a string that every match holds (empty: a digit), and the pattern; the first
 #: group, if there is one, is the private part. Earlier kinds win where matches overlap.
@@ -47,20 +61,36 @@ DETECTORS = [
     ("email", "@", r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}"),
     ("key", "AKIA", r"(?<![A-Za-z0-9])AKIA([0-9A-Z]{16})(?![A-Za-z0-9])"),
     ("secret", "=", r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*=\s*[\"']?([^\s\"',;]{6,})"),
-    ("secret", ":", r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*:\s*[\"']?([^\s\"',;]{6,})"),
+    ("secret", ":", r"(?i:password|passwd|pwd|api[_-]?key)\s*:\s*[\"']?([^\s\"',;]{6,})"),
+    ("secret", ":", r"(?i:token|secret)\s*:\s*[\"']?(?=[^\s\"',;]*\d)([^\s\"',;]{6,})"),
     ("ssn", "", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     ("phone", "", r"(?<![\w.])(?:\+\d{1,3}[ .\-]?)?(\(\d{3}\)[ .\-]?\d{3}[ .\-]?\d{4}|\d{3}[ .\-]\d{3}[ .\-]\d{4})(?!\w)"),
     ("phone", "+", r"(?<!\w)\+\d{1,3}((?:[ .\-]?\d{2,4}){2,5})(?!\w)"),
     ("card", "", r"(?<![\w.])\d(?:[ \-]?\d){12,18}(?!\w)"),
     ("ip", ".", r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"),
-    ("name", "", rf"(?<!\w)(?:{TITLES})\.? ([^\W\d_a-zà-ÿа-я][^\W\d_]+(?: [^\W\d_a-zà-ÿа-я][^\W\d_]+)?)"),
 ]
 PATTERNS = [(kind, hint, re.compile(pattern)) for kind, hint, pattern in DETECTORS]
 DIGIT = re.compile(r"\d")
 TITLE = re.compile(rf"(?<!\w)(?:{TITLES})\.? ")
+TITLED = regex.compile(rf"(?<!\w)(?:{TITLES})\.? ({FULL_NAME})")
+PAIR = re.compile(rf"([A-ZА-Я][^\W\d_]+)(?=[ \-](?:(?:{PARTICLES}) )*[A-ZА-Я])")
+NAME = regex.compile(FULL_NAME)
+PARTICLE = frozenset(PARTICLES.split("|"))
 WORD = re.compile(r"\w+")
 
 
+@lru_cache(maxsize=10_000)
+def alphabet_of(letter: str) -> str:
+    """Symbols that can stand for a digit or letter; for scripts without a list, its neighbours of the same kind."""
+    if letter in CLASS:
+        return CLASS[letter]
+    kind = unicodedata.category(letter)
+    if not kind.startswith("L"):
+        return ""
+    block = ord(letter) & ~127
+    return "".join(c for c in map(chr, range(block, block + 128)) if unicodedata.category(c) == kind and c not in CLASS)
+
+
 def _said(step: int, half_value: int, key: str, half: int) -> int:
     digest = hashlib.blake2b(f"{step}:{half_value}".encode(), key=key.encode()[:64],
                              digest_size=min(64, (half + 7) // 8)).digest()
@@ -107,9 +137,9 @@ def permute_symbols(symbols: Sequence[str], alphabets: Sequence[Sequence[str]],
 
 def reformat(text: str, key: str) -> str:
     """Permute the digits and letters of a text, leaving everything else in place."""
-    places = [k for k, letter in enumerate(text) if letter in CLASS]
+    places = [k for k, letter in enumerate(text) if alphabet_of(letter)]
     out = list(text)
-    new = permute_symbols([text[k] for k in places], [CLASS[text[k]] for k in places], key)
+    new = permute_symbols([text[k] for k in places], [alphabet_of(text[k]) for k in places], key)
     for k, letter in zip(places, new, strict=True):
         out[k] = letter
     return "".join(out)
@@ -121,6 +151,20 @@ def luhn(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def name_word(word: str, key: str) -> str:
+    """The replacement of one word of a name: listed names and other words each change among their own kind."""
+    if word in PARTICLE:
+        return word
+    if len(word) > 1 and word.isupper() and word.capitalize().upper() == word:
+        return name_word(word.capitalize(), key).upper()
+    if word in LISTED:
+        return permute_symbols([word], [LISTED[word]], key)[0]
+    new = reformat(word, key)
+    while new in LISTED:
+        new = reformat(new, key)
+    return new
+
+
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, key: str) -> str:
     """The replacement of one private value."""
@@ -139,66 +183,70 @@ def surrogate(kind: str, value: str, key: str) -> str:
         left = iter(new + check)
         return "".join(next(left) if letter.isdigit() else letter for letter in value)
     if kind == "name":
-        parts = value.split(" ")
-        listed = next((names for names in GIVEN if parts[0] in names), None)
-        if len(parts) > 1 and listed:
-            return " ".join([*permute_symbols(parts[:1], [listed], key), *(reformat(p, key) for p in parts[1:])])
-        return " ".join(reformat(p, key) for p in parts)
+        return WORD.sub(lambda word: name_word(word[0], key), value)
     return reformat(value, key)
 
 
+def find_names(text: str) -> Iterator[tuple[int, int]]:
+    """Begin and end of names after a title, and of those that begin with a listed given name."""
+    if TITLE.search(text):
+        yield from (match.span(1) for match in TITLED.finditer(text))
+    for match in PAIR.finditer(text):
+        begin = match.start()
+        if match[1] in LISTED and not (begin and (text[begin - 1].isalnum() or text[begin - 1] in "_-'’")):
+            yield NAME.match(text, begin).span()
+
+
 def find_private(text: str) -> list[tuple[int, int, str]]:
-    """Begin, end and kind of every private value; earlier detectors win overlaps."""
-    has_digit, has_title = bool(DIGIT.search(text)), bool(TITLE.search(text))
+    """Begin, end and kind of every private value; earlier detectors win overlaps, names come last."""
+    has_digit = bool(DIGIT.search(text))
     found: list[tuple[int, int, str]] = []
-    for kind, hint, pattern in PATTERNS:
-        if (hint and hint not in text) or (has_title if kind == "name" else has_digit or hint) in (False, ""):
-            continue
-        for match in pattern.finditer(text):
-            begin, end = match.span(match.lastindex or 0)
-            if all(end <= b or e <= begin for b, e, _ in found):
-                found.append((begin, end, kind))
-    return sorted(found)
-
 
-def name_surrogates(names: set[str], key: str) -> dict[str, str]:
-    """What replaces each name of a text, and each of its parts where it stands alone.
+    def add(begin: int, end: int, kind: str) -> None:
+        if all(end <= b or e <= begin for b, e, _ in found):
+            found.append((begin, end, kind))
 
-    A part that is one person's surname and another's given name is taken for the surname.
-    """
-    full = {name: surrogate("name", name, key) for name in sorted(names)}
-    parts = [list(zip(name.split(" "), new.split(" "), strict=True)) for name, new in full.items()]
-    return dict(p for pairs in parts for p in pairs[:-1]) | dict(pairs[-1] for pairs in parts) | full
+    for kind, hint, pattern in PATTERNS:
+        if hint in text if hint else has_digit:
+            for match in pattern.finditer(text):
+                add(*match.span(match.lastindex or 0), kind)
+    for begin, end in find_names(text):
+        add(begin, end, "name")
+    return sorted(found)
 
 
-def find_mentions(text: str, begin: int, end: int, known: dict[str, str]) -> Iterator[tuple[int, int, str]]:
-    """Begin, end and kind of the known names between two places of a text, full names first."""
-    words = [m.span() for m in WORD.finditer(text, begin, end)]
+def find_mentions(text: str, begin: int, end: int, names: regex.Pattern, known: set[str]) -> Iterator[tuple[int, int, str]]:
+    """Begin, end and kind of what repeats a name between two places: whole names, else single words of them."""
     done = begin
-    for (start, stop), (_, after) in zip(words, words[1:] + words[-1:], strict=True):
-        if start >= done:
-            done = next((e for e in (after, stop) if text[start:e] in known), done)
-            if done > start:
-                yield start, done, "name"
+    for match in [*names.finditer(text, begin, end), None]:
+        stop = match.start() if match else end
+        yield from ((*word.span(), "name") for word in WORD.finditer(text, done, stop) if word[0] in known)
+        if match:
+            yield *match.span(), "name"
+            done = match.end()
 
 
 def replace_private(text: str, key: str) -> tuple[str, list[str]]:
     """The text with surrogates, and the kinds of the values replaced, in order.
 
-    A name found once is replaced wherever the text repeats it, also without a title.
+    A name found once is replaced wherever the text repeats it or a word of it, also without a title.
     """
     found = find_private(text)
-    known = name_surrogates({text[b:e] for b, e, kind in found if kind == "name"}, key)
-    if known:
+    full = {text[b:e] for b, e, kind in found if kind == "name"}
+    if full:
+        known = {word for name in full for word in WORD.findall(name) if len(word) > 1 and word not in PARTICLE}
+        names = regex.compile(r"(?<!\w)(?:\L<names>)(?!\w)", names=full)
         edges = [0, *(edge for b, e, _ in found for edge in (b, e)), len(text)]
         found = sorted(found + [mention for b, e in zip(edges[::2], edges[1::2], strict=True)
-                                for mention in find_mentions(text, b, e, known)])
+                                for mention in find_mentions(text, b, e, names, known)])
     out, at, kinds = [], 0, []
     for begin, end, kind in found:
         value = text[begin:end]
-        out += [text[at:begin], known[value] if kind == "name" else surrogate(kind, value, key)]
-        at = end
-        kinds.append(kind)
+        new = surrogate(kind, value, key)
+        if new != value:
+            out += [text[at:begin], new]
+            at = end
+            kinds.append(kind)
     return "".join([*out, text[at:]]), kinds
 
 
@@ -220,8 +268,8 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     """Replace private values in every whole text by surrogates made with ``key``.
 
     Finds mail addresses, phone, card and social security numbers, network addresses, access
-    keys, passwords and tokens that are named as such, and names after a title, with every other
-    mention of these names in the same text. All columns stay, with ``n_private`` and ``private_kinds`` (sorted, joined by commas) added in place of any such
+    keys, passwords and tokens that are named as such, names after a title or with a listed given name, and every
+    other mention of these names in the same text. All columns stay, with ``n_private`` and ``private_kinds`` (sorted, joined by commas) added in place of any such
     columns. Null texts stay null and empty ones empty. Equal values get equal surrogates in all
     rows; mail addresses are compared in lower case.
     """
@@ -232,9 +280,14 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     return docs.mapInArrow(_replace(docs.columns.index(text_column), key), schema)
 
 
+@lru_cache
+def _own_key(application: str) -> str:
+    return secrets.token_hex(32)
+
+
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that fixes all surrogates: ``spark.killfeed.surrogateKey``, or one per application."""
-    return spark.conf.get(KEY_CONF, None) or spark.sparkContext.applicationId
+    """The secret that fixes all surrogates: ``spark.killfeed.surrogateKey``, or a random one per application."""
+    return spark.conf.get(KEY_CONF, None) or _own_key(spark.sparkContext.applicationId)
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
