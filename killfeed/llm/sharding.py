@@ -2,13 +2,15 @@
 
 Records are keyed by a hash of their text, so equal texts lie side by side. A sample of keys, drawn
 in proportion to record size, gives quantiles that cut the key space into many ranges of about
-equal bytes. A key that alone overfills ranges is subdivided by document. The exact
-bytes of every range then decide its shard, largest first to the lightest shard.
+equal bytes. A key that alone overfills ranges is subdivided by document, and these parts stay in one shard
+unless the key holds half a shard or more. The exact bytes then decide shards, largest range first to the
+lightest shard.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -42,7 +44,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
     """Deal all documents to ``shards`` shards whose bytes are near equal.
 
     A document's size is its UTF-8 bytes plus one (a null text has no bytes). Equal texts share
-    a shard, unless one text holds so much that it has to be split. Returns ``doc_id``,
+    a shard, unless one text holds half of a shard's bytes or more (by the sample). Returns ``doc_id``,
     ``size``, ``text_crc32`` (0 for null), ``shard`` and ``slot``, the record's place in its shard,
     without gaps from 0. Repeated rows are placed one by one; null ids are allowed; other
     columns are ignored. ``ranges`` sets how finely sizes are balanced; a range of more
@@ -76,12 +78,18 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
                           .otherwise(F.pmod(F.xxhash64("key"), F.lit(crowd))).cast("int")).drop("pieces"))
     cells = (placed.groupBy("range", "cell").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
              .orderBy(F.desc("size"), "range", "cell").collect())
-    lightest, taken, plan = [(0, s) for s in range(shards)], [0] * shards, []
+    # The parts of a range move together, unless its one key is too heavy for that.
+    together = defaultdict(list)
     for cell in cells:
+        heavy = pieces[cell["range"]] - 1 >= ranges / (2 * shards)
+        together[cell["range"], cell["cell"] if heavy else None].append(cell)
+    lightest, taken, plan = [(0, s) for s in range(shards)], [0] * shards, []
+    for size, group in sorted(((sum(c["size"] for c in g), g) for g in together.values()), key=lambda g: -g[0]):
         load, shard = heapq.heappop(lightest)
-        plan.append((cell["range"], cell["cell"], shard, taken[shard]))
-        taken[shard] += cell["rows"]
-        heapq.heappush(lightest, (load + cell["size"], shard))
+        for cell in group:
+            plan.append((cell["range"], cell["cell"], shard, taken[shard]))
+            taken[shard] += cell["rows"]
+        heapq.heappush(lightest, (load + size, shard))
     table = spark.createDataFrame(plan, "range int, cell int, shard int, base long")
     own = Window.partitionBy("range", "cell").orderBy("key", "doc_id", "size")
     return (placed.withColumn("place", F.row_number().over(own) - 1)
