@@ -146,7 +146,7 @@ def rules() -> tuple[Rule, ...]:
                                                   .replace("\\-", "-")))
              for label, spdx, _, _ in LICENSES]
     for priority, confidence, form in FORMS:
-        found += [Rule(priority + ("v(?:" in name or "\\d" in name), confidence, label, keyword.encode(),
+        found += [Rule(priority, confidence, label, keyword.encode(),
                        _pattern(form.replace("{}", f"(?:{name})")))
                   for label, _, keyword, name in LICENSES]
     found += [Rule(50, 0.9, label, keyword.encode(), _pattern(text)) for label, keyword, text in SENTENCES]
@@ -154,12 +154,14 @@ def rules() -> tuple[Rule, ...]:
 
 
 def resolve(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
-    """Drop detections that lie inside another of equal or higher priority, or overlap a stronger one."""
+    """Keep the strongest of overlapping detections.
+
+    A detection goes if a kept one of higher priority overlaps it or a kept one of equal priority contains
+    it. Of equal spans and priorities the first stays.
+    """
     kept: list[tuple[int, int, Rule]] = []
-    for begin, end, rule in sorted(found, key=lambda f: (f[0] - f[1], -f[2].priority)):
-        inside = any(b <= begin and end <= e for b, e, _ in kept)
-        beaten = any(b < end and begin < e and r.priority > rule.priority for b, e, r in kept)
-        if not inside and not beaten:
+    for begin, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1])):
+        if not any(b < end and begin < e and (r.priority > rule.priority or (b <= begin and end <= e)) for b, e, r in kept):
             kept.append((begin, end, rule))
     return sorted(kept, key=lambda f: f[:2])
 

@@ -35,6 +35,23 @@ def test_rules_and_suppression(documents):
     assert len(licenses.rules()) > 200
 
 
+def test_suppression_keeps_exactly_what_nothing_kept_beats():
+    rng = random.Random(4)
+    for _ in range(300):
+        found = []
+        for begin in (rng.randrange(30) for _ in range(rng.randrange(12))):
+            rule = licenses.rules()[0]._replace(priority=rng.choice([10, 20, 60]), label=str(len(found)))
+            found.append((begin, begin + rng.randint(1, 12), rule))
+        kept = licenses.resolve(found)
+
+        def beats(a, b):
+            stronger, first = a[2].priority > b[2].priority, int(a[2].label) < int(b[2].label)
+            inside = a[0] <= b[0] and b[1] <= a[1] and (a[:2] != b[:2] or first)
+            return a is not b and a[0] < b[1] and b[0] < a[1] and (stronger or (a[2].priority == b[2].priority and inside))
+
+        assert [f for f in sorted(found, key=lambda f: f[:2]) if not any(beats(k, f) for k in kept)] == kept
+
+
 def test_every_rule_holds_its_keyword():
     for rule in licenses.rules():
         assert rule.keyword.split()[0].split(b".")[0] in rule.pattern.pattern
