@@ -112,17 +112,18 @@ def best_fit(bundles: list[Bundle], counts: dict[int, int], room: int) -> list[B
             for content, times in sorted(open_by_gap[gap].items()) if times > 0]
 
 
-def plan_sequences(counts: dict[int, int], room: int = 1024, groups: int = 48,
-                   small: int = 4, slack: int = 2) -> list[Bundle]:
+def plan_sequences(counts: dict[int, int], room: int = 1024, groups: int = 96,
+                   small: int = 4, slack: int = 8, fill: float = 0.7) -> list[Bundle]:
     """Pack ``counts[length]`` pieces of each length into few sequences of ``room`` tokens.
 
     Pieces longer than ``room / small`` are large and planned by configuration; full ones need none.
-    Where the actual lengths leave more than ``slack`` tokens of a configuration unused, its
-    pieces go to best fit instead, which closes gaps that rounding would leave.
+    Configurations may leave gaps of up to ``fill`` of all small pieces' tokens, which then fill them. Beyond that, one that the actual
+    lengths leave more than ``slack`` tokens of unused is given up, and its pieces go to best fit.
     """
     done: list[Bundle] = [(counts[room], (room,))] if counts.get(room) else []
     large = {n: c for n, c in counts.items() if room // small < n < room and c}
     rest = Counter({n: c for n, c in counts.items() if n <= room // small and c})
+    fillable = fill * sum(n * c for n, c in rest.items())
     grouped = equal_groups(large, groups)
     if grouped:
         sizes = np.array([size for size, _ in grouped])
@@ -148,7 +149,9 @@ def plan_sequences(counts: dict[int, int], room: int = 1024, groups: int = 48,
                     if members and members[0][1] >= step:
                         members[0][1] -= step
                         content.append(members[0][0])
-                if room - sum(content) <= slack:
+                gap = room - sum(content)
+                if gap <= slack or gap * step <= fillable:
+                    fillable -= gap * step
                     done.append((step, tuple(sorted(content, reverse=True))))
                 else:
                     for length in content:
@@ -196,26 +199,25 @@ def pack_pieces(pieces: DataFrame, room: int = 1024, bucket_rows: int = 200_000)
 
     Pieces fill each sequence without gaps from 0 and never exceed ``room`` tokens. Every row is
     placed, repeated ones too. ``bucket_rows`` is about how many rows one task numbers, so a
-    length that many pieces share is numbered in many tasks.
+    length that many pieces share is numbered in many tasks. The driver receives one count per length.
     """
-    spark = pieces.sparkSession
-    checkpoint_dir(spark)
-    buckets = pieces.count() // bucket_rows + 1
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    found = bucketed.groupBy("length", "bucket").count().orderBy("length", "bucket").collect()
-    counts: Counter = Counter()
-    starts = []
-    for row in found:
-        starts.append((row["length"], row["bucket"], counts[row["length"]]))
-        counts[row["length"]] += row["count"]
-    table = spark.createDataFrame(starts, "length long, bucket long, earlier long")
-    own = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "start", "ids_crc32")
-    numbered = (bucketed.withColumn("own", F.row_number().over(own) - 1)
-                .join(F.broadcast(table), ["length", "bucket"])
-                .select(*pieces.columns, (F.col("earlier") + F.col("own")).alias("number")))
+    checkpoint_dir(pieces.sparkSession)
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    buckets = F.element_at(F.array(*[F.lit(counts.get(n, 0) // bucket_rows + 1) for n in range(1, room + 1)]),
+                           F.col("row.length").cast("int"))
+    own = Window.partitionBy("length", "bucket")
+    ties = [F.col(f"row.{c}") for c in ("doc_id", "piece", "start", "ids_crc32") if c in pieces.columns]
+    bucketed = (pieces.select(F.struct(*pieces.columns).alias("row"))
+                .withColumns({"length": F.col("row.length"),
+                              "bucket": F.pmod(F.xxhash64("row.doc_id", "row.piece"), buckets)}))
+    earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (bucketed.groupBy("length", "bucket").count()
+              .select("length", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier")))
+    numbered = (bucketed.withColumn("own", F.row_number().over(own.orderBy(*ties)) - 1).join(starts, ["length", "bucket"])
+                .select("row.*", (F.col("earlier") + F.col("own")).alias("number")))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
-    return numbered.mapInArrow(_place(plan_sequences(dict(counts), room)), schema)
+    return numbered.mapInArrow(_place(plan_sequences(counts, room)), schema)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

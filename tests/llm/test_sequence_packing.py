@@ -55,6 +55,26 @@ def test_pieces_and_sequences(documents):
     assert sequence_packing.pack_pieces(token_pieces.token_pieces(documents([]))).count() == 0
 
 
+def test_pieces_need_no_other_columns_and_keep_theirs(spark):
+    rows = [(i, 0, 1 + i * 37 % 1024, f"b{i}", None) for i in range(300)] * 2
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, bucket string, own string")
+    placed = sequence_packing.pack_pieces(pieces, bucket_rows=1).collect()
+    assert sorted((r.doc_id, r.length, r.bucket) for r in placed) == sorted((r[0], r[2], r[3]) for r in rows)
+    assert len({(r.sequence_id, r.offset) for r in placed}) == len(rows)
+
+
+def test_most_large_pieces_follow_a_configuration(monkeypatch):
+    rng = random.Random(9)
+    counts = Counter(min(1024, int(rng.lognormvariate(5.9, 0.7)) + 1) for _ in range(20_000))
+    planned = []
+    monkeypatch.setattr(sequence_packing, "best_fit", lambda done, rest, room, fit=sequence_packing.best_fit:
+                        planned.append(done) or fit(done, rest, room))
+    plan = sequence_packing.plan_sequences(dict(counts))
+    large = sum(c for n, c in counts.items() if 256 < n < 1024)
+    assert sum(times * len(content) for times, content in planned[0] if content != (1024,)) > large / 2
+    assert sum(times for times, _ in plan) <= 1.01 * sum(n * c for n, c in counts.items()) / 1024 + 1
+
+
 def test_plans_place_every_piece():
     rng = random.Random(2)
     for _ in range(60):
