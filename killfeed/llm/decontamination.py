@@ -4,8 +4,8 @@
    shingle aligns an item with a window of the item's own length.
 2. Each such window gets a 64-bit SimHash of its words. Fingerprints are cut into blocks, one
    more than the radius, so two fingerprints within the radius agree in a block; an index
-   on the blocks finds every item within the radius. Similar texts can still differ in more bits,
-   so the items that a window was aligned with are candidates whatever their fingerprint.
+   on the blocks finds every item within the radius. A few similar texts differ in more bits;
+   for them, the items that a window was aligned with are candidates too.
 3. The exact similarity of window and item decides: their shingles as weighted sets, each
    weighing as often as it occurs.
 
@@ -17,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from killfeed.session import checkpoint_dir
 from killfeed.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 #: Benchmarks of up to this many shingles are sent to every task; larger ones are shuffled.
 BROADCAST_SHINGLES = 1_000_000
+#: The keys of up to this many documents that share a shingle are sent to every task, which then picks their
+#: texts where they are read; with more, all texts are shuffled.
+BROADCAST_KEYS = 2_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -59,15 +63,16 @@ def weighted_similarity(a: str, b: str) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 5, similarity: float = 0.75,
-               radius: int = 15) -> DataFrame:
+               radius: int = 15, aligned: bool = True) -> DataFrame:
     """Find where documents (``doc_id``, ``text``) repeat benchmark items (``item_id``, ``text``).
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``first_word`` (from 0) and
     ``n_words`` of the most similar window, and its ``similarity``, at least ``similarity``. A window is
-    compared with the items it shares an aligned shingle with, and with those whose fingerprint is within
-    ``radius`` bits. Words are compared in lower case and split at ASCII white space. Null texts, and items or documents of fewer than
-    ``length`` words, match nothing; repeated rows are reported once. Null ids
-    are reported as null. Other columns are ignored.
+    compared with the items whose fingerprint is within ``radius`` bits and, with ``aligned``, with those it
+    shares an aligned shingle with; fingerprints alone miss about one in a hundred of the less similar pairs.
+    Words are compared in lower case and split at ASCII white space. Null texts, and items or documents of
+    fewer than ``length`` words, match nothing; repeated rows are reported once. Null ids are reported as
+    null. Other columns are ignored.
     """
     items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words"))
              .where(F.size("item_words") >= length).distinct()
@@ -76,7 +81,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 5, similarit
     places = (items.select("item", "n_words", F.posexplode("item_shingles").alias("place", "shingle")).distinct())
     small = places.count() <= BROADCAST_SHINGLES
     prints = items.select("item_id", "item", "n_words", "item_shingles", simhash("item_words").alias("item_print"))
-    index = prints.withColumn("block", F.explode(F.concat(_blocks("item_print", radius), F.array("item"))))
+
+    def keys(fingerprint: str, items: Column) -> Column:
+        return F.explode(F.concat(_blocks(fingerprint, radius), items) if aligned else _blocks(fingerprint, radius))
+
+    index = prints.withColumn("block", keys("item_print", F.array("item")))
     if small:
         places, index = F.broadcast(places), F.broadcast(index)
 
@@ -89,12 +98,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 5, similarit
                                                         F.col("total") - F.col("n_words"))).alias("first_word"),
                     "n_words", "item")
             .groupBy("key", "first_word", "n_words").agg(F.collect_set("item").alias("aligned")))
-    spans = hits.groupBy("key").agg(F.collect_list(F.struct("first_word", "n_words", "aligned")).alias("spans"))
+    checkpoint_dir(docs.sparkSession)
+    spans = (hits.groupBy("key").agg(F.collect_list(F.struct("first_word", "n_words", "aligned")).alias("spans"))
+             .checkpoint())
+    if spans.count() <= BROADCAST_KEYS:
+        docs = docs.join(F.broadcast(spans.select("key")), "key", "left_semi")
     windows = (docs.join(spans, "key").select("doc_id", word_hashes(F.col("text")).alias("words"), "spans")
                .select("doc_id", "words", F.explode("spans").alias("span"))
                .select("doc_id", "span.*", F.expr("slice(words, span.first_word + 1, span.n_words)").alias("part"))
                .withColumn("print", simhash("part")).withColumn("shingles", shingle_hashes("part", length)))
-    near = (windows.withColumn("block", F.explode(F.concat(_blocks("print", radius), "aligned"))).drop("part")
+    near = (windows.withColumn("block", keys("print", F.col("aligned"))).drop("part")
             .join(index, ["n_words", "block"])
             .where((F.col("block") == F.col("item"))
                    | (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius))

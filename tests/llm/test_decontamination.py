@@ -57,8 +57,13 @@ def test_finds_every_item_down_to_the_limit(spark, documents):
             expected[i, item] = round(best, 9)
             near += best < 0.9
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
-    found = decontamination.find_leaks(documents([(i, " ".join(t)) for i, t in texts.items()]), benchmark).collect()
+    docs = documents([(i, " ".join(t)) for i, t in texts.items()])
+    found = decontamination.find_leaks(docs, benchmark).collect()
     assert near > 300 and {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+    by_print = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark, aligned=False).collect()}
+    missed = expected.keys() - by_print
+    assert by_print <= expected.keys() and len(missed) <= 0.05 * len(expected)
+    assert sum(expected[pair] < 0.9 for pair in missed) <= 0.1 * near
 
 
 def test_empty_tables(documents, spark):
