@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from killfeed.operators import anomalies, clustering, graph, models, ratings, sketches
+from killfeed.operators import anomalies, clustering, forecast, graph, models, ratings, sketches
 from killfeed.plans.landing import parse_landed
 from killfeed.sources.results import ResultStore, new_run_id
 from killfeed.sources.tables import read_table
@@ -71,6 +71,15 @@ def placement_percentile_model(spark: SparkSession, tables_dir: str,
     return models.score_placement_model(model, test)
 
 
+def midgame_win_forecast(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Who of the players alive after fifteen minutes will win: train on matches before 2018, forecast later ones."""
+    rows = forecast.midgame_rows(read_table(spark, tables_dir, "players"), read_table(spark, tables_dir, "deaths"))
+    train, later = models.split_by_date(rows)
+    model = forecast.fit_forecast(train)
+    _save_model(model, _store(spark, tables_dir, store), "midgame_win")
+    return forecast.forecast(model, later)
+
+
 def score_landed_players(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
     """Score the players of newly landed matches with the two saved models.
 
