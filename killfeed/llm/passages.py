@@ -6,8 +6,8 @@ document with a smaller id is repeated. Overlapping repeated windows merge into
 intervals, whose words go.
 
 A slice of input sends each hash once, for its smallest document: that its other documents
-repeat the window is known already. So a passage that a third of all documents share puts one
-item a slice into its part.
+repeat the window is known already. On large inputs relays combine slices in the same way. So a
+passage that a third of all documents share puts one item a slice, or a relay, into its part.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +34,33 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return texts.rolling_hashes(texts.word_hashes(data, starts, WORD), length), first
 
 
-def _send_windows(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pack each slice's windows by hash; repeats known within the slice go to their document."""
+def _pack(owner: np.ndarray, keys: np.ndarray, known: np.ndarray, owners: np.ndarray,
+          parts: int, relays: int = 1, sender: int = 0) -> pa.RecordBatch:
+    """Pack each window once by hash, for its smallest document.
+
+    That its other documents repeat it is ``known`` from then on; those items go to their document.
+    ``owner`` indexes the ascending ``owners``.
+    """
+    still_open = np.flatnonzero(known == 0)
+    by_owner = still_open[np.argsort(owner[still_open], kind="stable")]
+    order = by_owner[np.argsort(keys[by_owner], kind="stable")]
+    begins = np.ones(len(order), dtype=bool)
+    begins[1:] = keys[order][1:] != keys[order][:-1]
+    least = owner[order][begins][np.cumsum(begins) - 1]
+    sent = order[begins]
+    repeats = np.concatenate([order[owner[order] > least], np.flatnonzero(known)])
+    part = np.concatenate([packed.part_of(keys[sent], parts), parts + owners[owner[repeats]] % parts])
+    items = np.concatenate([sent, repeats])
+    return packed.deal(packed.first_stop(part, relays, sender), owner[items], keys[items],
+                       np.repeat(np.array([0, 1], np.int8), [len(sent), len(repeats)]),
+                       owners, np.zeros(len(owners)), 7 if relays == 1 else 8)
+
+
+def _send_windows(length: int, parts: int,
+                  relays: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack the windows of each slice of input."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = TaskContext.get().partitionId()
         for batch in batches:
             for rows, data, offsets in texts.slices(batch):
                 rolled, first = _windows(data, offsets, length)
@@ -46,33 +71,33 @@ def _send_windows(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]
                 owners = np.unique(ids)
                 text = np.repeat(np.arange(len(count)), count)
                 at = np.arange(len(text)) - (np.cumsum(count) - count)[text] + first[:-1][text]
-                keys, owner = rolled[at] & packed.KEY_BITS, np.searchsorted(owners, ids)[text]
-                part = packed.part_of(rolled[at], parts)
-                by_owner = np.argsort(owner, kind="stable")
-                order = by_owner[np.argsort(rolled[at][by_owner], kind="stable")]
-                begins = np.concatenate([[True], np.diff(rolled[at][order]) != 0])
-                least = owner[order][begins][np.cumsum(begins) - 1]
-                sent, known = order[begins], order[owner[order] > least]
-                yield packed.deal(np.concatenate([part[sent], parts + owners[owner[known]] % parts]),
-                                  np.concatenate([owner[sent], owner[known]]),
-                                  np.concatenate([keys[sent], keys[known]]),
-                                  np.zeros(len(sent) + len(known), np.int8),
-                                  owners, np.zeros(len(owners)))
+                yield _pack(np.searchsorted(owners, ids)[text], rolled[at], np.zeros(len(at), np.int8),
+                            owners, parts, relays, sender)
+    return run
+
+
+def _relay_windows(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Combine the windows of many slices before they go to their parts."""
+    def run(rows: pa.Table) -> pa.Table:
+        owner, _, keys, known = packed.gather(rows, np.int8)
+        owners, index = np.unique(owner, return_inverse=True)
+        return pa.Table.from_batches([_pack(index, keys, known, owners, parts)])
     return run
 
 
-def _find_repeats(parts: int) -> Callable[[pa.Table], pa.Table]:
+def _find_repeats(parts: int, relays: int) -> Callable[[pa.Table], pa.Table]:
     """Of one part's windows, those that a smaller document holds, packed by document."""
     def run(rows: pa.Table) -> pa.Table:
         owner, size, keys, note = packed.gather(rows, np.int8)
-        if len(keys) and rows.column("part")[0].as_py() < parts:
+        part = rows.column("part")[0].as_py()
+        if len(keys) and part < parts:
             order = np.argsort(keys, kind="stable")
             begins = np.concatenate([[True], np.diff(keys[order]) != 0])
             repeated = order[owner[order] > owner[order][begins][np.cumsum(begins) - 1]]
             owner, size, keys, note = owner[repeated], size[repeated], keys[repeated], note[repeated]
         owners, index = np.unique(owner, return_inverse=True)
-        return pa.Table.from_batches([packed.deal(owner % parts, index, keys, note, owners,
-                                                  np.zeros(len(owners)))])
+        return pa.Table.from_batches([packed.deal(packed.first_stop(owner % parts, relays, part), index,
+                                                  keys, note, owners, np.zeros(len(owners)))])
     return run
 
 
@@ -121,7 +146,8 @@ def _cut(length: int, with_text: bool) -> Callable[[pa.Table, pa.Table], pa.Tabl
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                              length: int = 50, with_text: bool = True,
-                             part_bytes: int = 16 << 20) -> DataFrame:
+                             part_bytes: int = 16 << 20,
+                             most_parts: int = packed.MOST_PARTS) -> DataFrame:
     """Remove every word of a ``length``-word window that a document with a smaller id also holds.
 
     Words are runs of bytes other than ASCII white space, compared unchanged. Windows are judged
@@ -132,14 +158,18 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     Null, empty and short texts lose nothing. Rows that repeat an id are judged as parts of one
     document and returned as often as they come. A row with a null id takes no part:
     it loses nothing and removes nothing. Other columns are ignored. Windows are
-    compared by 64-bit hash. ``part_bytes`` is the text that one task of the comparison stands for.
+    compared by 64-bit hash. ``part_bytes`` is the text that one task of the comparison stands for;
+    with more than ``most_parts`` such tasks, windows reach them through relays.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(8, size // part_bytes + 1)
-    removals = (docs.where("doc_id is not null").mapInArrow(_send_windows(length, parts), packed.SCHEMA)
-                .groupBy("part").applyInArrow(_find_repeats(parts), packed.SCHEMA))
+    parts = packed.parts_for(size, part_bytes)
+    relays = packed.relays_for(parts, most_parts)
+    windows = docs.where("doc_id is not null").mapInArrow(_send_windows(length, parts, relays), packed.SCHEMA)
+    removals = (packed.relayed(windows, _relay_windows(parts), relays)
+                .groupBy("part").applyInArrow(_find_repeats(parts, relays), packed.SCHEMA))
+    removals = packed.relayed(removals, packed.relay_to_owners(parts, np.int8), relays)
     home = F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(parts)))
     homed = docs.withColumn("part", home.otherwise(F.pmod("doc_id", F.lit(parts))).cast("long"))
     return homed.groupBy("part").cogroup(removals.groupBy("part")).applyInArrow(

@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,38 +71,58 @@ def _describe(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _send_shingles(length: int, parts: int, often: int) -> Callable:
-    """Pack each slice's distinct sets by shingle.
+def _pack(owner: np.ndarray, keys: np.ndarray, note: np.ndarray, owners: np.ndarray, sizes: np.ndarray,
+          parts: int, often: int, relays: int = 1, sender: int = 0) -> pa.RecordBatch:
+    """Pack distinct items by shingle.
 
-    A shingle that ``often`` sets of one slice hold is frequent everywhere: its items go to
-    random parts, already marked, and one item tells the shingle's own part. So
-    no part receives more than a few items a slice for one shingle.
+    A shingle that ``often`` of the sets hold is frequent everywhere: its items go to
+    random parts, already marked (note 2), and one item (note 1) tells the shingle's own part. So
+    no part receives more than a few items a slice, or a relay, for one shingle.
     """
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    frequent = np.bincount(which[note == 0], minlength=len(first)) >= often
+    frequent[which[note == 1]] = True
+    marked = (note == 2) | (frequent[which] & (note == 0))
+    plain, told, marked = np.flatnonzero((note == 0) & ~marked), first[frequent], np.flatnonzero(marked)
+    items = np.concatenate([plain, told, marked])
+    part = np.concatenate([packed.part_of(keys[plain], parts), packed.part_of(keys[told], parts),
+                           parts + owners[owner[marked]] % parts])
+    return packed.deal(packed.first_stop(part, relays, sender), owner[items], keys[items],
+                       np.repeat(np.array([0, 1, 2], np.int8), [len(plain), len(told), len(marked)]),
+                       owners, sizes, 7 if relays == 1 else 8)
+
+
+def _send_shingles(length: int, parts: int, often: int, relays: int) -> Callable:
+    """Pack the distinct sets of each slice of input by shingle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = TaskContext.get().partitionId()
         for batch in batches:
             for _, data, offsets in texts.slices(batch):
                 sets = {set_key(s): s for s in shingles_of(data, offsets, length) if len(s)}
                 if not sets:
                     continue
                 sizes = np.array([len(s) for s in sets.values()])
-                owners = np.array(list(sets), np.int64)
-                owner, keys = np.repeat(np.arange(len(sizes)), sizes), np.concatenate([*sets.values()])
-                _, first, which, count = np.unique(keys, return_index=True, return_inverse=True,
-                                                   return_counts=True)
-                marked = count[which] >= often
-                part = packed.part_of(keys, parts)
-                told = first[count >= often]
-                spread = parts + (owners[owner[marked]] % parts)
-                yield packed.deal(
-                    np.concatenate([part[~marked], part[told], spread]),
-                    np.concatenate([owner[~marked], owner[told], owner[marked]]),
-                    np.concatenate([keys[~marked], keys[told], keys[marked]]),
-                    np.repeat(np.array([0, 1, 2], np.int8),
-                              [(~marked).sum(), len(told), marked.sum()]), owners, sizes)
+                keys = np.concatenate([*sets.values()])
+                yield _pack(np.repeat(np.arange(len(sizes)), sizes), keys, np.zeros(len(keys), np.int8),
+                            np.array(list(sets), np.int64), sizes, parts, often, relays, sender)
     return run
 
 
-def _count_shingles(parts: int) -> Callable[[pa.Table], pa.Table]:
+def _relay_shingles(parts: int, often: int) -> Callable[[pa.Table], pa.Table]:
+    """Combine the items of many slices, equal sets included, before they go to their parts."""
+    def run(rows: pa.Table) -> pa.Table:
+        owner, size, keys, note = packed.gather(rows, np.int8)
+        order = np.lexsort((note, keys, owner))
+        fresh = np.ones(len(order), dtype=bool)
+        fresh[1:] = np.any([x[order][1:] != x[order][:-1] for x in (owner, keys, note)], axis=0)
+        order = order[fresh]
+        owners, first, index = np.unique(owner[order], return_index=True, return_inverse=True)
+        return pa.Table.from_batches([_pack(index, keys[order], note[order], owners, size[order][first],
+                                            parts, often)])
+    return run
+
+
+def _count_shingles(parts: int, relays: int) -> Callable[[pa.Table], pa.Table]:
     """Keep the items of shared shingles, with the number of sets as note, packed by set."""
     def run(rows: pa.Table) -> pa.Table:
         owner, size, keys, note = packed.gather(rows, np.int8)
@@ -122,8 +143,8 @@ def _count_shingles(parts: int) -> Callable[[pa.Table], pa.Table]:
             keep &= note == 0
             owner, size, keys, counts = owner[keep], size[keep], keys[keep], counts[keep]
         owners, first, index = np.unique(owner, return_index=True, return_inverse=True)
-        return pa.Table.from_batches([packed.deal(owner % parts, index, keys, counts,
-                                                  owners, size[first])])
+        stop = packed.first_stop(owner % parts, relays, rows.column("part")[0].as_py())
+        return pa.Table.from_batches([packed.deal(stop, index, keys, counts, owners, size[first])])
     return run
 
 
@@ -238,7 +259,8 @@ def _link_block(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    length: int = 5, percent: int = 75, part_bytes: int = 8 << 20,
-                   often: int = 64, block_items: int = 1_000_000) -> DataFrame:
+                   often: int = 64, block_items: int = 1_000_000,
+                   most_parts: int = packed.MOST_PARTS) -> DataFrame:
     """Group documents whose shingle sets link, directly or through others.
 
     Words are runs of bytes other than ASCII white space, with A-Z in lower case; a set holds
@@ -251,18 +273,22 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id are kept and take their group's smallest id (null when alone). Sets are told apart by
     64-bit hashes. ``part_bytes`` bounds the text that one part of the shingle count stands for,
     ``often`` the items that one slice sends for one shingle, and ``block_items`` about the
-    shingles that meet in one task; larger clusters are compared block by block.
+    shingles that meet in one task; larger clusters are compared block by block. With more than
+    ``most_parts`` parts, shingles reach them through relays.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(8, size // part_bytes + 1)
+    parts = packed.parts_for(size, part_bytes)
+    relays = packed.relays_for(parts, most_parts)
     described = (docs.mapInArrow(_describe(length), "doc_id long, n_shingles long, node long")
                  .checkpoint())
-    shared = (docs.select("text").mapInArrow(_send_shingles(length, parts, often), packed.SCHEMA)
-              .groupBy("part").applyInArrow(_count_shingles(parts), packed.SCHEMA))
+    shingles = docs.select("text").mapInArrow(_send_shingles(length, parts, often, relays), packed.SCHEMA)
+    shared = (packed.relayed(shingles, _relay_shingles(parts, often), relays)
+              .groupBy("part").applyInArrow(_count_shingles(parts, relays), packed.SCHEMA))
+    shared = packed.relayed(shared, packed.relay_to_owners(parts, np.int32), relays)
     sets = shared.groupBy("part").applyInArrow(_order_sets(percent), SET_SCHEMA).checkpoint()
 
     holders = sets.select("node", F.explode("first").alias("token"))

@@ -25,8 +25,9 @@ def brute_force(rows, length):
     return sorted(out)
 
 
-@pytest.mark.parametrize("length", [5, 50])
-def test_removals_equal_brute_force(documents, length):
+@pytest.mark.parametrize(("length", "settings"), [(5, {"part_bytes": 20_000}), (50, {"part_bytes": 20_000}),
+                                                  (5, {"part_bytes": 1000, "most_parts": 8})])
+def test_removals_equal_brute_force(documents, length, settings):
     rng = random.Random(length)
     shared = [[rng.choice("xyzwé") + str(rng.randrange(40)) for _ in range(length + 12)] for _ in range(4)]
     rows = [(-3, None), (1, ""), (2, " \n "), (3, "short text")]
@@ -37,7 +38,7 @@ def test_removals_equal_brute_force(documents, length):
             text += passage[begin:begin + length + rng.randrange(-1, 12)]
         rows.append((rng.randrange(10, 90), rng.choice([" ", "\n", "\t "]).join(text)))
     found = passages.remove_repeated_passages(documents(rows).repartition(6), length=length,
-                                              part_bytes=20_000).collect()
+                                              **settings).collect()
     assert sorted(map(tuple, found)) == brute_force(rows, length)
 
 

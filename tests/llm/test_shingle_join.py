@@ -1,9 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from killfeed.llm import shingle_join
+from killfeed.llm import packed, shingle_join
 
 
 def brute_force(rows):
@@ -46,7 +48,8 @@ def made_up_corpus(seed, copies=60):
     return rows
 
 
-@pytest.mark.parametrize("settings", [{}, {"often": 4, "block_items": 900, "part_bytes": 5000}])
+@pytest.mark.parametrize("settings", [{}, {"often": 4, "block_items": 900, "part_bytes": 5000},
+                                      {"often": 4, "part_bytes": 2000, "most_parts": 8}])
 def test_groups_equal_brute_force(documents, settings):
     rows = made_up_corpus(7)
     found = shingle_join.jaccard_groups(documents(rows).repartition(5), **settings).collect()
@@ -65,3 +68,21 @@ def test_empty_table_and_repeated_rows(documents):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (9, "z")]
     found = sorted(map(tuple, shingle_join.jaccard_groups(documents(rows)).collect()), key=str)
     assert found == [(5, 2, 5), (5, 2, 5), (9, 1, 9), (None, 2, 5)]
+
+
+def test_shingle_of_every_slice_keeps_its_part_small():
+    parts, often, slices, sets = 10_007, 64, 2000, 63
+    relays, common = packed.relays_for(parts), np.uint64(123 << 40)
+    sent = {}
+    for sender in range(slices):
+        owners = np.arange(sender * sets, (sender + 1) * sets)
+        rows = shingle_join._pack(np.arange(sets), np.full(sets, common), np.zeros(sets, np.int8), owners,
+                                  np.full(sets, 9), parts, often, relays, sender)
+        for k in range(rows.num_rows):
+            sent.setdefault(rows["part"][k].as_py(), []).append(rows.slice(k, 1))
+    relay = shingle_join._relay_shingles(parts, often)
+    arrived = pa.concat_tables([relay(pa.Table.from_batches(rows)) for rows in sent.values()])
+    items = [len(notes) for notes in arrived["notes"].to_pylist()]
+    own = [n for part, n in zip(arrived["part"].to_pylist(), items, strict=True) if part < parts]
+    assert sum(own) <= relays
+    assert sum(items) - sum(own) == slices * sets
