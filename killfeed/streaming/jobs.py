@@ -65,9 +65,14 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
+def _epoch_runs(spark: SparkSession, path: str, epoch: str, query: str) -> list[str]:
+    """Committed runs of a query, oldest first; ``epoch`` may be a pattern."""
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}/run={epoch}-{query}-*/_SUCCESS")
+    return sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
+
+
 def _epoch_committed(spark: SparkSession, path: str, epoch: int, query: str) -> bool:
-    fs, pattern = _fs(spark, f"{path.rstrip('/')}/run={epoch:012d}-{query}-*/_SUCCESS")
-    return bool(fs.globStatus(pattern))
+    return bool(_epoch_runs(spark, path, f"{epoch:012d}", query))
 
 
 def _epoch_run(path: str, epoch: int, query: str) -> str:
@@ -197,38 +202,32 @@ def stream_suspect_alerts(spark: SparkSession, tables_dir: str,
 # --- hourly landing activity --------------------------------------------------------
 
 HOURLY_SCHEMA = "window_start timestamp, file_name string, lines bigint, good_lines bigint"
-PARTS_SCHEMA = HOURLY_SCHEMA + ", newest timestamp"
+OPEN_SCHEMA = HOURLY_SCHEMA + ", newest timestamp"
 
 
-def _hourly_parts(spark: SparkSession, store: ResultStore) -> DataFrame:
-    """Lines per hour of arrival and file, over all micro-batches of the current query."""
-    query = query_id(spark, store.path("hourly_landing_checkpoint"))
-    parts = read_result(spark, store.path(f"hourly_landing_parts/{query}"), PARTS_SCHEMA)
-    return spark.createDataFrame([], PARTS_SCHEMA) if parts is None else (
-        parts.groupBy("window_start", "file_name")
-        .agg(F.sum("lines").alias("lines"), F.sum("good_lines").alias("good_lines"),
-             F.max("newest").alias("newest")))
-
-
-def _emit_complete_hours(spark: SparkSession, store: ResultStore, lateness: str) -> None:
-    """Append what complete hours hold beyond what was already emitted for them."""
-    table = store.path("hourly_landing_by_file")
-    parts = _hourly_parts(spark, store)
-    newest = parts.agg(F.max("newest")).first()[0]
-    if newest is None:
-        return
-    complete = parts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-                           <= F.lit(newest) - F.expr(f"INTERVAL {lateness}"))
-    emitted = read_result(spark, table, HOURLY_SCHEMA)
-    if emitted is not None:
-        before = emitted.groupBy("window_start", "file_name").agg(F.sum("lines").alias("_lines"),
-                                                                  F.sum("good_lines").alias("_good"))
-        complete = (complete.join(before, ["window_start", "file_name"], "left")
-                    .withColumn("lines", F.col("lines") - F.coalesce("_lines", F.lit(0)))
-                    .withColumn("good_lines", F.col("good_lines") - F.coalesce("_good", F.lit(0))))
-    fresh = complete.where(F.col("lines") > 0).select("window_start", "file_name", "lines", "good_lines")
-    if not fresh.isEmpty():
-        append_result(fresh, table)
+def _emitted_hours(spark: SparkSession, store: ResultStore) -> DataFrame:
+    emitted = read_result(spark, store.path("hourly_landing_by_file"), HOURLY_SCHEMA)
+    return spark.createDataFrame([], HOURLY_SCHEMA) if emitted is None else emitted
+
+
+def _open_hours(spark: SparkSession, store: ResultStore, query: str, epoch: str = "*") -> DataFrame:
+    """What a query had counted but not emitted after a micro-batch, by default its last.
+
+    Before its first one, that is minus everything emitted so far: a query with a new
+    checkpoint reads all lines again, and only what exceeds the emitted rows is new.
+    """
+    runs = _epoch_runs(spark, store.path("hourly_landing_open"), epoch, query)
+    if runs:
+        return spark.read.schema(OPEN_SCHEMA).parquet(runs[-1])
+    return _emitted_hours(spark, store).select("window_start", "file_name", (-F.col("lines")).alias("lines"),
+                                               (-F.col("good_lines")).alias("good_lines"),
+                                               F.lit(None).cast("timestamp").alias("newest"))
+
+
+def _sum_hours(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("window_start", "file_name")
+            .agg(F.sum("lines").alias("lines"), F.sum("good_lines").alias("good_lines"))
+            .where("lines <> 0 or good_lines <> 0"))
 
 
 def stream_landing_activity(spark: SparkSession, tables_dir: str, store: ResultStore,
@@ -236,23 +235,35 @@ def stream_landing_activity(spark: SparkSession, tables_dir: str, store: ResultS
                             max_files_per_trigger: int = 1000):
     """Per hour of arrival and file: lines and good lines, each hour emitted once complete.
 
-    Every micro-batch stores its own counts, so no line is ever too late. An hour is emitted
-    when the newest arrival is ``lateness`` past its end; lines that still come later are
-    emitted as a further row, and the rows of an hour and file add up to its lines.
+    An hour is emitted when the newest arrival is ``lateness`` past its end; lines that still come
+    later are emitted as a further row, and the rows of an hour and file add up to its lines. Every
+    micro-batch hands the hours that are still open to the next one, which reads nothing older.
     """
     checkpoint = store.path("hourly_landing_checkpoint")
+    emitted, still_open = store.path("hourly_landing_by_file"), store.path("hourly_landing_open")
 
     def each_batch(lines: DataFrame, epoch: int) -> None:
         session = lines.sparkSession
         query = query_id(session, checkpoint)
-        table = store.path(f"hourly_landing_parts/{query}")
-        if not _epoch_committed(session, table, epoch, query):
-            classified = classify_lines(lines, "deaths", keep=("file_name", "received_at"))
-            (classified.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "file_name")
-             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == STATUS_GOOD).alias("good_lines"),
-                  F.max("received_at").alias("newest"))
-             .write.mode("errorifexists").parquet(_epoch_run(table, epoch, query)))
-        _emit_complete_hours(session, store, lateness)
+        if _epoch_committed(session, emitted, epoch, query):
+            return
+        counts = (classify_lines(lines, "deaths", keep=("file_name", "received_at"))
+                  .groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "file_name")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == STATUS_GOOD).alias("good_lines"),
+                       F.max("received_at").alias("newest")))
+        hours = counts.unionByName(_open_hours(session, store, query, f"{epoch - 1:012d}")).persist()
+        try:
+            newest = F.lit(hours.agg(F.max("newest")).first()[0]).cast("timestamp")
+            over = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= newest - F.expr(f"INTERVAL {lateness}")
+            complete = F.coalesce(over, F.lit(False)) & (F.col("lines") > 0)
+            totals = _sum_hours(hours)
+            # The emitted rows are written last and commit the micro-batch.
+            if not _epoch_committed(session, still_open, epoch, query):
+                (totals.where(~complete).withColumn("newest", newest)
+                 .write.mode("errorifexists").parquet(_epoch_run(still_open, epoch, query)))
+            totals.where(complete).write.mode("errorifexists").parquet(_epoch_run(emitted, epoch, query))
+        finally:
+            hours.unpersist()
 
     stream = table_stream(spark, tables_dir, "death_lines", max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, trigger)
@@ -263,7 +274,9 @@ def stream_hourly_landing_activity(spark: SparkSession, tables_dir: str,
     """Death-log lines, good lines and files landed per hour of arrival, late ones included."""
     store = _store(spark, tables_dir, store)
     stream_landing_activity(spark, tables_dir, store)
-    return (_hourly_parts(spark, store).groupBy("window_start")
+    query = query_id(spark, store.path("hourly_landing_checkpoint"))
+    hours = _emitted_hours(spark, store).unionByName(_open_hours(spark, store, query).drop("newest"))
+    return (_sum_hours(hours).groupBy("window_start")
             .agg(F.sum("lines").alias("lines"), F.sum("good_lines").alias("good_lines"),
                  F.count(F.lit(1)).alias("files")).orderBy("window_start"))
 

@@ -104,6 +104,34 @@ def test_late_lines_are_counted(spark):
     assert sorted((r["file_name"], r["lines"]) for r in emitted.collect()) == [("a.csv", 1), ("late.csv", 1)]
 
 
+def test_micro_batches_hand_on_open_hours_only(spark, monkeypatch):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    folder = os.path.join(tables, "death_lines.parquet")
+    os.makedirs(folder)
+    store = ResultStore(spark, tempfile.mkdtemp(prefix="open-"))
+    t0 = dt.datetime(2018, 1, 1, 0, 15)
+    for n in range(8):
+        _land(spark, [(n, f"{n}.csv", 1, "bad", t0 + dt.timedelta(hours=n))], LANDING_LINES, folder, n)
+
+    def run():
+        streaming.stream_landing_activity(spark, tables, store, max_files_per_trigger=1)
+        query = streaming.query_id(spark, store.path("hourly_landing_checkpoint"))
+        runs = streaming._epoch_runs(spark, store.path("hourly_landing_open"), "*", query)
+        emitted = read_result(spark, store.path("hourly_landing_by_file"), streaming.HOURLY_SCHEMA)
+        return [spark.read.parquet(r).count() for r in runs], sorted(r["file_name"] for r in emitted.collect())
+
+    handed, emitted = run()
+    assert len(handed) == 8
+    assert max(handed) <= 2
+    assert emitted == [f"{n}.csv" for n in range(6)]
+    real = store.path
+    monkeypatch.setattr(store, "path", lambda t: real(t + "_new" if t.endswith("_checkpoint") else t))
+    handed, again = run()
+    assert again == emitted
+    # Read again, each emitted hour settles one handed-on row; then the two open hours come.
+    assert handed == [5, 4, 3, 2, 1, 0, 1, 2]
+
+
 def test_new_checkpoint_neither_loses_nor_repeats(spark, monkeypatch):
     """A query that lost its checkpoint reads everything again, over results that are still there."""
     tables = tempfile.mkdtemp(prefix="tables-")
