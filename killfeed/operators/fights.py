@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from killfeed.schemas import UNKNOWN_PLAYER
+from killfeed.session import checkpoint_dir
 
 
 def answered_kills(deaths: DataFrame, within_s: int = 10) -> DataFrame:
@@ -42,39 +43,66 @@ def poisson_at_most(count: Column, mean: Column) -> Column:
     return F.when(mean == 0, 1.0).otherwise(F.least(F.aggregate(steps, start, add)["total"], F.lit(1.0)))
 
 
+def _solo_matches(players: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Solo matches of two players or more: a number for each, its players' names and who killed whom how often.
+
+    Both tables are dealt out by match, once, so that a match's rows travel side by side and pack well. A match
+    has some hundred players and deaths, which fit one row.
+    """
+    named = F.when(F.col("player_name") != UNKNOWN_PLAYER, F.col("player_name"))
+    solo = (players.where(F.col("match_id").isNotNull()).groupBy("match_id")
+            .agg(F.min("party_size").alias("least"), F.max("party_size").alias("most"), F.collect_set(named).alias("names"))
+            .where((F.col("least") == 1) & (F.col("most") == 1) & (F.size("names") > 1)).select("match_id", "names"))
+    kills = (deaths.where(F.col("match_id").isNotNull() & (F.col("killer_name") != F.col("victim_name")))
+             .repartition("match_id").distinct().groupBy("match_id", "killer_name", "victim_name")
+             .agg(F.count(F.lit(1)).alias("kills"))
+             .groupBy("match_id").agg(F.collect_list(F.struct("killer_name", "victim_name", "kills")).alias("kills")))
+    between_players = F.filter("kills", lambda kill: F.array_contains("names", kill["killer_name"])
+                               & F.array_contains("names", kill["victim_name"]))
+    checkpoint_dir(players.sparkSession)
+    return (solo.join(kills, "match_id", "left")
+            .select(F.monotonically_increasing_id().alias("match"), "names", between_players.alias("kills"))
+            .checkpoint(eager=True))
+
+
 def solo_truce_pairs(players: DataFrame, deaths: DataFrame, min_matches: int = 10) -> DataFrame:
     """Pairs who met in ``min_matches`` solo matches or more, their kills of each other, and how many chance would give.
 
     If every kill could hit any other player of the match alike, a pair would share, in each match, the kills
     both made over the number of possible victims. ``p_value`` is the chance of as few kills as they made.
-    Only players with enough solo matches of their own are paired, which leaves few pairs a match.
+    Only players with enough solo matches of their own are paired, which leaves few pairs a match. They are
+    numbered by how often they played, and of each pair the one who played less gathers what the two shared,
+    so nobody's pairs crowd one task. A match sends each player one list of the others, not a row for each.
     """
-    named = F.col("player_name").isNotNull() & (F.col("player_name") != UNKNOWN_PLAYER)
-    solo = (players.where(F.col("match_id").isNotNull()).groupBy("match_id")
-            .agg(F.min("party_size").alias("least"), F.max("party_size").alias("most"))
-            .where("least = 1 and most = 1").select("match_id"))
-    members = players.where(named).select("match_id", "player_name").distinct().join(solo, "match_id")
-    sizes = members.groupBy("match_id").agg(F.count(F.lit(1)).alias("n"))
-    victims = members.withColumnRenamed("player_name", "victim_name")
-    kills = (deaths.where(F.col("killer_name") != F.col("victim_name")).distinct()
-             .groupBy("match_id", "killer_name", "victim_name").agg(F.count(F.lit(1)).alias("kills"))
-             .join(members.withColumnRenamed("player_name", "killer_name"), ["match_id", "killer_name"])
-             .join(victims, ["match_id", "victim_name"]))
-    made = kills.groupBy("match_id", F.col("killer_name").alias("player_name")).agg(F.sum("kills").alias("made"))
-    regular = (members.groupBy("player_name").agg(F.count(F.lit(1)).alias("played"))
-               .where(F.col("played") >= min_matches).select("player_name"))
-    entries = (members.join(regular, "player_name").join(made, ["match_id", "player_name"], "left").join(sizes, "match_id")
-               .select("match_id", "player_name", (F.coalesce("made", F.lit(0)) / (F.col("n") - 1)).alias("rate")))
-    a = entries.withColumnsRenamed({"player_name": "player_a", "rate": "rate_a"})
-    b = entries.withColumnsRenamed({"player_name": "player_b", "rate": "rate_b"})
-    pairs = (a.join(b, "match_id").where("player_a < player_b").groupBy("player_a", "player_b")
-             .agg(F.count(F.lit(1)).alias("matches"), F.sum(F.col("rate_a") + F.col("rate_b")).alias("expected_kills"))
+    solo = _solo_matches(players, deaths)
+    regular = (solo.select(F.explode("names").alias("player_name")).groupBy("player_name")
+               .agg(F.count(F.lit(1)).alias("played")).where(F.col("played") >= min_matches)
+               .orderBy("played").select("player_name", F.monotonically_increasing_id().alias("player"))
+               .checkpoint(eager=True))
+    made = F.aggregate("kills", F.lit(0).cast("bigint"), lambda total, kill: total
+                       + F.when(kill["killer_name"] == F.col("player_name"), kill["kills"]).otherwise(F.lit(0).cast("bigint")))
+    entries = (solo.select("match", F.size("names").alias("n"), "kills", F.explode("names").alias("player_name"))
+               .select("match", "player_name", (F.coalesce(made, F.lit(0)) / (F.col("n") - 1)).alias("rate")))
+    met = (entries.join(regular, "player_name").groupBy("match")
+           .agg(F.sort_array(F.collect_list(F.struct("player", "rate"))).alias("met"))
+           .select("met", F.posexplode("met").alias("place", "a"))
+           .select(F.col("a.player").alias("a"), F.col("a.rate").alias("rate"),
+                   F.slice("met", F.col("place") + 2, F.size("met")).alias("others"))
+           .where(F.size("others") > 0).repartition("a"))
+    pairs = (met.select("a", "rate", F.explode("others").alias("b")).groupBy("a", F.col("b.player").alias("b"))
+             .agg(F.count(F.lit(1)).alias("matches"), F.sum(F.col("rate") + F.col("b.rate")).alias("expected_kills"))
              .where(F.col("matches") >= min_matches))
-    between = (kills.groupBy(F.least("killer_name", "victim_name").alias("player_a"),
-                             F.greatest("killer_name", "victim_name").alias("player_b"))
+    first = regular.select(F.col("player").alias("a"), F.col("player_name").alias("name_a"))
+    second = regular.select(F.col("player").alias("b"), F.col("player_name").alias("name_b"))
+    named_pairs = (pairs.join(first, "a").join(second, "b")
+                   .select(F.least("name_a", "name_b").alias("player_a"), F.greatest("name_a", "name_b").alias("player_b"),
+                           "matches", "expected_kills"))
+    between = (solo.select(F.inline("kills"))
+               .groupBy(F.least("killer_name", "victim_name").alias("player_a"),
+                        F.greatest("killer_name", "victim_name").alias("player_b"))
                .agg(F.sum("kills").alias("kills")))
     count = F.coalesce("kills", F.lit(0)).cast("long")
-    return (pairs.join(between, ["player_a", "player_b"], "left")
+    return (named_pairs.join(between, ["player_a", "player_b"], "left")
             .select("player_a", "player_b", "matches", count.alias("kills"), "expected_kills")
             .withColumn("p_value", poisson_at_most(F.col("kills"), F.col("expected_kills"))))
 

@@ -100,6 +100,14 @@ def test_pairs_who_spare_each_other(spark):
     assert often.p_value == pytest.approx(sum(math.exp(-6) * 6**i / math.factorial(i) for i in range(13)))
 
 
+def test_pairs_need_each_table_only_once(spark):
+    alone = [{"match_id": f"m{i}", "player_name": "a", "party_size": 1} for i in range(10)]
+    both = [{"match_id": f"n{i}", "player_name": p, "party_size": 1} for i in range(10) for p in ("a", "b")]
+    found = fights.solo_truce_pairs(table(spark, PLAYERS, alone + both), table(spark, DEATHS, [kill("n0", "b", "a", 5)]))
+    assert "killer_position_x" not in found._jdf.queryExecution().toString()
+    assert [(r.player_a, r.player_b, r.matches, r.kills, r.expected_kills) for r in found.collect()] == [("a", "b", 10, 1, 1.0)]
+
+
 def test_winners_are_at_risk_but_never_die(spark):
     players = [{"match_id": "m", "player_name": p, "party_size": 1, "team_placement": rank, "player_survive_time": end}
                for p, rank, end in [("a", 1, 90.0), ("b", 2, 90.9), ("c", 3, 40.2), ("d", 4, 40.9), ("e", 5, 10.0)]]
