@@ -9,6 +9,8 @@ matches can be scored without retraining.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -21,9 +23,15 @@ from pyspark.sql import functions as F
 NUMERIC_FEATURES = ("game_size", "party_size", "player_assists", "player_dbno",
                     "player_dist_ride", "player_dist_walk", "player_dmg", "player_kills")
 
+# Those that feature_frame adds.
+DERIVED_FEATURES = ("tpp", "kills_per_team", "dmg_per_team", "travel")
+
 # Matches played before this date text train the models; later ones are scored.
 TRAIN_BEFORE = "2018-01-01"
 
+# Rows that one task of a training holds and reads again in every pass.
+ROWS_PER_TASK = 250_000
+
 
 def feature_frame(players: DataFrame) -> DataFrame:
     """Allowed features with nulls filled, plus per-game ratios of them."""
@@ -37,11 +45,20 @@ def feature_frame(players: DataFrame) -> DataFrame:
 
 
 def _pipeline(estimator) -> Pipeline:
-    derived = ["tpp", "kills_per_team", "dmg_per_team", "travel"]
-    return Pipeline(stages=[VectorAssembler(inputCols=[*NUMERIC_FEATURES, *derived], outputCol="features"),
+    return Pipeline(stages=[VectorAssembler(inputCols=[*NUMERIC_FEATURES, *DERIVED_FEATURES], outputCol="features"),
                             estimator])
 
 
+def training_parts(rows: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Training rows dealt out evenly, about ``rows_per_task`` or fewer to a part.
+
+    A training keeps its rows, unpacked, and a task reads a whole part in every pass. Parts as large as
+    the stored files' would grow far beyond them. Rows that fit one part stay where they are.
+    """
+    parts = math.ceil(rows.count() / (rows_per_task or ROWS_PER_TASK))
+    return rows.repartition(max(parts, rows.rdd.getNumPartitions())) if parts > 1 else rows
+
+
 def split_by_date(players: DataFrame, before: str = TRAIN_BEFORE) -> tuple[DataFrame, DataFrame]:
     """(training rows dated before ``before``, later rows with a date)."""
     dated = players.where(F.col("date").isNotNull())
@@ -96,7 +113,7 @@ def fit_placement_model(train: DataFrame, seed: int = 13) -> PipelineModel:
     """
     rows = feature_frame(_placement_rows(train)).withColumn("label", placement_target())
     gbt = GBTRegressor(labelCol="label", maxIter=8, maxDepth=5, seed=seed)
-    return _pipeline(gbt).fit(rows)
+    return _pipeline(gbt).fit(training_parts(rows.select(*NUMERIC_FEATURES, *DERIVED_FEATURES, "label")))
 
 
 def score_placement_model(model: PipelineModel, rows: DataFrame) -> DataFrame:

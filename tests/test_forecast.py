@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from killfeed.operators import forecast
-from killfeed.operators.models import split_by_date
+from killfeed.operators.models import split_by_date, training_parts
 from killfeed.sources.tables import read_table
 
 
@@ -30,3 +30,10 @@ def test_later_events_change_nothing(spark):
     rows = forecast.midgame_rows(players, deaths)
     assert rows.count() > 0
     assert rows.exceptAll(forecast.midgame_rows(longer, changed)).isEmpty()
+
+
+def test_no_training_part_grows_with_the_table(spark):
+    rows = spark.range(1000, numPartitions=1)
+    sizes = training_parts(rows, 100).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 110
+    assert training_parts(rows, 1000).rdd.getNumPartitions() == 1
