@@ -75,7 +75,7 @@ def fit_win_model(train: DataFrame) -> PipelineModel:
     rows = feature_frame(train.where(F.col("team_placement").isNotNull())).withColumn(
         "label", (F.col("team_placement") == 1).cast("double"))
     lr = LogisticRegression(labelCol="label", maxIter=50, standardization=True)
-    return _pipeline(lr).fit(rows)
+    return _pipeline(lr).fit(training_parts(rows.select(*NUMERIC_FEATURES, *DERIVED_FEATURES, "label")))
 
 
 def score_win_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
