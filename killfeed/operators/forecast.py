@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from killfeed.operators.models import training_parts
 from killfeed.schemas import UNKNOWN_PLAYER
 
 #: Seconds into a match at which the forecast is made.
@@ -49,7 +50,7 @@ def midgame_rows(players: DataFrame, deaths: DataFrame, at: int = FORECAST_AT) -
 def fit_forecast(rows: DataFrame) -> PipelineModel:
     """Logistic regression of winning on the facts of :func:`midgame_rows`."""
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-                            LogisticRegression(maxIter=50)]).fit(rows)
+                            LogisticRegression(maxIter=50)]).fit(training_parts(rows.select(*FEATURES, "label")))
 
 
 def forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:

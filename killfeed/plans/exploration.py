@@ -72,11 +72,16 @@ def placement_percentile_model(spark: SparkSession, tables_dir: str,
 
 
 def midgame_win_forecast(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
-    """Who of the players alive after fifteen minutes will win: train on matches before 2018, forecast later ones."""
-    rows = forecast.midgame_rows(read_table(spark, tables_dir, "players"), read_table(spark, tables_dir, "deaths"))
+    """Who of the players alive after fifteen minutes will win: train on matches before 2018, forecast later ones.
+
+    The facts are stored first: training passes over them many times, and each pass would join them anew.
+    """
+    store = _store(spark, tables_dir, store)
+    rows = store.replace(forecast.midgame_rows(read_table(spark, tables_dir, "players"),
+                                               read_table(spark, tables_dir, "deaths")), "midgame_rows")
     train, later = models.split_by_date(rows)
     model = forecast.fit_forecast(train)
-    _save_model(model, _store(spark, tables_dir, store), "midgame_win")
+    _save_model(model, store, "midgame_win")
     return forecast.forecast(model, later)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from killfeed.operators import forecast
 from killfeed.operators.models import split_by_date, training_parts
+from killfeed.plans import exploration
+from killfeed.sources.results import ResultStore
 from killfeed.sources.tables import read_table
 
 
@@ -32,6 +34,11 @@ def test_later_events_change_nothing(spark):
     assert rows.exceptAll(forecast.midgame_rows(longer, changed)).isEmpty()
 
 
+def test_facts_are_joined_once_for_all_passes(spark, tmp_path):
+    result = exploration.midgame_win_forecast(spark, data_dir("sf0.001"), ResultStore(spark, str(tmp_path)))
+    assert "Join" not in result._jdf.queryExecution().toString()
+
+
 def test_no_training_part_grows_with_the_table(spark):
     rows = spark.range(1000, numPartitions=1)
     sizes = training_parts(rows, 100).groupBy(F.spark_partition_id()).count().collect()
