@@ -1,7 +1,8 @@
 """Running matches followed live, from a feed of deaths in the order in which they happen.
 
-Each match has its own state: deaths so far, the time of the last one and the kills of each killer. A timer
-ends it one hour after the match's start: the match is reported as final and its state is dropped.
+Each running match is remembered by its deaths so far, the time of the last one and the kills of each killer.
+One hour after its start it is reported as final and forgotten. Matches are followed in groups, as calling
+Python costs far more than adding up the few deaths of one match; a group's state holds its running matches only.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from killfeed.streaming.jobs import _epoch_committed, _epoch_run, _run, query_id
 
 MATCH_SECONDS = 3600
 FEED_SCHEMA = "match_id string, match_start timestamp, event_time timestamp, killer_name string"
-STATE_SCHEMA = "start timestamp, deaths long, last timestamp, killers array<string>, kills array<long>"
+STATE_SCHEMA = ("matches array<struct<match_id: string, start: timestamp, deaths: bigint, last: timestamp, "
+                "killers: array<string>, kills: array<bigint>>>")
 LIVE_SCHEMA = ("match_id string, match_start timestamp, deaths long, last_death_at timestamp, leader string, "
                "leader_kills long, final boolean")
 
@@ -51,36 +53,49 @@ def replay_deaths(players: DataFrame, deaths: DataFrame, store: ResultStore, day
 
 
 def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new deaths to a match's state and show it, or close the match when its time is over."""
-    start, deaths, last, kills = None, 0, None, Counter()
+    """Add new deaths to a group's running matches and show these, and close the matches whose time is over."""
+    running = {}
     if state.exists:
-        start, deaths, last, names, counts = state.get
-        kills = Counter(dict(zip(names, counts, strict=True)))
-    over = state.hasTimedOut
-    if over:
-        state.remove()
-    else:
+        for match, start, deaths, last, names, counts in state.get[0]:
+            running[match] = (start, deaths, last, Counter(dict(zip(names, counts, strict=True))))
+    changed = set()
+    if not state.hasTimedOut:
         for rows in batches:
-            start = rows["match_start"].iloc[0].to_pydatetime()
-            newest = rows["event_time"].max().to_pydatetime()
-            deaths, last = deaths + len(rows), newest if last is None else max(last, newest)
-            killers = rows["killer_name"].dropna()
-            kills.update(killers[killers != UNKNOWN_PLAYER].value_counts().to_dict())
-        state.update((start, deaths, last, list(kills), [int(n) for n in kills.values()]))
-        state.setTimeoutTimestamp(int(pd.Timestamp(start).timestamp() + MATCH_SECONDS + 1) * 1000)
-    leader = min(kills, key=lambda name: (-kills[name], name), default=None)
-    yield pd.DataFrame({"match_id": [key[0]], "match_start": [start], "deaths": [deaths], "last_death_at": [last],
-                        "leader": [leader], "leader_kills": [kills[leader] if kills else 0], "final": [over]})
+            found = rows.groupby("match_id").agg(start=("match_start", "first"), deaths=("event_time", "size"), last=("event_time", "max"))
+            for match, start, more, newest in found.itertuples():
+                _, deaths, last, kills = running.get(match, (None, 0, None, Counter()))
+                newest = newest.to_pydatetime()
+                running[match] = (start.to_pydatetime(), deaths + more, newest if last is None else max(last, newest), kills)
+                changed.add(match)
+            named = rows[rows["killer_name"].notna() & (rows["killer_name"] != UNKNOWN_PLAYER)]
+            for match, killer in zip(named["match_id"], named["killer_name"], strict=True):
+                running[match][3][killer] += 1
+    ends = {match: int(pd.Timestamp(start).timestamp() + MATCH_SECONDS + 1) * 1000 for match, (start, *_) in running.items()}
+    over = {match for match, end in ends.items() if end < state.getCurrentWatermarkMs()}
+    shown = []
+    for match in sorted(changed | over):
+        start, deaths, last, kills = running[match]
+        leader = min(kills, key=lambda name: (-kills[name], name), default=None)
+        shown.append((match, start, deaths, last, leader, kills[leader] if kills else 0, match in over))
+    still = [(match, start, int(deaths), last, list(kills), list(kills.values()))
+             for match, (start, deaths, last, kills) in running.items() if match not in over]
+    if still:
+        state.update((still,))
+        state.setTimeoutTimestamp(min(end for match, end in ends.items() if match not in over))
+    elif state.exists:
+        state.remove()
+    yield pd.DataFrame(shown, columns=["match_id", "match_start", "deaths", "last_death_at", "leader", "leader_kills", "final"])
 
 
 def follow_matches(spark: SparkSession, feed: str, store: ResultStore, disorder: str = "10 minutes",
-                   trigger: str | None = "available_now", max_files_per_trigger: int = 1000):
+                   trigger: str | None = "available_now", max_files_per_trigger: int = 1000, groups: int = 1024):
     """Follow the matches of a feed of deaths (``FEED_SCHEMA``) into the table ``live_matches``.
 
     Every micro-batch adds the current row of each match that changed; the row with ``final`` is a match's last.
     ``disorder`` says how much later than others a death may arrive in the feed; later ones are ignored.
+    Matches are dealt out to ``groups`` groups, which must stay the same from one run to the next.
     """
-    table, checkpoint = store.path("live_matches"), store.path("live_matches_checkpoint")
+    table, checkpoint = store.path("live_matches"), store.path("live_match_groups_checkpoint")
 
     def each_batch(rows: DataFrame, epoch: int) -> None:
         query = query_id(rows.sparkSession, checkpoint)
@@ -89,7 +104,8 @@ def follow_matches(spark: SparkSession, feed: str, store: ResultStore, disorder:
 
     stream = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
               .option("recursiveFileLookup", "true").parquet(feed))
-    live = (stream.withWatermark("event_time", disorder).groupBy("match_id")
+    live = (stream.withWatermark("event_time", disorder)
+            .withColumn("match_group", F.pmod(F.xxhash64("match_id"), F.lit(groups))).groupBy("match_group")
             .applyInPandasWithState(_follow, LIVE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
     return _run(live.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)
 

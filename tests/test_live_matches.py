@@ -49,3 +49,13 @@ def test_replay_adds_only_deaths_after_the_end_of_the_feed(spark, tmp_path):
     for rows, expected in ((first, 3), (first, 3), (first + later, 5), (first + later, 5)):
         path = live.replay_deaths(players, table(DEATHS, rows), store)
         assert read_result(spark, path, live.FEED_SCHEMA).count() == expected
+
+
+def test_many_matches_share_one_state(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    feed = store.path("live_feed")
+    rows = [(f"m{i}", T0, T0 + dt.timedelta(minutes=i), "bo") for i in range(9)]
+    append_result(spark.createDataFrame(rows, live.FEED_SCHEMA), feed)
+    query = live.follow_matches(spark, feed, store, groups=2)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert live.current_matches(spark, store).where("deaths = 1 and leader = 'bo' and not final").count() == 9
