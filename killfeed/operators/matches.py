@@ -57,8 +57,13 @@ def missing_players(players: DataFrame, deaths: DataFrame) -> DataFrame:
     A pair of match and name is missing when the match has player rows, but none of that name.
     Match details are taken from its player rows where they agree; kills, survival time
     and placement come from the death log, whose exact repeats count once.
+
+    Both tables are dealt out by match, once: repeats, names and details then meet without moving again,
+    and a match's rows travel side by side, where they pack well. A match has some hundred players, so
+    their names fit one row.
     """
-    roles = deaths.distinct().select("match_id", F.inline(F.array(
+    by_match = deaths.where(F.col("match_id").isNotNull()).repartition("match_id")
+    roles = by_match.distinct().select("match_id", F.inline(F.array(
         F.struct(F.col("killer_name").alias("player_name"), F.col("killer_placement").alias("place"),
                  F.lit(1).alias("kill"), F.lit(None).cast("int").alias("died")),
         F.struct(F.col("victim_name").alias("player_name"), F.col("victim_placement").alias("place"),
@@ -68,9 +73,9 @@ def missing_players(players: DataFrame, deaths: DataFrame) -> DataFrame:
                  F.min("place").alias("team_placement")))
     details = ["date", "game_size", "match_mode", "party_size"]
     agreed = [F.when(F.min(c) == F.max(c), F.min(c)).alias(c) for c in details]
-    known = players.where(F.col("match_id").isNotNull())
-    return (seen.join(known.select("match_id", "player_name"), ["match_id", "player_name"], "left_anti")
-            .join(known.groupBy("match_id").agg(*agreed), "match_id")
+    known = (players.where(F.col("match_id").isNotNull()).groupBy("match_id")
+             .agg(*agreed, F.collect_set("player_name").alias("names")))
+    return (seen.join(known, "match_id").where(~F.array_contains("names", F.col("player_name")))
             .select("match_id", "player_name", *details, "player_kills", "player_survive_time", "team_placement"))
 
 

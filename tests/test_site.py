@@ -1,6 +1,7 @@
 """Stored views, the nightly refresh and rebuilt records, on small made-up tables."""
 
 import datetime as dt
+import re
 
 from conftest import data_dir
 
@@ -8,6 +9,7 @@ from killfeed.operators import matches, weapons
 from killfeed.plans import dashboard, exploration, site
 from killfeed.schemas import DEATHS, LANDING_LINES, PLAYERS
 from killfeed.sources.results import ResultStore
+from killfeed.sources.tables import read_table
 
 
 def _death(killer, victim, match="m1", time=30, cause="AKM", x=0.0, place=1, game_map="ERANGEL"):
@@ -38,6 +40,12 @@ def test_missing_players_are_rebuilt(spark):
         ("m1", "lost", "2018-01-01", 50, "tpp", None, 1, 30.0, 3)]
 
 
+def test_missing_players_travel_by_match_alone(spark):
+    plan = matches.missing_players(*(read_table(spark, data_dir("sf0.001"), t) for t in ("players", "deaths")))
+    moved = re.findall(r"hashpartitioning\((.*?), \d+\)", plan._jdf.queryExecution().executedPlan().toString())
+    assert moved and all(re.fullmatch(r"match_id#\d+", keys) for keys in moved)
+
+
 def test_site_views_come_from_stored_results(spark, tmp_path):
     tables, store = data_dir("sf0.001"), ResultStore(spark, str(tmp_path))
     views = site.publish_site_views(spark, tables, store)
