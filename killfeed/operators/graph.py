@@ -97,31 +97,32 @@ def kill_rank(deaths: DataFrame, damping: float = 0.85, tol: float = 1e-4,
     killed (W = 0) spread their score evenly over all N players. Scores sum to
     one. Iterates until no score changes by more than ``tol`` relative to itself, which leaves it
     within ``tol * damping / (1 - damping)`` of its final value.
+
+    Players are numbered first, as every iteration sends a row for almost every edge: a number and a share
+    take half the room of a name and a share.
     """
-    spark = deaths.sparkSession
-    edges = (_named_kills(deaths)
-             .groupBy(F.col("victim_name").alias("src"), F.col("killer_name").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("w")))
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("total"))
-    edges = (edges.join(out_weight, "src")
+    checkpoint_dir(deaths.sparkSession)
+    kills = _named_kills(deaths).select("victim_name", "killer_name")
+    nodes = (kills.select(F.inline(F.array(F.struct(F.col("victim_name").alias("player_name"), F.lit(1).alias("killed")),
+                                           F.struct(F.col("killer_name").alias("player_name"), F.lit(0).alias("killed")))))
+             .groupBy("player_name").agg(F.sum("killed").alias("total"))
+             .select("player_name", F.monotonically_increasing_id().alias("node"), "total").checkpoint(eager=True))
+    victims = nodes.select(F.col("player_name").alias("victim_name"), F.col("node").alias("src"), "total")
+    killers = nodes.select(F.col("player_name").alias("killer_name"), F.col("node").alias("dst"))
+    edges = (kills.groupBy("victim_name", "killer_name").agg(F.count(F.lit(1)).alias("w"))
+             .join(victims, "victim_name").join(killers, "killer_name")
              .select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
-    checkpoint_dir(spark)
     with stationary_edges(edges, "src") as stationary:
-        return _iterate_rank(stationary, out_weight, damping, tol, max_iter)
+        ranks = _iterate_rank(stationary, nodes.select("node", (F.col("total") == 0).alias("dangling")), damping, tol, max_iter)
+        return ranks.join(nodes, "node").select("player_name", "score")
 
 
-def _iterate_rank(edges: DataFrame, out_weight: DataFrame, damping: float, tol: float,
+def _iterate_rank(edges: DataFrame, nodes: DataFrame, damping: float, tol: float,
                   max_iter: int) -> DataFrame:
     spark = edges.sparkSession
-    nodes = (edges.select(F.col("src").alias("player_name"))
-             .union(edges.select(F.col("dst").alias("player_name"))).distinct())
-    killed = out_weight.select(F.col("src").alias("player_name"), F.lit(False).alias("dangling"))
-    nodes = (nodes.join(killed, "player_name", "left")
-             .select("player_name", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "player_name string, score double")
+        return spark.createDataFrame([], "node long, score double")
 
     ranks = nodes.withColumn("score", F.lit(1.0 / n))
     ranks = cached = _rotate(ranks, None, 1)
@@ -130,17 +131,17 @@ def _iterate_rank(edges: DataFrame, out_weight: DataFrame, damping: float, tol:
         # Each node's own row (flag, previous score) and the shares its victims pass
         # it are summed in one aggregation, so an iteration shuffles twice: once
         # to meet the edges and once to add up the shares.
-        passed = (edges.join(ranks.select(F.col("player_name").alias("src"), "score"), "src")
-                  .select(F.col("dst").alias("player_name"), (F.col("score") * F.col("p")).alias("c"),
+        passed = (edges.join(ranks.select(F.col("node").alias("src"), "score"), "src")
+                  .select(F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("c"),
                           F.lit(None).cast("boolean").alias("dangling"),
                           F.lit(None).cast("double").alias("_old")))
-        own = ranks.select("player_name", F.lit(0.0).alias("c"), "dangling",
+        own = ranks.select("node", F.lit(0.0).alias("c"), "dangling",
                            F.col("score").alias("_old"))
         base = (1 - damping) / n + damping * dangling_mass / n
-        new = (own.unionByName(passed).groupBy("player_name")
+        new = (own.unionByName(passed).groupBy("node")
                .agg(F.sum("c").alias("c"), F.max("dangling").alias("dangling"),
                     F.max("_old").alias("_old"))
-               .select("player_name", "dangling", (F.lit(base) + damping * F.col("c")).alias("score"),
+               .select("node", "dangling", (F.lit(base) + damping * F.col("c")).alias("score"),
                        "_old"))
         new = cached = _rotate(new, cached, it + 1)
         stats = new.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("d"),
@@ -151,7 +152,7 @@ def _iterate_rank(edges: DataFrame, out_weight: DataFrame, damping: float, tol:
             break
     else:
         raise RuntimeError(f"player ranks still change after {max_iter} iterations")
-    return _release(ranks.select("player_name", "score"), cached)
+    return _release(ranks.select("node", "score"), cached)
 
 
 def rival_components(deaths: DataFrame, min_links: int = 2, max_iter: int = 100) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from killfeed.operators import graph
 from killfeed.operators.weapons import NON_FIREARMS
 from killfeed.plans import dashboard, exploration
 
@@ -62,6 +63,14 @@ def test_kill_distance_quantiles_within_rank_error(spark, scale):
             assert lo - 1e-9 <= r[col] <= hi + 1e-9
 
 
+def test_ranks_travel_with_numbers_not_names(spark, monkeypatch):
+    sent = []
+    keep = graph.stationary_edges
+    monkeypatch.setattr(graph, "stationary_edges", lambda edges, key: sent.append(dict(edges.dtypes)) or keep(edges, key))
+    assert exploration.kill_graph_rank(spark, data_dir("sf0.001")).count() > 0
+    assert sent == [{"src": "bigint", "dst": "bigint", "p": "double"}]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_kill_graph_rank_matches_power_iteration(spark, scale):
     tables = data_dir(scale)
