op7_license_scan: run rules only on the words around their keyword

Symptom: Scanning documents for license notices spent most of its CPU time in Python's regular expressions.
Evidence: A document with a keyword such as "gnu" or "cc", even inside a longer word, was searched from end to end by every rule of that keyword.
Fix: Rules now read only the words around a keyword that starts a word, as far as their longest match can reach; notices, labels and scores stay the same.
Effect: at 0.6 GB of input CPU 534 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3807 -> 896 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 106 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 112 -> 128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,8 @@
 """License notices in documents, found by ordered signature rules.
 
-Each rule is a regular expression over lower-cased text with a keyword that every match holds;
-a rule runs only on texts where its keyword occurs. Keywords hold no space, as the words of a match can
-stand on several lines. Where detections overlap, the rule with the
+Each rule is a regular expression over lower-cased text with a keyword that every match holds, at the start
+of a word; a rule runs only on the words around its keyword. Keywords hold no space, as the words of a match
+can stand on several lines. Where detections overlap, the rule with the
 higher priority wins: a detection inside another of equal or higher priority is dropped, so
 "licensed under the Apache License, version 2.0" is one notice, not three.
 """
@@ -132,6 +132,7 @@ class Rule(NamedTuple):
     label: str
     keyword: bytes
     pattern: re.Pattern[bytes]
+    most_words: int
 
 
 def _pattern(text: str) -> re.Pattern[bytes]:
@@ -139,17 +140,20 @@ def _pattern(text: str) -> re.Pattern[bytes]:
     return re.compile(b"(?<!" + W + b")(?:" + body + b")(?!" + W + b")")
 
 
+def _rule(priority: int, confidence: float, label: str, keyword: str, text: str) -> Rule:
+    # Words of a match are parted by a space, point or hyphen of the rule; those of optional parts count too.
+    return Rule(priority, confidence, label, keyword.encode(), _pattern(text), 1 + len(re.findall("[ .-]", text)))
+
+
 @cache
 def rules() -> tuple[Rule, ...]:
     """Every signature rule, highest priority first."""
-    found = [Rule(60, 1.0, label, b"spdx", _pattern(f"spdx license identifier {re.escape(spdx)}"
-                                                  .replace("\\-", "-")))
+    found = [_rule(60, 1.0, label, "spdx", f"spdx license identifier {re.escape(spdx)}".replace("\\-", "-"))
              for label, spdx, _, _ in LICENSES]
     for priority, confidence, form in FORMS:
-        found += [Rule(priority, confidence, label, keyword.encode(),
-                       _pattern(form.replace("{}", f"(?:{name})")))
+        found += [_rule(priority, confidence, label, keyword, form.replace("{}", f"(?:{name})"))
                   for label, _, keyword, name in LICENSES]
-    found += [Rule(50, 0.9, label, keyword.encode(), _pattern(text)) for label, keyword, text in SENTENCES]
+    found += [_rule(50, 0.9, label, keyword, text) for label, keyword, text in SENTENCES]
     return tuple(sorted(found, key=lambda r: -r.priority))
 
 
@@ -166,42 +170,57 @@ def resolve(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     return sorted(kept, key=lambda f: f[:2])
 
 
-def _texts_with(low: bytes, keyword: bytes, offsets: np.ndarray) -> set[int]:
-    """Which texts of a slice hold a keyword; each text is left at its first hit."""
-    found, at = set(), low.find(keyword)
+def _hits(low: bytes, keyword: bytes) -> Iterator[int]:
+    at = low.find(keyword)
     while at >= 0:
-        row = int(np.searchsorted(offsets, at, "right")) - 1
-        if at + len(keyword) <= offsets[row + 1]:
-            found.add(row)
-            at = low.find(keyword, int(offsets[row + 1]))
-        else:
-            at = low.find(keyword, at + 1)
-    return found
+        yield at
+        at = low.find(keyword, at + 1)
+
+
+def _passages(low: bytes, keyword: bytes, most_words: int, starts: np.ndarray, offsets: np.ndarray,
+              first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, begin and end of each passage of a slice that can hold a match of up to ``most_words``.
+
+    A passage reaches that many words to both sides of a keyword, but not beyond its text. Passages that
+    overlap are one, so no match is found twice.
+    """
+    hits = np.fromiter(_hits(low, keyword), np.int64)
+    words = np.searchsorted(starts, hits, "right") - 1
+    words = words[starts[words] == hits]
+    if not len(words):
+        return
+    rows = np.searchsorted(offsets, starts[words], "right") - 1
+    begins = np.maximum(words - most_words, first[rows])
+    ends = np.minimum(words + most_words + 1, first[rows + 1])
+    apart = begins[1:] >= ends[:-1]
+    opens, closes = np.append(True, apart), np.append(apart, True)
+    for row, begin, end in zip(rows[opens], begins[opens], ends[closes], strict=True):
+        yield int(row), int(starts[begin]), int(starts[end] if end < first[row + 1] else offsets[row + 1])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_keyword: dict[bytes, list[Rule]] = defaultdict(list)
     for rule in rules():
         by_keyword[rule.keyword].append(rule)
-    phrases = [(_pattern(phrase), phrase.split()[0].encode(), label) for phrase, label in PHRASES.items()]
+    phrases = [_rule(0, 0.8, label, phrase.split()[0], phrase) for phrase, label in PHRASES.items()]
     for batch in batches:
         for rows, data, offsets in texts.slices(batch):
             data = texts.LOWER[data]
             low = data.tobytes()
             starts, _, first = texts.find_words(data, offsets, WORD)
             places: dict[int, list[tuple[int, str]]] = defaultdict(list)
-            for pattern, keyword, label in phrases:
-                for row in sorted(_texts_with(low, keyword, offsets)):
-                    places[row] += [(m.start(), label)
-                                    for m in pattern.finditer(low[offsets[row]:offsets[row + 1]])]
+            for rule in phrases:
+                for row, begin, end in _passages(low, rule.keyword, rule.most_words, starts, offsets, first):
+                    places[row] += [(begin + m.start(), rule.label) for m in rule.pattern.finditer(low[begin:end])]
             found: dict[int, list[tuple[int, int, Rule]]] = defaultdict(list)
             for keyword, gated in by_keyword.items():
-                for row in _texts_with(low, keyword, offsets):
-                    text = low[offsets[row]:offsets[row + 1]]
-                    found[row] += [(*m.span(), rule) for rule in gated for m in rule.pattern.finditer(text)]
+                most_words = max(rule.most_words for rule in gated)
+                for row, begin, end in _passages(low, keyword, most_words, starts, offsets, first):
+                    found[row] += [(begin + m.start(), begin + m.end(), rule)
+                                   for rule in gated for m in rule.pattern.finditer(low[begin:end])]
             out = []
             for row, doc_id in enumerate(rows.column(0).to_pylist()):
-                base = [(int(np.searchsorted(starts, offsets[row] + at) - first[row]), label)
+                base = [(int(np.searchsorted(starts, at) - first[row]), label)
                         for at, label in places.get(row, ())]
                 notices = resolve(found.get(row, []))
                 base_labels = {label for _, label in base}

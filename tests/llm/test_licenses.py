@@ -1,7 +1,10 @@
 import random
 import re
 
-from killfeed.llm import licenses
+import numpy as np
+import pytest
+
+from killfeed.llm import licenses, texts
 
 
 def brute_force(text):
@@ -76,5 +79,35 @@ def test_every_rule_runs_on_wrapped_text(documents):
         assert [(rules[k], found[k]) for k in found if rules[k][0] not in found[k]] == []
 
 
+def test_rules_find_the_same_around_keywords_as_in_whole_texts(documents):
+    rng = random.Random(7)
+    names = [text for *_, name in licenses.LICENSES for text in spellings(f"(?:{name})")]
+    forms = ["licensed under the terms of the ", "subject to the terms and conditions of the ", "license ", "SPDX-License-Identifier: "]
+    fill = ["accept", "limit", "cc", "gnu", "database", "é", "9", "all rights reserved", "www.gnu.org/licenses", "license"]
+    rows = [(0, None), (0, ""), (1, "gn"), (2, "u general public license mi"), (3, "t license")]
+    for _ in range(300):
+        pieces = [rng.choice(forms) * rng.randrange(2) + rng.choice(names) if rng.random() < 0.1 else rng.choice(fill)
+                  for _ in range(rng.randrange(120))]
+        rows.append((rng.randrange(200), rng.choice([" ", "\n", " -- "]).join(pieces)))
+    expected = []
+    for doc_id, text in rows:
+        low = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()
+        kept = licenses.resolve([(*m.span(), rule) for rule in licenses.rules() for m in rule.pattern.finditer(low)])
+        *_, base = brute_force(text)
+        labels = {rule.label for *_, rule in kept} | set(base.split(",")) - {""}
+        doubt = np.prod([1 - rule.confidence for *_, rule in kept])
+        expected.append((doc_id, ",".join(sorted(labels)), pytest.approx(max(1 - doubt, 0.8 if base else 0))))
+    found = [(r.doc_id, r.labels, r.score) for r in licenses.scan_licenses(documents(rows)).collect()]
+    assert found == expected
+
+
+def test_rules_read_only_the_words_around_their_keyword():
+    low = b"permit mit " + b"word " * 1000 + b"the mit license"
+    data, offsets = np.frombuffer(low, np.uint8), np.array([0, len(low)])
+    starts, _, first = texts.find_words(data, offsets, licenses.WORD)
+    found = [low[begin:end] for _, begin, end in licenses._passages(low, b"mit", 3, starts, offsets, first)]
+    assert found == [b"permit mit word word word ", b"word word the mit license"]
+
+
 def test_empty_table(documents):
     assert licenses.scan_licenses(documents([])).count() == 0
