final_circles: drop early deaths before the shuffle

Symptom: Finding the last ten deaths of each match shuffled seven times as much data as the death log holds.
Evidence: Every death was shuffled whole to remove repeats, again to count deaths per second, and again to join these counts, though only about ten deaths a match are used.
Fix: Each task first keeps only a match's ten latest seconds, which hold its last ten deaths however often rows repeat; repeats are then removed where the match's rows meet. Circles, counts and maps stay the same.
Effect: at 1 GB of input CPU 539 -> 302 s, shuffle 4.95 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 1978 -> 647 s, shuffle 33.13 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 755 MB; with hot keys, at 1 GB of input CPU 526 -> 245 s, shuffle 4.92 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -85,18 +85,17 @@ def _circles(positions: pd.Series) -> pd.DataFrame:
 def final_circles(deaths: DataFrame, last: int = 10) -> DataFrame:
     """The smallest circle around the victims of each match's ``last`` deaths, ties with the last of them included.
 
-    Deaths without a position (null or zero) are left out, exact repeats count once. Deaths are first counted
-    per second to find where a match's last ones begin; only their positions are then gathered.
+    Deaths without a position (null or zero) are left out, exact repeats count once. However often rows repeat, the
+    last deaths lie in the ``last`` latest seconds with a death. Spark drops earlier rows before the shuffle by
+    match; repeats are then removed and the deaths ranked where a match's rows have met.
     """
-    placed = (deaths.where(F.col("match_id").isNotNull() & F.col("time").isNotNull()
-                           & positions_nonzero("victim_position_x", "victim_position_y")).distinct())
-    later = Window.partitionBy("match_id").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
-    begins = (placed.groupBy("match_id", "time").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("after", F.coalesce(F.sum("n").over(later), F.lit(0))).where(F.col("after") < last)
-              .groupBy("match_id").agg(F.min("time").alias("begins")))
+    latest = Window.partitionBy("match_id").orderBy(F.desc("time"))
+    placed = deaths.where(F.col("match_id").isNotNull() & F.col("time").isNotNull()
+                          & positions_nonzero("victim_position_x", "victim_position_y"))
+    late = placed.withColumn("second", F.dense_rank().over(latest)).where(F.col("second") <= last).drop("second").distinct()
     position = F.struct(F.col("victim_position_x").alias("x"), F.col("victim_position_y").alias("y"))
     ends: Column = F.sort_array(F.collect_set(position))
-    return (placed.join(begins, "match_id").where("time >= begins").groupBy("match_id")
+    return (late.withColumn("place", F.rank().over(latest)).where(F.col("place") <= last).groupBy("match_id")
             .agg(F.count(F.lit(1)).alias("deaths"), ends.alias("positions"))
             .select("match_id", "deaths", _circles("positions").alias("circle"))
             .join(match_maps(deaths), "match_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -76,6 +77,27 @@ def kill(match, killer, victim, time, killer_team=1, victim_team=2, **more):
             "killer_placement": killer_team, "victim_placement": victim_team, **more}
 
 
+def test_final_circles_with_repeats_ties_and_gaps(spark):
+    def death(match, time, x=1.0, y=1.0, **more):
+        return {"match_id": match, "time": time, "victim_position_x": x, "victim_position_y": y, **more}
+
+    repeated = [death("repeats", 900, 500.0)] * 15 + [death("repeats", t, 100.0 * t) for t in range(1, 13)]
+    tied = [death("ties", 90 - t) for t in range(9)] + [death("ties", 50, 301.0, victim_name=n) for n in "abc"] + [death("ties", 49, 9e5)]
+    gaps = [death("gaps", 5), death("gaps", None, 7.0), death("gaps", 6, None), death("gaps", 7, 0.0), death(None, 8)]
+    none = [death("none", None), death("none", 3, 4.0, 0.0)]
+    found = survival.final_circles(table(spark, DEATHS, repeated + tied + gaps + none)).collect()
+    assert {r.match_id: (r.map_name, r.deaths, round(r.center_x, 6), round(r.radius_m, 6)) for r in found} == {
+        "repeats": (None, 10, 800.0, 4.0), "ties": (None, 12, 151.0, 1.5), "gaps": (None, 1, 1.0, 0.0)}
+    assert survival.final_circles(table(spark, DEATHS, [])).count() == 0
+
+
+def test_final_circles_drop_early_deaths_before_the_shuffle(spark):
+    deaths = spark.read.schema(DEATHS).parquet(f"{data_dir('sf0.001')}/deaths.parquet")
+    plan = survival.final_circles(deaths)._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"hashpartitioning\((\w+)[^\n]*\n\W*(\w+)[^\n]*?(Partial|partial)", plan)
+    assert moved == [("match_id", "WindowGroupLimit", "Partial"), ("match_id", "SortAggregate", "partial")]
+
+
 def test_teammates_avenge_and_others_join_in(spark):
     deaths = table(spark, DEATHS, [
         kill("m", "ann", "bob", 100, 5, 7), kill("m", "ann", "bob", 100, 5, 7), kill("m", "cat", "ann", 110, 7, 5),
